@@ -168,7 +168,7 @@ def staging_gates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _assembly_rows(cells: DataFrame, year: int, month: int, variables) -> DataFrame:
-    return staging.staged_cells(cells, variables, year, month)
+    return staging.staged_cells(cells, variables, year, month, distinct=False)
 
 
 def wind_staging(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 1) -> DataFrame:
@@ -304,7 +304,7 @@ def load_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- fact-table layout and loads -----------------------------------------------------
 
 
-def _warehouse_with_facts(spark: SparkSession, data_dir: str, label: str) -> load.Warehouse:
+def warehouse_with_facts(spark: SparkSession, data_dir: str, label: str) -> load.Warehouse:
     """A fresh warehouse whose fact table is the given weather_facts, era-partitioned."""
     wh = load.Warehouse(new_work_dir(spark, label))
     wh.table(spark).write_new(weather_facts(spark, data_dir))
@@ -320,7 +320,7 @@ def era_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_reorganize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the table key-ordered within its partitions, swapping it in when complete."""
-    wh = _warehouse_with_facts(spark, data_dir, "reorg")
+    wh = warehouse_with_facts(spark, data_dir, "reorg")
     table = wh.table(spark)
     table.reorganize()
     return table.facts()
@@ -334,13 +334,13 @@ def fact_range_read(
     box: Box = Box(-50.0, -20.0, 100.0, 130.0),
 ) -> DataFrame:
     """A ts range and sub-box from the partitioned, key-ordered table."""
-    wh = _warehouse_with_facts(spark, data_dir, "range")
+    wh = warehouse_with_facts(spark, data_dir, "range")
     return wh.table(spark).read_range(start, end, box)
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 1) -> DataFrame:
     """The fact table after adding a month's assembled rows whose keys are new."""
-    wh = _warehouse_with_facts(spark, data_dir, "insert")
+    wh = warehouse_with_facts(spark, data_dir, "insert")
     rows = wide_assembly(spark, data_dir, year, month)
     merge.insert_if_absent(wh.table(spark), rows, wh.batch("insert"))
     return wh.table(spark).facts()
@@ -348,7 +348,7 @@ def insert_if_absent(spark: SparkSession, data_dir: str, year: int = 2024, month
 
 def latest_revision_upsert(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 1) -> DataFrame:
     """The fact table after replacing stored rows with a month's latest revision."""
-    wh = _warehouse_with_facts(spark, data_dir, "upsert")
+    wh = warehouse_with_facts(spark, data_dir, "upsert")
     rows = wide_assembly(spark, data_dir, year, month)
     merge.upsert_latest(wh.table(spark), rows, wh.batch("upsert"))
     return wh.table(spark).facts()
@@ -362,7 +362,7 @@ def skipped_conflicts(spark: SparkSession, data_dir: str, year: int = 2024, mont
 
 def monthly_load(spark: SparkSession, data_dir: str, run_date: str = "2024-02-01", as_of=None) -> DataFrame:
     """Run the monthly load into a warehouse holding the given facts; returns the inserted rows."""
-    wh = _warehouse_with_facts(spark, data_dir, "load")
+    wh = warehouse_with_facts(spark, data_dir, "load")
     result = load.monthly_load(
         spark,
         cell_values(spark, data_dir),
@@ -376,7 +376,7 @@ def monthly_load(spark: SparkSession, data_dir: str, run_date: str = "2024-02-01
 
 def backfill_months(spark: SparkSession, data_dir: str, first=(2023, 11), last=(2024, 3)) -> DataFrame:
     """Status of every month of the range after catching up the pending ones."""
-    wh = _warehouse_with_facts(spark, data_dir, "backfill")
+    wh = warehouse_with_facts(spark, data_dir, "backfill")
     return load.backfill(
         spark,
         cell_values(spark, data_dir),

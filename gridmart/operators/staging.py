@@ -30,12 +30,15 @@ def staged_cells(
     month: int | None = None,
     box: Box | None = DEFAULT_BOX,
     as_of=None,
+    distinct: bool = True,
 ) -> DataFrame:
     """Distinct current-version rows ``(variable, lat, lon, time0, value)``.
 
     With no month given, every month is staged at once (objects are monthly
     files, so each object's current version is still picked per month).
-    Variable, month and box predicates reach the Parquet scan.
+    Variable, month and box predicates reach the Parquet scan. Callers that
+    aggregate per key anyway (assembly) pass ``distinct=False`` and save the
+    extra shuffle, since repeats cannot change a per-key minimum.
     """
     scoped = cells.where(F.col("variable").isin(list(variables)))
     if year is not None:
@@ -43,7 +46,8 @@ def staged_cells(
     current = current_version(scoped, as_of)
     if box is not None:
         current = current.where(in_box(box))
-    return distinct_rows(current.select("variable", "lat", "lon", "time0", "value"))
+    rows = current.select("variable", "lat", "lon", "time0", "value")
+    return distinct_rows(rows) if distinct else rows
 
 
 def stage_variable(
