@@ -83,3 +83,94 @@ def global_assembly(current_cells: DataFrame, variables: Sequence[str] = ARCHIVE
         variables,
         require_all=False,
     )
+
+
+def _staged_sql(variables: Sequence[str], month_start: str, month_end: str, box: bool) -> str:
+    names = ", ".join(f"'{v}'" for v in variables)
+    box_cut = "AND c.lat BETWEEN -50 AND 10 AND c.lon BETWEEN 100 AND 150" if box else ""
+    return f"""
+latest AS (
+  SELECT object_key, max(published_at) AS p FROM cell_values
+  WHERE variable IN ({names}) AND time0 >= TIMESTAMP '{month_start}' AND time0 < TIMESTAMP '{month_end}'
+  GROUP BY object_key),
+s AS (
+  SELECT DISTINCT c.variable, c.time0, c.lat, c.lon, c.value
+  FROM cell_values c JOIN latest l ON c.object_key = l.object_key AND c.published_at = l.p
+  WHERE c.variable IN ({names}) AND c.time0 >= TIMESTAMP '{month_start}' AND c.time0 < TIMESTAMP '{month_end}' {box_cut})"""
+
+
+def _speed_sql(u: str, v: str) -> str:
+    return f"sqrt({u}.value::DOUBLE * {u}.value::DOUBLE + {v}.value::DOUBLE * {v}.value::DOUBLE)::FLOAT"
+
+
+def _direction_sql(u: str, v: str) -> str:
+    return f"(180 + degrees(atan2({u}.value::DOUBLE + 0.0, {v}.value::DOUBLE + 0.0)))::FLOAT"
+
+
+_ALIASES = {
+    "eastward_wind_at_100_metres": "u100",
+    "eastward_wind_at_10_metres": "u10",
+    "northward_wind_at_100_metres": "v100",
+    "northward_wind_at_10_metres": "v10",
+    "air_pressure_at_mean_sea_level": "apl",
+    "air_temperature_at_2_metres": "atm",
+    "dew_point_temperature_at_2_metres": "dt",
+    "snow_density": "sn",
+}
+
+
+def _inner_join_sql(variables: Sequence[str]) -> str:
+    first = _ALIASES[variables[0]]
+    out = f"(SELECT * FROM s WHERE variable = '{variables[0]}') {first}"
+    for v in variables[1:]:
+        a = _ALIASES[v]
+        out += (
+            f"\n  JOIN (SELECT * FROM s WHERE variable = '{v}') {a}"
+            f" ON {first}.time0 = {a}.time0 AND {first}.lat = {a}.lat AND {first}.lon = {a}.lon"
+        )
+    return out
+
+
+# January 2024 fact rows as the chained inner join of the eight staged variables.
+WIDE_ASSEMBLY_SQL = (
+    "WITH"
+    + _staged_sql(FACT_MEASURES, "2024-01-01 00:00:00", "2024-02-01 00:00:00", box=True)
+    + "\nSELECT u100.time0 AS ts, u100.lat, u100.lon, "
+    + ", ".join(f"{_ALIASES[m]}.value AS {m}" for m in FACT_MEASURES)
+    + f", {_speed_sql('u10', 'v10')} AS wind_speed_10m, {_direction_sql('u10', 'v10')} AS wind_direction_10m"
+    + f", {_speed_sql('u100', 'v100')} AS wind_speed_100m, {_direction_sql('u100', 'v100')} AS wind_direction_100m"
+    + "\nFROM "
+    + _inner_join_sql(FACT_MEASURES)
+)
+
+_WIND_COMPONENTS = (
+    "eastward_wind_at_100_metres",
+    "eastward_wind_at_10_metres",
+    "northward_wind_at_100_metres",
+    "northward_wind_at_10_metres",
+)
+
+# January 2024 wind staging rows: the four components joined, speed and direction derived.
+WIND_STAGING_SQL = (
+    "WITH"
+    + _staged_sql(_WIND_COMPONENTS, "2024-01-01 00:00:00", "2024-02-01 00:00:00", box=True)
+    + "\nSELECT u100.time0, u100.lat, u100.lon"
+    + f", {_speed_sql('u10', 'v10')} AS wind_speed_10m, {_direction_sql('u10', 'v10')} AS wind_direction_10m"
+    + f", {_speed_sql('u100', 'v100')} AS wind_speed_100m, {_direction_sql('u100', 'v100')} AS wind_direction_100m"
+    + "\nFROM "
+    + _inner_join_sql(_WIND_COMPONENTS)
+)
+
+# January 2024, whole grid, all ten variables: every key of any variable, left-joined per variable.
+GLOBAL_ASSEMBLY_SQL = (
+    "WITH"
+    + _staged_sql(ARCHIVE_VARIABLES, "2024-01-01 00:00:00", "2024-02-01 00:00:00", box=False)
+    + ",\nk AS (SELECT DISTINCT time0, lat, lon FROM s)\nSELECT k.time0, k.lat, k.lon, "
+    + ", ".join(f"t{i}.value AS {v}" for i, v in enumerate(ARCHIVE_VARIABLES))
+    + "\nFROM k"
+    + "".join(
+        f"\n  LEFT JOIN (SELECT * FROM s WHERE variable = '{v}') t{i}"
+        f" ON k.time0 = t{i}.time0 AND k.lat = t{i}.lat AND k.lon = t{i}.lon"
+        for i, v in enumerate(ARCHIVE_VARIABLES)
+    )
+)

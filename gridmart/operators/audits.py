@@ -295,3 +295,107 @@ def archive_completeness(
         (F.lit(len(variables)) - F.size(missing)).cast("int").alias("fact_variables"),
         missing.alias("missing_variables"),
     )
+
+
+_LATEST_SQL = """latest AS (SELECT object_key, max(published_at) AS p FROM cell_values GROUP BY object_key),
+cur AS (SELECT c.* FROM cell_values c JOIN latest l ON c.object_key = l.object_key AND c.published_at = l.p)"""
+
+MISSING_VALUE_REPORT_SQL = """
+SELECT object_key, published_at, count(*) AS rows,
+  count(*) FILTER (WHERE isnan(value)) AS nan_values,
+  count(*) FILTER (WHERE value IS NULL) AS null_values,
+  count(*) FILTER (WHERE NOT isnan(value) AND abs(value) >= 1e30) AS fill_values,
+  count(*) FILTER (WHERE value = 0 AND signbit(value)) AS negative_zeros
+FROM cell_values GROUP BY object_key, published_at
+"""
+
+DUPLICATE_ROW_REPORT_SQL = """
+WITH k AS (
+  SELECT object_key, published_at, variable, time0, lat, lon, count(*) AS n,
+    count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS vals
+  FROM cell_values GROUP BY ALL)
+SELECT object_key, published_at, sum(n) AS rows, sum(vals) AS distinct_rows,
+  sum(n) - sum(vals) AS repeated_rows, count(*) FILTER (WHERE vals >= 2) AS conflicting_keys
+FROM k GROUP BY object_key, published_at
+"""
+
+PUBLICATION_REVISIONS_SQL = """
+WITH k AS (
+  SELECT object_key, variable, time0, lat, lon, min(published_at) AS fp, max(published_at) AS lp
+  FROM cell_values GROUP BY ALL),
+f AS (SELECT DISTINCT object_key, variable, time0, lat, lon, published_at, value FROM cell_values)
+SELECT k.variable, k.time0, k.lat, k.lon, k.fp AS first_published, a.value AS first_value,
+  k.lp AS last_published, b.value AS last_value
+FROM k
+JOIN f a ON a.object_key = k.object_key AND a.variable = k.variable AND a.time0 = k.time0
+  AND a.lat = k.lat AND a.lon = k.lon AND a.published_at = k.fp
+JOIN f b ON b.object_key = k.object_key AND b.variable = k.variable AND b.time0 = k.time0
+  AND b.lat = k.lat AND b.lon = k.lon AND b.published_at = k.lp
+WHERE k.fp < k.lp AND a.value IS DISTINCT FROM b.value
+"""
+
+FILE_VERSIONS_SQL = """
+WITH v AS (SELECT object_key, published_at, count(*) AS n FROM cell_values GROUP BY 1, 2),
+o AS (SELECT object_key, count(*) AS versions, min(published_at) AS first_published,
+        max(published_at) AS last_published FROM v GROUP BY 1),
+l AS (SELECT object_key, max(last_modified) AS m FROM archive_objects GROUP BY 1)
+SELECT o.object_key, o.versions, o.first_published, o.last_published, v.n AS latest_rows,
+  l.m AS listed_last_modified, coalesce(l.m = o.last_published, false) AS listing_current
+FROM o JOIN v ON v.object_key = o.object_key AND v.published_at = o.last_published
+LEFT JOIN l ON l.object_key = o.object_key
+"""
+
+TIME_AXIS_GAPS_SQL = (
+    "WITH "
+    + _LATEST_SQL
+    + r""",
+o AS (
+  SELECT object_key, min(variable) AS variable,
+    make_timestamp(regexp_extract(object_key, '^(\d{4})/(\d{1,2})/data/', 1)::INT,
+                   regexp_extract(object_key, '^(\d{4})/(\d{1,2})/data/', 2)::INT, 1, 0, 0, 0) AS s
+  FROM cur GROUP BY object_key),
+e AS (
+  SELECT object_key, variable,
+    unnest(generate_series(s, s + INTERVAL 1 MONTH - INTERVAL 3 HOURS, INTERVAL 3 HOURS)) AS time0
+  FROM o)
+SELECT e.object_key, e.variable, e.time0 FROM e
+WHERE NOT EXISTS (SELECT 1 FROM cur WHERE cur.object_key = e.object_key AND cur.time0 = e.time0)
+"""
+)
+
+GRID_COMPLETENESS_SQL = (
+    "WITH "
+    + _LATEST_SQL
+    + """,
+d AS (SELECT DISTINCT object_key, time0, lat, lon FROM cur),
+x AS (SELECT object_key, count(DISTINCT lat) * count(DISTINCT lon) AS e FROM d GROUP BY 1),
+p AS (SELECT object_key, time0, count(*) AS n FROM d GROUP BY 1, 2)
+SELECT p.object_key, p.time0, p.n AS cells_present, x.e AS cells_expected
+FROM p JOIN x ON p.object_key = x.object_key WHERE p.n < x.e
+"""
+)
+
+LAND_SEA_MASK_SQL = """
+SELECT lat, lon,
+  count(DISTINCT time0) FILTER (WHERE NOT isnan(value) AND abs(value) < 1e30) AS sea_steps,
+  count(DISTINCT time0) FILTER (WHERE NOT isnan(value) AND abs(value) < 1e30) = 0 AS is_land
+FROM cell_values WHERE variable = 'sea_surface_temperature' GROUP BY lat, lon
+"""
+
+FACT_KEY_AUDIT_SQL = """
+SELECT ts, lat, lon, count(*) AS n FROM weather_facts GROUP BY ts, lat, lon
+HAVING count(*) > 1 OR ts IS NULL OR lat IS NULL OR lon IS NULL
+"""
+
+DEW_POINT_CONSISTENCY_SQL = """
+SELECT ts, lat, lon, air_temperature_at_2_metres, dew_point_temperature_at_2_metres,
+  dew_point_temperature_at_2_metres::DOUBLE - air_temperature_at_2_metres::DOUBLE AS excess
+FROM weather_facts
+WHERE NOT isnan(air_temperature_at_2_metres) AND NOT isnan(dew_point_temperature_at_2_metres)
+  AND dew_point_temperature_at_2_metres > air_temperature_at_2_metres
+"""
+
+BOX_FILTER_SQL = """
+SELECT * FROM cell_values
+WHERE lat BETWEEN -50 AND 10 AND lon BETWEEN 100 AND 150 AND NOT isnan(lat) AND NOT isnan(lon)
+"""

@@ -190,3 +190,31 @@ def partition_summary(facts: DataFrame, eras: Sequence[Era] = DEFAULT_ERAS) -> D
             F.max("ts").alias("last_ts"),
         )
     )
+
+
+def _era_case_sql(eras: Sequence[Era] = DEFAULT_ERAS) -> str:
+    whens = " ".join(
+        f"WHEN ts >= TIMESTAMP '{e.start:%Y-%m-%d %H:%M:%S}' AND ts < TIMESTAMP '{e.end:%Y-%m-%d %H:%M:%S}' THEN '{e.name}'"
+        for e in eras
+    )
+    return f"CASE {whens} END"
+
+
+# Rows, distinct cells and time range per era (NULL outside every era), year and month.
+FACT_PARTITION_SUMMARY_SQL = f"""
+SELECT {_era_case_sql()} AS era, year(ts)::INT AS year, month(ts)::INT AS month, count(*) AS rows,
+  count(DISTINCT (lat, lon)) AS cells, min(ts) AS first_ts, max(ts) AS last_ts
+FROM weather_facts GROUP BY ALL
+"""
+
+# The fact rows inside the default time range and sub-box of the range read.
+FACT_RANGE_READ_SQL = """
+SELECT * FROM weather_facts
+WHERE ts >= TIMESTAMP '2023-12-10 00:00:00' AND ts < TIMESTAMP '2023-12-12 00:00:00'
+  AND lat BETWEEN -50 AND -20 AND lon BETWEEN 100 AND 130
+"""
+
+# Routing of every fact row to its era, year and month.
+ERA_PARTITIONED_WRITE_SQL = f"""
+SELECT ts, lat, lon, {_era_case_sql()} AS era, year(ts)::INT AS year, month(ts)::INT AS month FROM weather_facts
+"""

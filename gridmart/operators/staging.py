@@ -93,3 +93,18 @@ def write_variable_staging(table: DataFrame, root: str, year: int, month: int, v
 def read_staging(spark: SparkSession, root: str, year: int, month: int) -> DataFrame:
     """The month's staged rows back from storage, typed, with ``variable``."""
     return spark.read.schema(STAGED_SCHEMA).parquet(staging_path(root, year, month))
+
+
+# January 2024 staging table of the 2 m air temperature: current version, box, distinct rows.
+STAGE_VARIABLE_SQL = """
+WITH latest AS (
+  SELECT object_key, max(published_at) AS p FROM cell_values
+  WHERE variable = 'air_temperature_at_2_metres'
+    AND time0 >= TIMESTAMP '2024-01-01 00:00:00' AND time0 < TIMESTAMP '2024-02-01 00:00:00'
+  GROUP BY object_key)
+SELECT DISTINCT c.lat, c.lon, c.time0, c.value AS air_temperature_at_2_metres
+FROM cell_values c JOIN latest l ON c.object_key = l.object_key AND c.published_at = l.p
+WHERE c.variable = 'air_temperature_at_2_metres'
+  AND c.time0 >= TIMESTAMP '2024-01-01 00:00:00' AND c.time0 < TIMESTAMP '2024-02-01 00:00:00'
+  AND c.lat BETWEEN -50 AND 10 AND c.lon BETWEEN 100 AND 150
+"""
