@@ -332,27 +332,6 @@ class NetCDFReader(DataSourceReader):
         self.bounds = {"lat": Bounds(), "lon": Bounds(), "time0": Bounds()}
         self.variables: tuple | None = None
 
-    def pushFilters(self, filters):
-        for given in filters:
-            f = given
-            col = f.attribute[0] if len(f.attribute) == 1 else None
-            if col in self.bounds and isinstance(
-                f, (GreaterThan, GreaterThanOrEqual, LessThan, LessThanOrEqual, EqualTo, In)
-            ):
-                if col == "time0":
-                    if isinstance(f, In):
-                        f = In(f.attribute, tuple(_micros(v) for v in f.value))
-                    else:
-                        f = type(f)(f.attribute, _micros(f.value))
-                _tighten(self.bounds[col], f)
-            elif col == "variable" and isinstance(f, (EqualTo, In)):
-                vals = (f.value,) if isinstance(f, EqualTo) else tuple(f.value)
-                self.variables = vals if self.variables is None else tuple(
-                    v for v in self.variables if v in vals
-                )
-            # Pruning is by whole index ranges; Spark re-applies every filter.
-            yield given
-
     def partitions(self):
         out = []
         for path in self.paths:
@@ -434,9 +413,35 @@ class NetCDFReader(DataSourceReader):
                 )
 
 
+class PushdownNetCDFReader(NetCDFReader):
+    """The reader with predicate pushdown (needs ``spark.sql.python.filterPushdown.enabled``)."""
+
+    def pushFilters(self, filters):
+        for given in filters:
+            f = given
+            col = f.attribute[0] if len(f.attribute) == 1 else None
+            if col in self.bounds and isinstance(
+                f, (GreaterThan, GreaterThanOrEqual, LessThan, LessThanOrEqual, EqualTo, In)
+            ):
+                if col == "time0":
+                    if isinstance(f, In):
+                        f = In(f.attribute, tuple(_micros(v) for v in f.value))
+                    else:
+                        f = type(f)(f.attribute, _micros(f.value))
+                _tighten(self.bounds[col], f)
+            elif col == "variable" and isinstance(f, (EqualTo, In)):
+                vals = (f.value,) if isinstance(f, EqualTo) else tuple(f.value)
+                self.variables = vals if self.variables is None else tuple(
+                    v for v in self.variables if v in vals
+                )
+            # Pruning is by whole index ranges; Spark re-applies every filter.
+            yield given
+
+
 class NetCDFDataSource(DataSource):
     """``spark.read.format("netcdf")``: options ``paths`` (comma-separated files) or a root
-    path to search for ``*.nc``; ``steps_per_partition`` (default 8); ``variable``."""
+    path to search for ``*.nc``; ``steps_per_partition`` (default 8); ``variable``;
+    ``pushdown`` (default true)."""
 
     @classmethod
     def name(cls):
@@ -449,7 +454,12 @@ class NetCDFDataSource(DataSource):
         paths = [p for p in self.options.get("paths", "").split(",") if p]
         if not paths and self.options.get("path"):
             paths = find_files(self.options["path"])
-        return NetCDFReader(
+        reader = (
+            PushdownNetCDFReader
+            if self.options.get("pushdown", "true").lower() == "true"
+            else NetCDFReader
+        )
+        return reader(
             sorted(paths),
             int(self.options.get("steps_per_partition", "8")),
             self.options.get("variable"),
@@ -473,7 +483,11 @@ def scan(spark, root_or_paths, steps_per_partition: int = 8, pushdown: bool = Tr
     spark.dataSource.register(NetCDFDataSource)
     if pushdown:
         spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    reader = spark.read.format("netcdf").option("steps_per_partition", str(steps_per_partition))
+    reader = (
+        spark.read.format("netcdf")
+        .option("steps_per_partition", str(steps_per_partition))
+        .option("pushdown", str(pushdown).lower())
+    )
     if isinstance(root_or_paths, str):
         return reader.load(root_or_paths)
     return reader.option("paths", ",".join(root_or_paths)).load()
