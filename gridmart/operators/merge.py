@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gridmart.functions.columns import is_number, same_value
 from gridmart.operators.layout import FactTable
 from gridmart.settings import FACT_COLUMNS, FACT_KEY, FACT_MEASURES, WIND_COLUMNS
+from gridmart.sources.tables import FACT_SCHEMA
 
 
 def null_key_rows(rows: DataFrame) -> int:
@@ -57,21 +58,33 @@ class MergeResult:
     months: list[tuple[int, int]]
 
 
+def _materialize_unique(rows: DataFrame, path: str) -> DataFrame:
+    """Write one row per key once and read it back, so later steps never recompute the input.
+
+    The NULL-key check and the touched months then come from cheap scans of
+    the key columns of this batch, not from re-running the assembly.
+    """
+    spark = rows.sparkSession
+    one_row_per_key(rows.select(*FACT_COLUMNS)).write.mode("overwrite").parquet(path)
+    return spark.read.schema(FACT_SCHEMA).parquet(path)
+
+
 def insert_if_absent(table: FactTable, rows: DataFrame, batch_path: str) -> MergeResult:
     """Append rows whose key is not stored yet; stored rows never change.
 
-    The new rows are written once to ``batch_path`` (cutting lineage and
-    giving a restart a fixed batch), then appended to the table. Running it
-    again with the same rows appends nothing.
+    The input is evaluated once: its one-row-per-key form is written under
+    ``batch_path``. A NULL key fails before the fact table is touched. Only the
+    months present in the batch are read for the anti-join and appended to.
+    Running it again with the same rows appends nothing.
     """
     spark = rows.sparkSession
-    ensure_keys_present(rows)
-    unique = one_row_per_key(rows.select(*FACT_COLUMNS))
+    unique = _materialize_unique(rows, f"{batch_path}/rows")
+    ensure_keys_present(unique)
     months = touched_months(unique)
     stored_keys = table.read_months(months).select(*FACT_KEY)
     fresh = unique.join(stored_keys, list(FACT_KEY), "left_anti")
-    fresh.write.mode("overwrite").parquet(batch_path)
-    batch = spark.read.schema(table.read().select(*FACT_COLUMNS).schema).parquet(batch_path)
+    fresh.write.mode("overwrite").parquet(f"{batch_path}/new")
+    batch = spark.read.schema(FACT_SCHEMA).parquet(f"{batch_path}/new")
     count = batch.count()
     if count:
         table.append(batch)
@@ -86,16 +99,14 @@ def upsert_latest(table: FactTable, rows: DataFrame, work_path: str) -> MergeRes
     dynamic partition overwrite.
     """
     spark = rows.sparkSession
-    ensure_keys_present(rows)
-    unique = one_row_per_key(rows.select(*FACT_COLUMNS))
+    unique = _materialize_unique(rows, f"{work_path}/rows")
+    ensure_keys_present(unique)
     months = touched_months(unique)
     kept = table.read_months(months).select(*FACT_COLUMNS).join(
         unique.select(*FACT_KEY), list(FACT_KEY), "left_anti"
     )
-    merged = kept.unionByName(unique)
-    merged.write.mode("overwrite").parquet(work_path)
-    staged = spark.read.schema(unique.schema).parquet(work_path)
-    table.overwrite_partitions(staged)
+    kept.unionByName(unique).write.mode("overwrite").parquet(f"{work_path}/merged")
+    table.overwrite_partitions(spark.read.schema(FACT_SCHEMA).parquet(f"{work_path}/merged"))
     return MergeResult(unique, unique.count(), months)
 
 

@@ -75,8 +75,7 @@ def write_staging(staged: DataFrame, root: str, year: int, month: int) -> None:
     time is left empty instead of keeping an earlier run's rows.
     """
     (
-        staged.repartition("variable", "time0")
-        .sortWithinPartitions("variable", "time0", "lon", "lat")
+        staged.sortWithinPartitions("variable", "time0", "lon", "lat")
         .write.mode("overwrite")
         .partitionBy("variable")
         .parquet(staging_path(root, year, month))
