@@ -86,6 +86,7 @@ def test_first_write_wins_and_duplicates_collapse(spark):
     t = datetime(2024, 1, 5, 3)
     table = FactTable(spark, new_work_dir(spark, "t-merge") + "/facts")
     table.write_new(_rows(spark, [_row(t, -10.0, 110.0, 1.0)]))
+    # made-up fact rows for the test: a stored key, a key repeated three times, a new key
     new = _rows(
         spark,
         [

@@ -23,6 +23,7 @@ P1, P2 = datetime(2024, 2, 5), datetime(2024, 4, 2)
 
 
 def _publication(spark, published_at, value, extra=()):
+    # made-up decoded cells for the test: one in-box key, a repeat, an out-of-box key, another variable
     rows = [
         ("2024/1/data/snow_density.nc", "snow_density", T0, -10.0, 110.0, value, published_at),
         ("2024/1/data/snow_density.nc", "snow_density", T0, -10.0, 110.0, value, published_at),
