@@ -76,8 +76,41 @@ def eras_overlapping(start: datetime, end: datetime, eras: Sequence[Era] = DEFAU
     return [e.name for e in eras if e.start < end and start < e.end]
 
 
+STATS_SCHEMA = T.StructType(
+    [
+        T.StructField("rows", T.LongType()),
+        T.StructField("ts_rows", T.LongType()),
+        T.StructField("min_lat", T.DoubleType()),
+        T.StructField("max_lat", T.DoubleType()),
+        T.StructField("min_lon", T.DoubleType()),
+        T.StructField("max_lon", T.DoubleType()),
+        T.StructField("era", T.StringType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("month", T.IntegerType()),
+    ]
+)
+
+
+def partition_stats(routed: DataFrame) -> DataFrame:
+    """Row counts and coordinate extent per era/year/month of routed rows (combinable)."""
+    return routed.groupBy(*PARTITION_COLUMNS).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("ts").alias("ts_rows"),
+        F.min("lat").alias("min_lat"),
+        F.max("lat").alias("max_lat"),
+        F.min("lon").alias("min_lon"),
+        F.max("lon").alias("max_lon"),
+    )
+
+
 class FactTable:
-    """A partitioned Parquet fact table at ``path``."""
+    """A partitioned Parquet fact table at ``path``.
+
+    Beside the data, ``_stats`` keeps combinable statistics per partition
+    (counts, coordinate extent), written by every append and partition
+    rewrite, so whole-table checks read a few rows per month instead of
+    scanning the table. Spark's file listing skips the ``_stats`` folder.
+    """
 
     def __init__(self, spark: SparkSession, path: str, eras: Sequence[Era] = DEFAULT_ERAS):
         self.spark = spark
@@ -87,6 +120,22 @@ class FactTable:
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 
+    @property
+    def stats_path(self) -> str:
+        return f"{self.path}/_stats"
+
+    def stats(self) -> DataFrame | None:
+        """Per-partition statistics, or None when the table has none recorded."""
+        if not path_exists(self.spark, self.stats_path):
+            return None
+        return self.spark.read.schema(STATS_SCHEMA).parquet(self.stats_path)
+
+    def _write_stats(self, routed: DataFrame, mode: str, target: str | None = None) -> None:
+        writer = partition_stats(routed).coalesce(1).write.mode(mode)
+        if mode == "overwrite":
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*PARTITION_COLUMNS).parquet(target or self.stats_path)
+
     def read(self) -> DataFrame:
         """All rows with ``era, year, month``; an empty frame before the first write."""
         if not self.exists():
@@ -125,6 +174,7 @@ class FactTable:
 
     def append(self, rows: DataFrame) -> None:
         """Append fact rows into their era/year/month folders (routing is strict)."""
+        had_stats = self.stats() is not None or not self.exists()
         routed = route(rows.select(*FACT_COLUMNS), self.eras)
         (
             routed.sortWithinPartitions(*PARTITION_COLUMNS, *FACT_KEY)
@@ -132,9 +182,12 @@ class FactTable:
             .partitionBy(*PARTITION_COLUMNS)
             .parquet(self.path)
         )
+        if had_stats:
+            self._write_stats(routed, "append")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace only the partitions present in ``rows`` (dynamic overwrite)."""
+        had_stats = self.stats() is not None or not self.exists()
         routed = route(rows.select(*FACT_COLUMNS), self.eras)
         (
             self._ordered(routed)
@@ -143,6 +196,8 @@ class FactTable:
             .partitionBy(*PARTITION_COLUMNS)
             .parquet(self.path)
         )
+        if had_stats:
+            self._write_stats(routed, "overwrite")
 
     def write_new(self, rows: DataFrame, path: str | None = None) -> str:
         """Write ``rows`` as a complete key-ordered layout at ``path`` (default: the table)."""
@@ -152,6 +207,8 @@ class FactTable:
         self._ordered(routed).write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(
             target
         )
+        written = self.spark.read.schema(PARTITIONED_FACT_SCHEMA).parquet(target)
+        self._write_stats(written, "errorifexists", f"{target}/_stats")
         return target
 
     def reorganize(self, source: DataFrame | None = None) -> str | None:

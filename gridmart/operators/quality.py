@@ -129,6 +129,20 @@ def fact_gate_report(facts: DataFrame, box: Box = DEFAULT_BOX, min_rows: int = M
     return stats.select(F.inline(F.array(*checks)))
 
 
+def fact_gate_report_from_stats(stats: DataFrame, box: Box = DEFAULT_BOX, min_rows: int = MIN_ROWS) -> DataFrame:
+    """The five fact-table checks from per-partition statistics (same verdicts as a full scan)."""
+    combined = stats.agg(
+        F.max("max_lat").alias("max_lat"),
+        F.min("min_lat").alias("min_lat"),
+        F.max("max_lon").alias("max_lon"),
+        F.min("min_lon").alias("min_lon"),
+        F.coalesce(F.sum("ts_rows"), F.lit(0)).alias("n_rows"),
+    )
+    checks = [_check(name, F.col(c), "eq", exp) for name, c, exp in extent_checks(box)]
+    checks.append(_check("row_count", F.col("n_rows"), "gt", min_rows))
+    return combined.select(F.inline(F.array(*checks)))
+
+
 @dataclass(frozen=True)
 class SqlCheck:
     """A free-form check: the first column of the first row ``op`` a number."""

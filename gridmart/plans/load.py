@@ -32,6 +32,7 @@ from gridmart.operators.quality import (
     QualityCheckError,
     failed_checks,
     fact_gate_report,
+    fact_gate_report_from_stats,
     staging_gate_report,
 )
 from gridmart.operators.staging import read_staging, staged_cells, write_staging
@@ -203,7 +204,9 @@ def monthly_load(
     table = wh.table(spark, eras)
     merged = insert_if_absent(table, wide_assembly(staged), wh.batch(load_id))
     write_log(spark, wh, year, month, load_id, "committed", as_of, merged.count)
-    fact_report = write_report(fact_gate_report(table.facts(), box), f"{wh.reports}/fact_gates/month={tag}")
+    stats = table.stats()
+    whole = fact_gate_report(table.facts(), box) if stats is None else fact_gate_report_from_stats(stats, box)
+    fact_report = write_report(whole, f"{wh.reports}/fact_gates/month={tag}")
     return LoadResult(year, month, load_id, merged.count, merged.inserted, report, fact_report)
 
 

@@ -135,3 +135,16 @@ def test_upsert_replaces_and_is_idempotent(spark, sf001):
     assert wh.table(spark).facts().count() == n
     untouched = weather_facts(spark, sf001).where(F.month("ts") == 12)
     assert untouched.exceptAll(wh.table(spark).facts()).count() == 0
+
+
+def test_partition_stats_judge_like_a_full_scan(spark, sf001):
+    from gridmart.operators.quality import fact_gate_report, fact_gate_report_from_stats
+
+    wh = jobs.warehouse_with_facts(spark, sf001, "t-stats")
+    load.monthly_load(spark, cell_values(spark, sf001), archive_objects(spark, sf001), wh, "2024-02-01")
+    upsert_latest(wh.table(spark), jobs.wide_assembly(spark, sf001), wh.batch(uuid.uuid4().hex))
+    table = wh.table(spark)
+    full = sorted(map(tuple, fact_gate_report(table.facts()).collect()))
+    quick = sorted(map(tuple, fact_gate_report_from_stats(table.stats()).collect()))
+    assert full == quick
+    assert table.stats().agg(F.sum("rows")).first()[0] == table.facts().count()
