@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from gridmart.functions.columns import era_of, era_or_fail, in_box, next_month
 from gridmart.session import path_exists, rename_path
 from gridmart.settings import DEFAULT_ERAS, FACT_COLUMNS, FACT_KEY, PARTITION_COLUMNS, Box, Era
-from gridmart.sources.tables import FACT_SCHEMA
+from gridmart.sources.tables import FACT_SCHEMA, conform
 
 PARTITIONED_FACT_SCHEMA = T.StructType(
     FACT_SCHEMA.fields
@@ -175,7 +175,7 @@ class FactTable:
     def append(self, rows: DataFrame) -> None:
         """Append fact rows into their era/year/month folders (routing is strict)."""
         had_stats = self.stats() is not None or not self.exists()
-        routed = route(rows.select(*FACT_COLUMNS), self.eras)
+        routed = route(conform(rows, FACT_SCHEMA), self.eras)
         (
             routed.sortWithinPartitions(*PARTITION_COLUMNS, *FACT_KEY)
             .write.mode("append")
@@ -188,7 +188,7 @@ class FactTable:
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace only the partitions present in ``rows`` (dynamic overwrite)."""
         had_stats = self.stats() is not None or not self.exists()
-        routed = route(rows.select(*FACT_COLUMNS), self.eras)
+        routed = route(conform(rows, FACT_SCHEMA), self.eras)
         (
             self._ordered(routed)
             .write.mode("overwrite")
@@ -203,7 +203,7 @@ class FactTable:
         """Write ``rows`` as a complete key-ordered layout at ``path`` (default: the table)."""
         target = path or self.path
         ensure_in_eras(rows, self.eras)
-        routed = route(rows.select(*FACT_COLUMNS), self.eras)
+        routed = route(conform(rows, FACT_SCHEMA), self.eras)
         self._ordered(routed).write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(
             target
         )

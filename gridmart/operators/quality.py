@@ -145,12 +145,17 @@ def fact_gate_report_from_stats(stats: DataFrame, box: Box = DEFAULT_BOX, min_ro
 
 @dataclass(frozen=True)
 class SqlCheck:
-    """A free-form check: the first column of the first row ``op`` a number."""
+    """A free-form check on the first row of a query.
+
+    ``op`` is ``eq``, ``ne``, ``gt``, ``ge``, ``lt`` or ``le`` (first column
+    against ``expected``), or any callable taking the first row (or None when
+    the result is empty) and returning whether the check passes.
+    """
 
     name: str
     sql: str
-    op: str
-    expected: float
+    op: str | Callable
+    expected: float | None = None
 
 
 REPORT_SCHEMA = T.StructType(
@@ -159,19 +164,20 @@ REPORT_SCHEMA = T.StructType(
         T.StructField("check_name", T.StringType()),
         T.StructField("observed", T.DoubleType()),
         T.StructField("expected", T.DoubleType()),
+        T.StructField("criterion_passed", T.BooleanType()),
     ]
 )
 
 
-def _first_number(spark: SparkSession, sql: str) -> float | None:
+def _first_row(spark: SparkSession, sql: str):
+    """The first row of a query and its first column as a number (None if not numeric)."""
     df = spark.sql(sql)
-    first = df.schema.fields[0]
-    if isinstance(first.dataType, T.NumericType):
-        value = F.col(first.name).cast("double")
-    else:
-        value = F.lit(None).cast("double")
-    rows = df.select(value.alias("v")).limit(1).collect()
-    return rows[0]["v"] if rows else None
+    rows = df.limit(1).collect()
+    if not rows:
+        return None, None
+    row = rows[0]
+    numeric = isinstance(df.schema.fields[0].dataType, T.NumericType)
+    return (float(row[0]) if numeric and row[0] is not None else None), row
 
 
 def run_sql_checks(
@@ -184,14 +190,19 @@ def run_sql_checks(
     """
     for name, df in views.items():
         df.createOrReplaceTempView(name)
-    rows = [
-        (i, c.name, _first_number(spark, c.sql), float(c.expected))
-        for i, c in enumerate(checks, start=1)
-    ]
+    rows = []
+    for i, c in enumerate(checks, start=1):
+        observed, first = _first_row(spark, c.sql)
+        by_callable = bool(c.op(first)) if callable(c.op) else None
+        expected = None if c.expected is None else float(c.expected)
+        rows.append((i, c.name, observed, expected, by_callable))
     report = spark.createDataFrame(rows, REPORT_SCHEMA)
     verdicts = None
     for i, c in enumerate(checks, start=1):
-        v = verdict(F.col("observed"), c.op, c.expected)
+        if callable(c.op):
+            v = F.col("criterion_passed")
+        else:
+            v = verdict(F.col("observed"), c.op, c.expected)
         verdicts = (
             F.when(F.col("position") == i, v)
             if verdicts is None
@@ -199,7 +210,7 @@ def run_sql_checks(
         )
     if verdicts is None:
         verdicts = F.lit(True)
-    return report.withColumn("passed", verdicts)
+    return report.withColumn("passed", verdicts).drop("criterion_passed")
 
 
 def failed_checks(report: DataFrame, limit: int = 1000) -> list[dict]:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridmart.functions.columns import in_month, is_number, prev_month
+from gridmart.functions.columns import in_month, is_number, month_start, next_month, prev_month
 from gridmart.operators.assembly import wide_assembly
 from gridmart.operators.audits import quarantine_split
 from gridmart.operators.layout import FactTable
@@ -39,6 +39,7 @@ from gridmart.operators.staging import read_staging, staged_cells, write_staging
 from gridmart.session import path_exists
 from gridmart.settings import DEFAULT_BOX, DEFAULT_ERAS, FACT_VARIABLES, Box, Era
 from gridmart.sources.archive import (
+    MonthNotPublished,
     ensure_available,
     month_availability,
     month_range,
@@ -231,6 +232,49 @@ FAILURE_SCHEMA = T.StructType(
 )
 
 
+def pending_gates(
+    spark: SparkSession,
+    cells: DataFrame,
+    months: list[tuple[int, int]],
+    variables: Sequence[str] = FACT_VARIABLES,
+    box: Box = DEFAULT_BOX,
+) -> list[dict]:
+    """Failed staging checks of many months at once: one scan, gates grouped by (variable, month).
+
+    Includes a ``no_missing_values`` failure for each variable-month with NaN or
+    NULL staged values. The result is bounded by months x 49 checks.
+    """
+    if not months:
+        return []
+    first, last = min(months), max(months)
+    end = next_month(*last)
+    scoped = cells.where(
+        (F.col("time0") >= F.lit(month_start(*first)).cast("timestamp_ntz"))
+        & (F.col("time0") < F.lit(month_start(*end)).cast("timestamp_ntz"))
+    )
+    wanted = months_frame(spark, months)
+    staged = (
+        staged_cells(scoped, variables, box=box)
+        .withColumn("year", F.year("time0"))
+        .withColumn("month", F.month("time0"))
+        .join(F.broadcast(wanted), ["year", "month"], "left_semi")
+    )
+    report = staging_gate_report(staged, wanted, variables, box)
+    failed = failed_checks(report, limit=len(months) * 64)
+    missing = (
+        staged.where(~is_number("value"))
+        .groupBy("year", "month", "variable")
+        .count()
+        .collect()
+    )
+    failed += [
+        {"year": r["year"], "month": r["month"], "variable": r["variable"],
+         "check_name": "no_missing_values", "observed": float(r["count"]), "expected": 0.0, "passed": False}
+        for r in missing
+    ]
+    return failed
+
+
 def backfill(
     spark: SparkSession,
     cells: DataFrame,
@@ -244,9 +288,10 @@ def backfill(
     """Load every pending month of a range, oldest first, and report each month's status.
 
     A month is done when the run history has a successful run for it or the
-    load log has committed it; unpublished months are reported, and a month
-    that fails its gates is reported with its failed checks recorded, without
-    stopping later months.
+    load log has committed it; unpublished months are reported. The staging
+    checks of all remaining months run as one grouped job first, so a month
+    that fails is reported (its failed checks recorded) without starting its
+    load, and does not stop later months.
     """
     wanted = month_range(spark, first, last)
     done = {
@@ -257,6 +302,11 @@ def backfill(
         (r["year"], r["month"]): r["available"]
         for r in month_availability(listing, wanted).collect()
     }
+    pending = [ym for ym in sorted(available) if ym not in done and available[ym]]
+    gate_failures: dict[tuple[int, int], list[dict]] = {}
+    for f in pending_gates(spark, cells, pending, load_options.get("variables", FACT_VARIABLES),
+                           load_options.get("box", DEFAULT_BOX)):
+        gate_failures.setdefault((f["year"], f["month"]), []).append(f)
     statuses, failures = [], []
     for year, month in sorted(available):
         if (year, month) in done:
@@ -265,16 +315,20 @@ def backfill(
         if not available[(year, month)]:
             statuses.append((year, month, "unavailable", None))
             continue
-        ny, nm = (year + 1, 1) if month == 12 else (year, month + 1)
-        try:
-            result = monthly_load(spark, cells, listing, wh, f"{ny:04d}-{nm:02d}-01", **load_options)
-            statuses.append((year, month, "loaded", result.rows_inserted))
-        except LoadFailed as exc:
-            statuses.append((year, month, "failed", 0))
-            failures += [
-                (year, month, f.get("variable"), f.get("check_name"), f.get("observed"), f.get("expected"))
-                for f in exc.failed
-            ]
+        failed = gate_failures.get((year, month), [])
+        if not failed:
+            ny, nm = next_month(year, month)
+            try:
+                result = monthly_load(spark, cells, listing, wh, f"{ny:04d}-{nm:02d}-01", **load_options)
+                statuses.append((year, month, "loaded", result.rows_inserted))
+                continue
+            except LoadFailed as exc:
+                failed = exc.failed
+        statuses.append((year, month, "failed", 0))
+        failures += [
+            (year, month, f.get("variable"), f.get("check_name"), f.get("observed"), f.get("expected"))
+            for f in failed
+        ]
     if failures:
         spark.createDataFrame(failures, FAILURE_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{wh.reports}/backfill_failures"
@@ -282,6 +336,40 @@ def backfill(
     return spark.createDataFrame(statuses, BACKFILL_SCHEMA)
 
 
+TRIGGERED_SCHEMA = T.StructType(
+    [
+        T.StructField("year", T.IntegerType()),
+        T.StructField("month", T.IntegerType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("rows_inserted", T.LongType()),
+        T.StructField("detail", T.StringType()),
+    ]
+)
+
+
+def load_when_triggered(
+    spark: SparkSession, cells: DataFrame, listing: DataFrame, wh: Warehouse, **load_options
+):
+    """A callback for month triggers: run the monthly load of the month, record the outcome.
+
+    The load is idempotent (its log makes a second run add nothing), so a
+    trigger replayed after a crash is harmless.
+    """
+
+    def on_month(year: int, month: int) -> None:
+        ny, nm = next_month(year, month)
+        try:
+            result = monthly_load(spark, cells, listing, wh, f"{ny:04d}-{nm:02d}-01", **load_options)
+            row = (year, month, "loaded", result.rows_inserted, None)
+        except (LoadFailed, MonthNotPublished) as exc:
+            row = (year, month, "failed", 0, str(exc)[:2000])
+        spark.createDataFrame([row], TRIGGERED_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{wh.reports}/triggered_loads"
+        )
+
+    return on_month
+
+
 def quarantine_month(
     spark: SparkSession,
     cells: DataFrame,

@@ -7,6 +7,7 @@ Catalyst can prune columns and push filters into the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridmart.settings import FACT_MEASURES, WIND_COLUMNS
@@ -75,6 +76,18 @@ SCHEMAS = {
 }
 
 
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Select the schema's columns by name, each cast to its declared type.
+
+    Keys become TIMESTAMP_NTZ and DOUBLE and measures are narrowed to FLOAT,
+    whatever the source produced; a missing column fails with its name.
+    """
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"missing column(s): {', '.join(missing)}")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``{data_dir}/{name}.parquet`` with its declared schema."""
     path = f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -148,3 +148,14 @@ def test_partition_stats_judge_like_a_full_scan(spark, sf001):
     quick = sorted(map(tuple, fact_gate_report_from_stats(table.stats()).collect()))
     assert full == quick
     assert table.stats().agg(F.sum("rows")).first()[0] == table.facts().count()
+
+
+def test_trigger_callback_loads_the_month(spark, sf001):
+    wh = jobs.warehouse_with_facts(spark, sf001, "t-trigger")
+    on_month = load.load_when_triggered(spark, cell_values(spark, sf001), archive_objects(spark, sf001), wh)
+    on_month(2024, 1)
+    on_month(2024, 2)
+    on_month(2024, 1)
+    got = {(r["year"], r["month"], r["status"]) for r in spark.read.parquet(f"{wh.reports}/triggered_loads").collect()}
+    assert (2024, 1, "loaded") in got and (2024, 2, "failed") in got
+    assert wh.table(spark).read_months([(2024, 1)]).groupBy("ts", "lat", "lon").count().where("count > 1").count() == 0

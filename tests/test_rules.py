@@ -194,3 +194,26 @@ def test_time_slice_requires_exact_label(spark):
     assert time_slice(df, "2024-03-01 06:00:00", ["a"]).count() == 1
     with pytest.raises(MissingTimeSlice, match="b"):
         time_slice(df, "2024-03-01 06:00:00")
+
+
+def test_callable_criterion(spark):
+    facts = spark.createDataFrame([(datetime(2024, 1, 1), 1.0, 2.0) + (1.0,) * 12], FACT_SCHEMA)
+    checks = [
+        SqlCheck("has_rows", "SELECT ts, lat FROM weather_facts", lambda row: row is not None and row["lat"] == 1.0),
+        SqlCheck("none", "SELECT ts FROM weather_facts WHERE lat > 5", lambda row: row is None),
+        SqlCheck("bad", "SELECT ts FROM weather_facts", lambda row: False),
+    ]
+    rep = run_sql_checks(spark, checks, {"weather_facts": facts}).orderBy("position").collect()
+    assert [r["passed"] for r in rep] == [True, True, False]
+
+
+def test_fact_writes_conform_to_schema(spark):
+    from gridmart.settings import FACT_COLUMNS
+
+    table = FactTable(spark, new_work_dir(spark, "t-conform") + "/facts")
+    wide = spark.createDataFrame(
+        [(datetime(2024, 1, 1), 1, 2) + (1.25,) * 12], ["ts", "lat", "lon"] + list(FACT_COLUMNS[3:])
+    )
+    table.write_new(wide)
+    got = table.facts()
+    assert got.schema == FACT_SCHEMA and got.first()["lat"] == 1.0
