@@ -217,3 +217,24 @@ def test_fact_writes_conform_to_schema(spark):
     table.write_new(wide)
     got = table.facts()
     assert got.schema == FACT_SCHEMA and got.first()["lat"] == 1.0
+
+
+def test_list_archive_reads_file_metadata(spark, tmp_path):
+    from gridmart.sources.archive import list_archive
+
+    # made-up archive folder for the test: a marker, a padded month, a stray file, an empty file
+    files = {
+        "2024/1/main.nc": b"marker",
+        "2024/01/data/snow_density.nc": b"cdf-bytes",
+        "2024/1/data/notes.txt": b"x",
+        "2024/2/main.nc": b"",
+    }
+    for rel, data in files.items():
+        path = tmp_path / rel
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(data)
+    listing = list_archive(spark, str(tmp_path))
+    keys = {r["object_key"]: r["size_bytes"] for r in listing.collect()}
+    assert keys == {"2024/1/main.nc": 6, "2024/01/data/snow_density.nc": 9, "2024/1/data/notes.txt": 1}
+    got = {(r["path"], r["year"], r["month"], r["variable"]) for r in manifest(listing).collect()}
+    assert got == {("2024/1/main.nc", 2024, 1, None), ("2024/01/data/snow_density.nc", 2024, 1, "snow_density")}
