@@ -31,6 +31,24 @@ PARTITIONED_FACT_SCHEMA = T.StructType(
 )
 
 
+# Bytes of input per task when the table is rewritten in key order.
+TARGET_TASK_BYTES = 256 * 1024 * 1024
+
+
+def target_partitions(df: DataFrame, target_bytes: int = TARGET_TASK_BYTES) -> int:
+    """Partitions for a full rewrite: the optimizer's size estimate over ``target_bytes``."""
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        # No JVM plan to ask (a Connect session): keep the session setting.
+        return floor
+    if size >= 2**62:
+        # Spark reports Long.MaxValue when it cannot estimate the size.
+        return floor
+    return max(floor, -(-size // target_bytes))
+
+
 def route(df: DataFrame, eras: Sequence[Era] = DEFAULT_ERAS, strict: bool = True) -> DataFrame:
     """Add ``era, year, month`` from ``ts``; strict routing fails outside every era."""
     era = era_or_fail("ts", eras) if strict else era_of("ts", eras)
@@ -166,9 +184,11 @@ class FactTable:
         """Range-partition on partition columns then key, sort within tasks.
 
         Range partitioning splits a large month across many tasks (no hot
-        task), and each written file holds a contiguous key range.
+        task), and each written file holds a contiguous key range. The task
+        count follows the plan's size estimate (about ``TARGET_TASK_BYTES`` per
+        task), never fewer than the session's shuffle partitions.
         """
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        n = target_partitions(routed)
         order = list(PARTITION_COLUMNS) + list(FACT_KEY)
         return routed.repartitionByRange(n, *order).sortWithinPartitions(*order)
 

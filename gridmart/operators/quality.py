@@ -213,8 +213,9 @@ def run_sql_checks(
     return report.withColumn("passed", verdicts).drop("criterion_passed")
 
 
-def failed_checks(report: DataFrame, limit: int = 1000) -> list[dict]:
-    return [r.asDict() for r in report.where(~F.col("passed")).limit(limit).collect()]
+def failed_checks(report: DataFrame) -> list[dict]:
+    """Every failed row of a report (reports are bounded by checks x groups)."""
+    return [r.asDict() for r in report.where(~F.col("passed")).collect()]
 
 
 def raise_if_failed(report: DataFrame, what: str) -> None:
