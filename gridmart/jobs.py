@@ -69,6 +69,14 @@ def fact_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.unpivot_measures(weather_facts(spark, data_dir))
 
 
+def relative_humidity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.relative_humidity(weather_facts(spark, data_dir))
+
+
+def wind_capacity_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wind.wind_capacity_factor(weather_facts(spark, data_dir))
+
+
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     return wind.wind_rose(weather_facts(spark, data_dir))
 

@@ -310,3 +310,34 @@ SELECT lat, lon, time0::DATE AS day,
 FROM cur GROUP BY ALL
 HAVING count(*) FILTER (WHERE NOT isnan(value) AND abs(value) < 1e30 AND value::DOUBLE < 273.15) > 0
 """
+
+
+# Magnus coefficients over water (Alduchov and Eskridge, 1996): a, and b in degrees Celsius.
+MAGNUS_A = 17.625
+MAGNUS_B = 243.04
+
+
+def relative_humidity(facts: DataFrame) -> DataFrame:
+    """2 m relative humidity (percent) of every fact row, from temperature and dew point.
+
+    RH = 100 * exp(a * Td / (b + Td)) / exp(a * T / (b + T)) with T and Td in
+    degrees Celsius; NULL when either input is NULL or NaN. Rows where the dew
+    point exceeds the temperature give more than 100 and are kept as they are.
+    """
+    t = F.col(T2M).cast("double") - F.lit(273.15)
+    d = F.col(DEW).cast("double") - F.lit(273.15)
+    a, b = F.lit(MAGNUS_A), F.lit(MAGNUS_B)
+    rh = F.lit(100.0) * F.exp(a * d / (b + d) - a * t / (b + t))
+    return facts.select(
+        *FACT_KEY, F.when(is_number(T2M) & is_number(DEW), rh).alias("relative_humidity")
+    )
+
+
+RELATIVE_HUMIDITY_SQL = """
+SELECT ts, lat, lon,
+  CASE WHEN NOT isnan(air_temperature_at_2_metres) AND NOT isnan(dew_point_temperature_at_2_metres)
+    THEN 100.0 * exp(17.625 * (dew_point_temperature_at_2_metres::DOUBLE - 273.15) / (243.04 + (dew_point_temperature_at_2_metres::DOUBLE - 273.15))
+                   - 17.625 * (air_temperature_at_2_metres::DOUBLE - 273.15) / (243.04 + (air_temperature_at_2_metres::DOUBLE - 273.15)))
+  END AS relative_humidity
+FROM weather_facts
+"""

@@ -217,3 +217,42 @@ def high_wind_episodes(facts: DataFrame, threshold: float = 15.0, step_hours: in
         )
         .drop("__episode")
     )
+
+
+def turbine_power(speed, cut_in: float = 3.0, rated: float = 12.0, cut_out: float = 25.0):
+    """Share of rated power of a generic turbine at a hub-height speed (cubic ramp)."""
+    s = speed.cast("double")
+    ramp = (s * s * s - F.lit(cut_in**3)) / F.lit(rated**3 - cut_in**3)
+    return (
+        F.when((s < cut_in) | (s >= cut_out), F.lit(0.0))
+        .when(s < rated, ramp)
+        .otherwise(F.lit(1.0))
+    )
+
+
+def wind_capacity_factor(
+    facts: DataFrame, cut_in: float = 3.0, rated: float = 12.0, cut_out: float = 25.0
+) -> DataFrame:
+    """Mean share of rated power per cell at 100 m, and the share of time at full load."""
+    s = F.col(WS100)
+    return (
+        facts.where(is_number(WS100))
+        .groupBy("lat", "lon")
+        .agg(
+            F.count(F.lit(1)).alias("valid_steps"),
+            F.avg(turbine_power(s, cut_in, rated, cut_out)).alias("capacity_factor"),
+            F.avg(F.when((s >= rated) & (s < cut_out), F.lit(1.0)).otherwise(F.lit(0.0))).alias(
+                "full_load_share"
+            ),
+        )
+    )
+
+
+WIND_CAPACITY_FACTOR_SQL = """
+SELECT lat, lon, count(*) AS valid_steps,
+  avg(CASE WHEN wind_speed_100m < 3 OR wind_speed_100m >= 25 THEN 0.0
+           WHEN wind_speed_100m < 12 THEN (wind_speed_100m::DOUBLE * wind_speed_100m::DOUBLE * wind_speed_100m::DOUBLE - 27.0) / (1728.0 - 27.0)
+           ELSE 1.0 END) AS capacity_factor,
+  avg(CASE WHEN wind_speed_100m >= 12 AND wind_speed_100m < 25 THEN 1.0 ELSE 0.0 END) AS full_load_share
+FROM weather_facts WHERE NOT isnan(wind_speed_100m) GROUP BY lat, lon
+"""
