@@ -148,6 +148,19 @@ class FactTable:
             return None
         return self.spark.read.schema(STATS_SCHEMA).parquet(self.stats_path)
 
+    def refresh_stats(self, months: Iterable[tuple[int, int]]) -> None:
+        """Recompute the statistics of the given months from their data.
+
+        A run that stopped between appending rows and recording their
+        statistics leaves them short; this makes them exact again. Tables
+        without statistics are left without them.
+        """
+        months = list(months)
+        if not months or self.stats() is None:
+            return
+        rows = self.read_months(months)
+        self._write_stats(rows, "overwrite")
+
     def _write_stats(self, routed: DataFrame, mode: str, target: str | None = None) -> None:
         writer = partition_stats(routed).coalesce(1).write.mode(mode)
         if mode == "overwrite":

@@ -204,6 +204,7 @@ def monthly_load(
 
     table = wh.table(spark, eras)
     merged = insert_if_absent(table, wide_assembly(staged), wh.batch(load_id))
+    table.refresh_stats(merged.months)
     write_log(spark, wh, year, month, load_id, "committed", as_of, merged.count)
     stats = table.stats()
     whole = fact_gate_report(table.facts(), box) if stats is None else fact_gate_report_from_stats(stats, box)

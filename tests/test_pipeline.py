@@ -144,6 +144,9 @@ def test_partition_stats_judge_like_a_full_scan(spark, sf001):
     load.monthly_load(spark, cell_values(spark, sf001), archive_objects(spark, sf001), wh, "2024-02-01")
     upsert_latest(wh.table(spark), jobs.wide_assembly(spark, sf001), wh.batch(uuid.uuid4().hex))
     table = wh.table(spark)
+    # statistics left short by a stop between an append and its statistics heal on refresh
+    table._write_stats(table.read_months([(2024, 1)]).limit(1), "overwrite")
+    table.refresh_stats([(2024, 1)])
     full = sorted(map(tuple, fact_gate_report(table.facts()).collect()))
     quick = sorted(map(tuple, fact_gate_report_from_stats(table.stats()).collect()))
     assert full == quick

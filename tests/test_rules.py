@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from gridmart.operators.layout import FactTable, route
 from gridmart.operators.quality import (
