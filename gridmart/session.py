@@ -85,3 +85,27 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
         return df
     local = df.sparkSession.createDataFrame(rows, df.schema)
     return F.broadcast(local)
+
+
+# Bytes per task that keep a shuffle partition comfortably inside executor memory.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def cluster_settings(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Session settings sized for a job reading about ``input_bytes``.
+
+    Adaptive execution re-plans joins from runtime sizes, coalesces small
+    shuffle partitions and splits skewed ones; the shuffle partition count and
+    the scan split size aim at ``target_bytes`` per task. Apply them when the
+    session is built (``builder.config(k, v)``) or with ``spark.conf.set``.
+    """
+    partitions = max(200, -(-int(input_bytes) // target_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.python.filterPushdown.enabled": "true",
+    }

@@ -237,3 +237,12 @@ def test_list_archive_reads_file_metadata(spark, tmp_path):
     assert keys == {"2024/1/main.nc": 6, "2024/01/data/snow_density.nc": 9, "2024/1/data/notes.txt": 1}
     got = {(r["path"], r["year"], r["month"], r["variable"]) for r in manifest(listing).collect()}
     assert got == {("2024/1/main.nc", 2024, 1, None), ("2024/01/data/snow_density.nc", 2024, 1, "snow_density")}
+
+
+def test_cluster_settings_scale_with_input():
+    from gridmart.session import cluster_settings
+
+    small, large = cluster_settings(10 * 2**20), cluster_settings(100 * 2**40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
