@@ -399,3 +399,79 @@ BOX_FILTER_SQL = """
 SELECT * FROM cell_values
 WHERE lat BETWEEN -50 AND 10 AND lon BETWEEN 100 AND 150 AND NOT isnan(lat) AND NOT isnan(lon)
 """
+
+
+_FACT_NAMES = ", ".join(f"'{v}'" for v in FACT_VARIABLES)
+
+# February 2024 staged fact-variable rows that are NaN, NULL or fill values, with the reason.
+MISSING_VALUE_QUARANTINE_SQL = f"""
+WITH latest AS (
+  SELECT object_key, max(published_at) AS p FROM cell_values
+  WHERE variable IN ({_FACT_NAMES})
+    AND time0 >= TIMESTAMP '2024-02-01 00:00:00' AND time0 < TIMESTAMP '2024-03-01 00:00:00'
+  GROUP BY object_key),
+s AS (
+  SELECT DISTINCT c.variable, c.lat, c.lon, c.time0, c.value
+  FROM cell_values c JOIN latest l ON c.object_key = l.object_key AND c.published_at = l.p
+  WHERE c.variable IN ({_FACT_NAMES})
+    AND c.time0 >= TIMESTAMP '2024-02-01 00:00:00' AND c.time0 < TIMESTAMP '2024-03-01 00:00:00'
+    AND c.lat BETWEEN -50 AND 10 AND c.lon BETWEEN 100 AND 150)
+SELECT variable, time0, lat, lon,
+  CASE WHEN value IS NULL THEN 'null' WHEN isnan(value) THEN 'nan' ELSE 'fill' END AS reason
+FROM s WHERE value IS NULL OR isnan(value) OR abs(value) >= 1e30
+"""
+
+
+def _wind_audit_height_sql(h: str, u: str, v: str) -> str:
+    speed = f"sqrt({u}::DOUBLE * {u}::DOUBLE + {v}::DOUBLE * {v}::DOUBLE)::FLOAT"
+    direction = f"(180 + degrees(atan2({u}::DOUBLE + 0.0, {v}::DOUBLE + 0.0)))::FLOAT"
+    return f"""SELECT ts, lat, lon, '{h}' AS height, wind_speed_{h} AS stored_speed, {speed} AS computed_speed,
+    wind_direction_{h} AS stored_direction, {direction} AS computed_direction FROM weather_facts"""
+
+
+# Fact rows whose stored wind disagrees with the value recomputed from the components.
+WIND_CONSISTENCY_AUDIT_SQL = f"""
+WITH r AS (
+  {_wind_audit_height_sql("10m", "eastward_wind_at_10_metres", "northward_wind_at_10_metres")}
+  UNION ALL
+  {_wind_audit_height_sql("100m", "eastward_wind_at_100_metres", "northward_wind_at_100_metres")}),
+m AS (
+  SELECT *, coalesce(isnan(stored_speed), true) AS ms, coalesce(isnan(computed_speed), true) AS mc,
+    coalesce(isnan(stored_direction), true) AS md, coalesce(isnan(computed_direction), true) AS me,
+    abs(stored_direction::DOUBLE - computed_direction::DOUBLE) % 360 AS g
+  FROM r)
+SELECT ts, lat, lon, height, stored_speed, computed_speed, stored_direction, computed_direction FROM m
+WHERE (NOT ms AND NOT mc AND abs(stored_speed::DOUBLE - computed_speed::DOUBLE) > 1e-4 * greatest(1.0, computed_speed::DOUBLE))
+   OR (NOT md AND NOT me AND least(g, 360 - g) > 0.001)
+   OR ms <> mc OR md <> me
+"""
+
+# Per month of 1979-01 to 2024-03: marker present, all markers empty, fact files present and missing.
+ARCHIVE_COMPLETENESS_SQL = r"""
+WITH k AS (SELECT object_key, arg_max(size_bytes, last_modified) AS length FROM archive_objects GROUP BY 1),
+p AS (
+  SELECT regexp_extract(object_key, '^(\d{4})/(\d{1,2})/(main\.nc|data/([^/]+)\.nc)$', 1)::INT AS year,
+         regexp_extract(object_key, '^(\d{4})/(\d{1,2})/(main\.nc|data/([^/]+)\.nc)$', 2)::INT AS month,
+         regexp_extract(object_key, '^(\d{4})/(\d{1,2})/(main\.nc|data/([^/]+)\.nc)$', 3) AS kind,
+         regexp_extract(object_key, '^(\d{4})/(\d{1,2})/(main\.nc|data/([^/]+)\.nc)$', 4) AS name,
+         length
+  FROM k WHERE regexp_matches(object_key, '^(\d{4})/(\d{1,2})/(main\.nc|data/([^/]+)\.nc)$')),
+months AS (
+  SELECT year(d)::INT AS year, month(d)::INT AS month
+  FROM (SELECT unnest(generate_series(DATE '1979-01-01', DATE '2024-03-01', INTERVAL 1 MONTH)) AS d)),
+fv AS (SELECT unnest([""" + _FACT_NAMES + r"""]) AS variable),
+have AS (SELECT DISTINCT year, month, name FROM p WHERE kind <> 'main.nc'),
+mk AS (SELECT year, month, count(*) AS markers, count(*) FILTER (WHERE length = 0) AS empty
+       FROM p WHERE kind = 'main.nc' GROUP BY 1, 2),
+miss AS (
+  SELECT m.year, m.month,
+    coalesce(list_sort(list(fv.variable) FILTER (WHERE h.name IS NULL)), []::VARCHAR[]) AS missing
+  FROM months m CROSS JOIN fv
+  LEFT JOIN have h ON h.year = m.year AND h.month = m.month AND h.name = fv.variable
+  GROUP BY 1, 2)
+SELECT m.year, m.month, coalesce(mk.markers, 0) > 0 AS has_marker,
+  coalesce(mk.markers, 0) > 0 AND mk.markers = mk.empty AS empty_marker,
+  (8 - len(miss.missing))::INT AS fact_variables, miss.missing AS missing_variables
+FROM months m JOIN miss ON miss.year = m.year AND miss.month = m.month
+LEFT JOIN mk ON mk.year = m.year AND mk.month = m.month
+"""

@@ -139,3 +139,47 @@ def skipped_conflicts(stored: DataFrame, rows: DataFrame) -> DataFrame:
         )
         .where(F.col("differing") > 0)
     )
+
+
+def _new_rows_cte() -> str:
+    from gridmart.operators.assembly import WIDE_ASSEMBLY_SQL
+
+    return f"n AS ({WIDE_ASSEMBLY_SQL})"
+
+
+_KEY_MATCH = "f.ts = n.ts AND f.lat = n.lat AND f.lon = n.lon"
+
+# The fact table after adding January 2024's assembled rows whose keys are new.
+INSERT_IF_ABSENT_SQL = f"""
+WITH {_new_rows_cte()}
+SELECT * FROM weather_facts
+UNION ALL
+SELECT n.* FROM n WHERE NOT EXISTS (SELECT 1 FROM weather_facts f WHERE {_KEY_MATCH})
+"""
+
+# The fact table after January 2024's assembled rows replace stored rows with the same key.
+LATEST_REVISION_UPSERT_SQL = f"""
+WITH {_new_rows_cte()}
+SELECT f.* FROM weather_facts f WHERE NOT EXISTS (SELECT 1 FROM n WHERE {_KEY_MATCH})
+UNION ALL
+SELECT * FROM n
+"""
+
+_DIFFERS = " + ".join(
+    f"(CASE WHEN n.{m} IS NOT DISTINCT FROM f.{m} THEN 0 ELSE 1 END)" for m in FACT_MEASURES
+)
+_GAPS = ", ".join(
+    f"CASE WHEN n.{m} IS DISTINCT FROM f.{m} AND NOT isnan(n.{m}) AND NOT isnan(f.{m}) "
+    f"THEN abs(n.{m}::DOUBLE - f.{m}::DOUBLE) END"
+    for m in FACT_MEASURES
+)
+
+# Stored keys of January 2024's new rows whose measures differ, with the largest gap.
+SKIPPED_CONFLICTS_SQL = f"""
+WITH {_new_rows_cte()}
+SELECT * FROM (
+  SELECT n.ts, n.lat, n.lon, ({_DIFFERS})::INT AS differing,
+    CASE WHEN coalesce({_GAPS}) IS NULL THEN NULL ELSE greatest({_GAPS}) END AS max_abs_diff
+  FROM n JOIN weather_facts f ON {_KEY_MATCH})
+WHERE differing > 0
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridmart.operators.staging import staged_rows_sql
 from gridmart.session import bounded_broadcast
 from gridmart.settings import (
     DEFAULT_BOX,
@@ -226,3 +227,49 @@ def raise_if_failed(report: DataFrame, what: str) -> None:
             ", ".join(f"{k}={v}" for k, v in row.items() if k not in ("passed",)) for row in failed
         )
         raise QualityCheckError(f"{what}: {len(failed)} check(s) failed: {names}", failed)
+
+
+def _gate_rows_sql(source: str, keys: str) -> str:
+    checks = [
+        ("row_count", "coalesce(n, 0)", "10000.0", "coalesce(n, 0) > 10000"),
+        ("day_coverage", "CASE WHEN coalesce(d, 0) BETWEEN 28 AND 31 THEN 0 ELSE 1 END",
+         "0.0", "CASE WHEN coalesce(d, 0) BETWEEN 28 AND 31 THEN 0 ELSE 1 END = 0"),
+        ("max_lat", "max_lat", "10.0", "coalesce(max_lat = 10, false)"),
+        ("min_lat", "min_lat", "-50.0", "coalesce(min_lat = -50, false)"),
+        ("max_lon", "max_lon", "150.0", "coalesce(max_lon = 150, false)"),
+        ("min_lon", "min_lon", "100.0", "coalesce(min_lon = 100, false)"),
+    ]
+    return "\nUNION ALL\n".join(
+        f"SELECT {keys}, '{name}' AS check_name, ({obs})::DOUBLE AS observed, {exp} AS expected, {ok} AS passed FROM {source}"
+        for name, obs, exp, ok in checks
+    )
+
+
+# Six checks per fact variable and month of the cells, missing variables included.
+STAGING_GATES_SQL = (
+    "WITH s AS ("
+    + staged_rows_sql(FACT_VARIABLES)
+    + """),
+m AS (SELECT DISTINCT year(time0) AS y, month(time0) AS mo FROM cell_values),
+v AS (SELECT unnest(["""
+    + ", ".join(f"'{v}'" for v in FACT_VARIABLES)
+    + """]) AS variable),
+st AS (SELECT variable, year(time0) AS y, month(time0) AS mo, count(time0) AS n,
+         count(DISTINCT time0::DATE) AS d, max(lat) AS max_lat, min(lat) AS min_lat,
+         max(lon) AS max_lon, min(lon) AS min_lon FROM s GROUP BY ALL),
+j AS (SELECT v.variable, m.y::INT AS year, m.mo::INT AS month, st.n, st.d, st.max_lat, st.min_lat, st.max_lon, st.min_lon
+      FROM m CROSS JOIN v LEFT JOIN st ON st.variable = v.variable AND st.y = m.y AND st.mo = m.mo)
+"""
+    + _gate_rows_sql("j", "variable, year, month")
+)
+
+# The five checks over the whole fact table.
+FACT_GATES_SQL = """
+WITH a AS (SELECT max(lat) AS max_lat, min(lat) AS min_lat, max(lon) AS max_lon, min(lon) AS min_lon,
+                  count(ts) AS n FROM weather_facts)
+SELECT 'max_lat' AS check_name, max_lat AS observed, 10.0 AS expected, coalesce(max_lat = 10, false) AS passed FROM a
+UNION ALL SELECT 'min_lat', min_lat, -50.0, coalesce(min_lat = -50, false) FROM a
+UNION ALL SELECT 'max_lon', max_lon, 150.0, coalesce(max_lon = 150, false) FROM a
+UNION ALL SELECT 'min_lon', min_lon, 100.0, coalesce(min_lon = 100, false) FROM a
+UNION ALL SELECT 'row_count', n::DOUBLE, 10000.0, n > 10000 FROM a
+"""

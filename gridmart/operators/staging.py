@@ -107,3 +107,19 @@ WHERE c.variable = 'air_temperature_at_2_metres'
   AND c.time0 >= TIMESTAMP '2024-01-01 00:00:00' AND c.time0 < TIMESTAMP '2024-02-01 00:00:00'
   AND c.lat BETWEEN -50 AND 10 AND c.lon BETWEEN 100 AND 150
 """
+
+
+def staged_rows_sql(variables, first: str | None = None, end: str | None = None) -> str:
+    """SQL for staged rows (variable, lat, lon, time0, value) of the default box, as a CTE body.
+
+    ``first`` and ``end`` bound time0 as ``[first, end)``; without them every month counts.
+    """
+    names = ", ".join(f"'{v}'" for v in variables)
+    window = f"AND time0 >= TIMESTAMP '{first}' AND time0 < TIMESTAMP '{end}'" if first else ""
+    return f"""SELECT DISTINCT c.variable, c.lat, c.lon, c.time0, c.value
+  FROM cell_values c
+  JOIN (SELECT object_key, max(published_at) AS p FROM cell_values
+        WHERE variable IN ({names}) {window} GROUP BY object_key) l
+    ON c.object_key = l.object_key AND c.published_at = l.p
+  WHERE c.variable IN ({names}) {window.replace('time0', 'c.time0')}
+    AND c.lat BETWEEN -50 AND 10 AND c.lon BETWEEN 100 AND 150"""

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridmart.functions.columns import in_month, is_number, month_start, next_month, prev_month
-from gridmart.operators.assembly import wide_assembly
+from gridmart.operators.assembly import WIDE_ASSEMBLY_SQL, wide_assembly
 from gridmart.operators.audits import quarantine_split
 from gridmart.operators.layout import FactTable
 from gridmart.operators.merge import insert_if_absent
@@ -391,3 +391,11 @@ def quarantine_month(
     bad.write.mode("overwrite").parquet(q_path)
     write_staging(clean, wh.root, year, month)
     return read_staging(spark, wh.root, year, month), spark.read.parquet(q_path)
+
+
+# Rows the January 2024 load inserts: assembled rows whose key is not stored yet.
+MONTHLY_LOAD_SQL = """
+WITH n AS ({wide})
+SELECT n.* FROM n WHERE NOT EXISTS (
+  SELECT 1 FROM weather_facts f WHERE f.ts = n.ts AND f.lat = n.lat AND f.lon = n.lon)
+""".replace("{wide}", WIDE_ASSEMBLY_SQL)

@@ -256,3 +256,22 @@ SELECT lat, lon, count(*) AS valid_steps,
   avg(CASE WHEN wind_speed_100m >= 12 AND wind_speed_100m < 25 THEN 1.0 ELSE 0.0 END) AS full_load_share
 FROM weather_facts WHERE NOT isnan(wind_speed_100m) GROUP BY lat, lon
 """
+
+
+# Maximal runs of consecutive 3-hourly rows at or above 15 m/s per cell (gaps and islands).
+HIGH_WIND_EPISODES_SQL = """
+WITH r AS (
+  SELECT lat, lon, ts, wind_speed_100m AS s,
+    coalesce(NOT isnan(wind_speed_100m) AND wind_speed_100m >= 15, false) AS q
+  FROM weather_facts),
+w AS (
+  SELECT *, lag(q) OVER (PARTITION BY lat, lon ORDER BY ts) AS pq,
+    lag(ts) OVER (PARTITION BY lat, lon ORDER BY ts) AS pts
+  FROM r),
+st AS (
+  SELECT *, sum(CASE WHEN q AND NOT (coalesce(pq, false) AND pts = ts - INTERVAL 3 HOURS) THEN 1 ELSE 0 END)
+    OVER (PARTITION BY lat, lon ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS e
+  FROM w)
+SELECT lat, lon, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS steps, max(s) AS peak_speed
+FROM st WHERE q GROUP BY lat, lon, e
+"""

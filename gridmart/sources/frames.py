@@ -90,3 +90,17 @@ def time_slice(frames: DataFrame, time0: str, variables: Sequence[str] | None =
         raise MissingTimeSlice(f"no block at time0={time0} for: {', '.join(missing)}")
     rows = flatten_frames(at_label.where(F.col("variable").isin(wanted)))
     return rows.select("variable", "time0", "lat", "lon", "value")
+
+
+# One row per block element, axis values taken by position.
+GRID_FLATTEN_SQL = """
+SELECT object_key, variable, time0, lats[i] AS lat, lons[j] AS lon, cells[i][j] AS value
+FROM grid_frames, generate_series(1, len(lats)) AS a(i), generate_series(1, len(lons)) AS b(j)
+"""
+
+# Cells of every block at exactly 2024-03-02 06:00:00.
+TIME_SLICE_SELECT_SQL = """
+SELECT variable, time0, lats[i] AS lat, lons[j] AS lon, cells[i][j] AS value
+FROM grid_frames, generate_series(1, len(lats)) AS a(i), generate_series(1, len(lons)) AS b(j)
+WHERE time0 = TIMESTAMP '2024-03-02 06:00:00'
+"""

@@ -114,3 +114,19 @@ def bulk_load_tsv(
     except Exception as exc:
         raise BulkLoadError(f"bulk load of {source} failed; nothing was appended: {exc}") from exc
     return spark.read.schema(schema).parquet(target)
+
+
+# January 2024 air-temperature staging rows as read back from text: NaN and NULL become NULL.
+TSV_EXPORT_SQL = """
+WITH latest AS (
+  SELECT object_key, max(published_at) AS p FROM cell_values
+  WHERE variable = 'air_temperature_at_2_metres'
+    AND time0 >= TIMESTAMP '2024-01-01 00:00:00' AND time0 < TIMESTAMP '2024-02-01 00:00:00'
+  GROUP BY object_key)
+SELECT lat, lon, time0, CASE WHEN isnan(value) THEN NULL ELSE value END AS value FROM (
+  SELECT DISTINCT c.lat, c.lon, c.time0, c.value
+  FROM cell_values c JOIN latest l ON c.object_key = l.object_key AND c.published_at = l.p
+  WHERE c.variable = 'air_temperature_at_2_metres'
+    AND c.time0 >= TIMESTAMP '2024-01-01 00:00:00' AND c.time0 < TIMESTAMP '2024-02-01 00:00:00'
+    AND c.lat BETWEEN -50 AND 10 AND c.lon BETWEEN 100 AND 150)
+"""
