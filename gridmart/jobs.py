@@ -141,6 +141,19 @@ DEFAULT_SQL_CHECKS = (
 )
 
 
+# The default checks' verdicts: the second observes NULL (no row above 80 degrees in the box),
+# the third reads a timestamp column, which is not a number.
+CHECK_REPORT_SQL = """
+SELECT 1 AS position, 'row_count' AS check_name, (SELECT count(ts) FROM weather_facts)::DOUBLE AS observed,
+  10000.0 AS expected, (SELECT count(ts) FROM weather_facts) > 10000 AS passed
+UNION ALL
+SELECT 2, 'polar_snow', (SELECT max(snow_density) FROM weather_facts WHERE lat > 80)::DOUBLE, 0.0,
+  coalesce((SELECT max(snow_density) FROM weather_facts WHERE lat > 80) = 0, false)
+UNION ALL
+SELECT 3, 'no_rows', NULL::DOUBLE, 0.0, false
+"""
+
+
 def check_report(spark: SparkSession, data_dir: str, checks=DEFAULT_SQL_CHECKS) -> DataFrame:
     """Every SQL check's verdict, in order; ``quality.raise_if_failed`` enforces it."""
     views = {"weather_facts": weather_facts(spark, data_dir)}

@@ -308,3 +308,6 @@ WHERE ts >= TIMESTAMP '2023-12-10 00:00:00' AND ts < TIMESTAMP '2023-12-12 00:00
 ERA_PARTITIONED_WRITE_SQL = f"""
 SELECT ts, lat, lon, {_era_case_sql()} AS era, year(ts)::INT AS year, month(ts)::INT AS month FROM weather_facts
 """
+
+# The reorganized table holds exactly the fact rows.
+FACT_REORGANIZE_SQL = "SELECT * FROM weather_facts"

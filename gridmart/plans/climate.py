@@ -245,6 +245,26 @@ def unpivot_measures(facts: DataFrame) -> DataFrame:
     )
 
 
+# Every fact row and measure column as a long row; NULL and NaN kept.
+FACT_UNPIVOT_SQL = "\nUNION ALL\n".join(
+    f"SELECT ts, lat, lon, '{m}' AS variable, {m} AS value FROM weather_facts"
+    for m in FACT_MEASURES + WIND_COLUMNS
+)
+
+# Rows of the cell nearest (haversine) to -33.3, 121.7; ties to smaller lat, then lon.
+POINT_SERIES_SQL = """
+WITH c AS (SELECT DISTINCT lat, lon FROM weather_facts WHERE lat IS NOT NULL AND lon IS NOT NULL),
+d AS (
+  SELECT lat, lon, asin(least(1.0, sqrt(
+    pow(sin((radians(lat) - radians(-33.3)) / 2), 2)
+    + cos(radians(-33.3)) * cos(radians(lat)) * pow(sin((radians(lon) - radians(121.7)) / 2), 2)))) AS dist
+  FROM c),
+best AS (SELECT lat, lon FROM d ORDER BY dist, lat, lon LIMIT 1)
+SELECT f.ts, f.lat, f.lon, f.air_temperature_at_2_metres, f.wind_speed_100m, f.wind_direction_100m
+FROM weather_facts f JOIN best b ON f.lat = b.lat AND f.lon = b.lon
+"""
+
+
 def _current_distinct(cells: DataFrame, variables=None) -> DataFrame:
     if variables is not None:
         cells = cells.where(F.col("variable").isin(list(variables)))

@@ -77,3 +77,21 @@ def pressure_lows(facts: DataFrame, min_neighbours: int = 3) -> DataFrame:
         & (F.col("neighbours") >= min_neighbours)
         & (F.col("pressure") < F.col("lowest_neighbour"))
     ).select("ts", "lat", "lon", "pressure", F.col("neighbours").cast("int"))
+
+
+# Strict local minima of valid pressure with at least three valid neighbours on the grid lines.
+PRESSURE_LOWS_SQL = """
+WITH la AS (SELECT lat, row_number() OVER (ORDER BY lat) AS i FROM (SELECT DISTINCT lat FROM weather_facts)),
+lo AS (SELECT lon, row_number() OVER (ORDER BY lon) AS j FROM (SELECT DISTINCT lon FROM weather_facts)),
+g AS (
+  SELECT f.ts, f.lat, f.lon, la.i, lo.j, f.air_pressure_at_mean_sea_level AS p
+  FROM weather_facts f JOIN la ON f.lat = la.lat JOIN lo ON f.lon = lo.lon),
+nb AS (
+  SELECT a.ts, a.lat, a.lon, a.p,
+    count(b.p) FILTER (WHERE NOT isnan(b.p)) AS n, min(b.p) FILTER (WHERE NOT isnan(b.p)) AS lowest
+  FROM g a JOIN g b ON a.ts = b.ts AND abs(a.i - b.i) <= 1 AND abs(a.j - b.j) <= 1
+    AND NOT (a.i = b.i AND a.j = b.j)
+  GROUP BY a.ts, a.lat, a.lon, a.p)
+SELECT ts, lat, lon, p AS pressure, n::INT AS neighbours FROM nb
+WHERE NOT isnan(p) AND n >= 3 AND p < lowest
+"""

@@ -6,8 +6,8 @@ import pytest
 
 from conftest import assert_matches_sql
 from gridmart import jobs
-from gridmart.operators import audits, merge, quality
-from gridmart.plans import load, wind
+from gridmart.operators import audits, layout, merge, quality
+from gridmart.plans import climate, load, pressure, wind
 from gridmart.sources import archive, frames, tsv
 
 BOTH = [
@@ -24,6 +24,11 @@ BOTH = [
     (jobs.archive_completeness, audits.ARCHIVE_COMPLETENESS_SQL),
     (jobs.month_availability_check, archive.MONTH_AVAILABILITY_CHECK_SQL),
     (jobs.high_wind_episodes, wind.HIGH_WIND_EPISODES_SQL),
+    (jobs.check_report, jobs.CHECK_REPORT_SQL),
+    (jobs.fact_reorganize, layout.FACT_REORGANIZE_SQL),
+    (jobs.fact_unpivot, climate.FACT_UNPIVOT_SQL),
+    (jobs.point_series, climate.POINT_SERIES_SQL),
+    (jobs.pressure_lows, pressure.PRESSURE_LOWS_SQL),
 ]
 
 
