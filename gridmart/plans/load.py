@@ -23,7 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridmart.functions.columns import in_month, is_number, month_start, next_month, prev_month
+from gridmart.functions.columns import (
+    in_month,
+    is_number,
+    is_valid,
+    month_start,
+    next_month,
+    prev_month,
+)
 from gridmart.operators.assembly import WIDE_ASSEMBLY_SQL, wide_assembly
 from gridmart.operators.audits import quarantine_split
 from gridmart.operators.layout import FactTable
@@ -154,6 +161,7 @@ def monthly_load(
     variables: Sequence[str] = FACT_VARIABLES,
     box: Box = DEFAULT_BOX,
     eras: Sequence[Era] = DEFAULT_ERAS,
+    missing: str = "error",
 ) -> LoadResult:
     """Load the month before ``run_date`` into the warehouse's fact table.
 
@@ -161,7 +169,14 @@ def monthly_load(
     replaced per variable and month, all 48 staging checks are reported (and
     stored) before anything reaches the fact table, and the five fact checks
     are reported after the insert.
+
+    ``missing`` decides what a NaN, NULL or fill value inside the box does:
+    ``"error"`` (default) stops the load, ``"null"`` stores it as NULL, and
+    ``"quarantine"`` moves the row to a quarantine table beside the staging
+    tables and loads the rest.
     """
+    if missing not in ("error", "null", "quarantine"):
+        raise ValueError(f"missing must be error, null or quarantine, not {missing!r}")
     year, month = target_of(run_date)
     ensure_available(month_availability(listing, months_frame(spark, [(year, month)])))
 
@@ -182,6 +197,11 @@ def monthly_load(
         write_log(spark, wh, year, month, load_id, "started", as_of)
 
     staged = staged_cells(cells, variables, year, month, box, as_of)
+    if missing == "null":
+        staged = staged.withColumn("value", F.when(is_valid("value"), F.col("value")))
+    elif missing == "quarantine":
+        staged, quarantined = quarantine_split(staged)
+        quarantined.write.mode("overwrite").parquet(quarantine_path(wh, year, month))
     write_staging(staged, wh.root, year, month)
     staged = read_staging(spark, wh.root, year, month)
 
@@ -190,15 +210,19 @@ def monthly_load(
         staging_gate_report(staged, months_frame(spark, [(year, month)]), variables, box),
         f"{wh.reports}/staging_gates/month={tag}",
     )
-    missing = staged.where(~is_number("value")).groupBy("variable").count().collect()
+    absent = (
+        staged.where(~is_number("value")).groupBy("variable").count().collect()
+        if missing == "error"
+        else []
+    )
     failed = failed_checks(report)
-    if failed or missing:
+    if failed or absent:
         problems = [f"{r['variable']}: {r['check_name']} observed {r['observed']}" for r in failed]
-        problems += [f"{r['variable']}: {r['count']} NaN or NULL value(s)" for r in missing]
+        problems += [f"{r['variable']}: {r['count']} NaN or NULL value(s)" for r in absent]
         failures = failed + [
             {"variable": r["variable"], "check_name": "no_missing_values", "observed": float(r["count"]),
              "expected": 0.0, "passed": False}
-            for r in missing
+            for r in absent
         ]
         raise LoadFailed(f"load of {tag} stopped before the fact table: " + "; ".join(problems), failures)
 
@@ -371,6 +395,10 @@ def load_when_triggered(
     return on_month
 
 
+def quarantine_path(wh: Warehouse, year: int, month: int) -> str:
+    return f"{wh.root.rstrip('/')}/quarantine/month={year:04d}-{month:02d}"
+
+
 def quarantine_month(
     spark: SparkSession,
     cells: DataFrame,
@@ -386,8 +414,7 @@ def quarantine_month(
     """
     staged = staged_cells(cells, variables, year, month, box)
     clean, bad = quarantine_split(staged)
-    tag = f"{year:04d}-{month:02d}"
-    q_path = f"{wh.root.rstrip('/')}/quarantine/month={tag}"
+    q_path = quarantine_path(wh, year, month)
     bad.write.mode("overwrite").parquet(q_path)
     write_staging(clean, wh.root, year, month)
     return read_staging(spark, wh.root, year, month), spark.read.parquet(q_path)

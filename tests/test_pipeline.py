@@ -162,3 +162,19 @@ def test_trigger_callback_loads_the_month(spark, sf001):
     got = {(r["year"], r["month"], r["status"]) for r in spark.read.parquet(f"{wh.reports}/triggered_loads").collect()}
     assert (2024, 1, "loaded") in got and (2024, 2, "failed") in got
     assert wh.table(spark).read_months([(2024, 1)]).groupBy("ts", "lat", "lon").count().where("count > 1").count() == 0
+
+
+def test_missing_values_stored_as_null_or_quarantined_on_request(spark, odd):
+    cells, listing = cell_values(spark, odd), archive_objects(spark, odd)
+    with pytest.raises(load.LoadFailed):
+        load.monthly_load(spark, cells, listing, jobs.warehouse_with_facts(spark, odd, "t-miss"), "2024-02-01")
+    wh = jobs.warehouse_with_facts(spark, odd, "t-null")
+    as_null = load.monthly_load(spark, cells, listing, wh, "2024-02-01", missing="null")
+    measures = [c for c in FACT_COLUMNS[3:11]]
+    nulls = as_null.inserted.where(" OR ".join(f"{m} IS NULL" for m in measures)).count()
+    assert as_null.rows_inserted > 0 and nulls > 0
+    assert as_null.inserted.where(" OR ".join(f"isnan({m})" for m in measures)).count() == 0
+    wh2 = jobs.warehouse_with_facts(spark, odd, "t-quar")
+    quarantined = load.monthly_load(spark, cells, listing, wh2, "2024-02-01", missing="quarantine")
+    assert 0 < quarantined.rows_inserted < as_null.rows_inserted
+    assert spark.read.parquet(load.quarantine_path(wh2, 2024, 1)).count() > 0
