@@ -45,6 +45,21 @@ def one_row_per_key(rows: DataFrame) -> DataFrame:
     )
 
 
+def keys_and_months(rows: DataFrame) -> list[tuple[int, int]]:
+    """Fail on a NULL key component, else return the rows' (year, month) pairs, in one pass.
+
+    The month set is bounded by the calendar, not by the data.
+    """
+    null_key = F.col("ts").isNull() | F.col("lat").isNull() | F.col("lon").isNull()
+    got = rows.agg(
+        F.count_if(null_key).alias("null_keys"),
+        F.collect_set(F.struct(F.year("ts").alias("y"), F.month("ts").alias("m"))).alias("months"),
+    ).first()
+    if got["null_keys"]:
+        raise ValueError("new rows contain a NULL key component; nothing was written")
+    return sorted((r["y"], r["m"]) for r in got["months"] if r["y"] is not None)
+
+
 def touched_months(rows: DataFrame) -> list[tuple[int, int]]:
     """The (year, month) pairs of the rows; bounded by the calendar, not by the data."""
     got = rows.select(F.year("ts").alias("y"), F.month("ts").alias("m")).distinct().collect()
@@ -79,8 +94,7 @@ def insert_if_absent(table: FactTable, rows: DataFrame, batch_path: str) -> Merg
     """
     spark = rows.sparkSession
     unique = _materialize_unique(rows, f"{batch_path}/rows")
-    ensure_keys_present(unique)
-    months = touched_months(unique)
+    months = keys_and_months(unique)
     stored_keys = table.read_months(months).select(*FACT_KEY)
     fresh = unique.join(stored_keys, list(FACT_KEY), "left_anti")
     fresh.write.mode("overwrite").parquet(f"{batch_path}/new")
@@ -100,8 +114,7 @@ def upsert_latest(table: FactTable, rows: DataFrame, work_path: str) -> MergeRes
     """
     spark = rows.sparkSession
     unique = _materialize_unique(rows, f"{work_path}/rows")
-    ensure_keys_present(unique)
-    months = touched_months(unique)
+    months = keys_and_months(unique)
     kept = table.read_months(months).select(*FACT_COLUMNS).join(
         unique.select(*FACT_KEY), list(FACT_KEY), "left_anti"
     )

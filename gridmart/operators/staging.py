@@ -23,6 +23,11 @@ STAGED_SCHEMA = T.StructType(
 )
 
 
+def month_scope(cells: DataFrame, variables: Sequence[str], year: int, month: int) -> DataFrame:
+    """Cells of the given variables whose time falls in the month (predicates reach the scan)."""
+    return cells.where(F.col("variable").isin(list(variables)) & in_month("time0", year, month))
+
+
 def staged_cells(
     cells: DataFrame,
     variables: Sequence[str] = FACT_VARIABLES,
@@ -31,6 +36,7 @@ def staged_cells(
     box: Box | None = DEFAULT_BOX,
     as_of=None,
     distinct: bool = True,
+    latest: DataFrame | None = None,
 ) -> DataFrame:
     """Distinct current-version rows ``(variable, lat, lon, time0, value)``.
 
@@ -40,10 +46,11 @@ def staged_cells(
     aggregate per key anyway (assembly) pass ``distinct=False`` and save the
     extra shuffle, since repeats cannot change a per-key minimum.
     """
-    scoped = cells.where(F.col("variable").isin(list(variables)))
     if year is not None:
-        scoped = scoped.where(in_month("time0", year, month))
-    current = current_version(scoped, as_of)
+        scoped = month_scope(cells, variables, year, month)
+    else:
+        scoped = cells.where(F.col("variable").isin(list(variables)))
+    current = current_version(scoped, as_of, latest)
     if box is not None:
         current = current.where(in_box(box))
     rows = current.select("variable", "lat", "lon", "time0", "value")

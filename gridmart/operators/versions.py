@@ -19,16 +19,18 @@ def latest_publications(cells: DataFrame) -> DataFrame:
     return cells.groupBy("object_key").agg(F.max("published_at").alias("published_at"))
 
 
-def current_version(cells: DataFrame, as_of=None) -> DataFrame:
+def current_version(cells: DataFrame, as_of=None, latest: DataFrame | None = None) -> DataFrame:
     """Rows of each object's latest publication (optionally as known at ``as_of``).
 
     The per-object maxima are a partial aggregate followed by a broadcast
     semi-join, so the cell rows themselves are never shuffled here and a hot
-    object cannot pile up in one task.
+    object cannot pile up in one task. A caller that already holds the
+    ``latest`` table (``object_key, published_at``) passes it to save the scan.
     """
     if as_of is not None:
         cells = cells.where(F.col("published_at") <= F.lit(as_of).cast("timestamp_ntz"))
-    latest = bounded_broadcast(latest_publications(cells))
+    if latest is None:
+        latest = bounded_broadcast(latest_publications(cells))
     return cells.join(latest, ["object_key", "published_at"], "left_semi")
 
 

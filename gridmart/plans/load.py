@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridmart.functions.columns import (
-    in_month,
     is_number,
     is_valid,
     month_start,
@@ -42,12 +41,13 @@ from gridmart.operators.quality import (
     fact_gate_report_from_stats,
     staging_gate_report,
 )
-from gridmart.operators.staging import read_staging, staged_cells, write_staging
-from gridmart.session import path_exists
+from gridmart.operators.staging import month_scope, read_staging, staged_cells, write_staging
+from gridmart.operators.versions import latest_publications
+from gridmart.session import bounded_broadcast, path_exists
 from gridmart.settings import DEFAULT_BOX, DEFAULT_ERAS, FACT_VARIABLES, Box, Era
 from gridmart.sources.archive import (
     MonthNotPublished,
-    ensure_available,
+    ensure_published,
     month_availability,
     month_range,
     months_frame,
@@ -178,25 +178,24 @@ def monthly_load(
     if missing not in ("error", "null", "quarantine"):
         raise ValueError(f"missing must be error, null or quarantine, not {missing!r}")
     year, month = target_of(run_date)
-    ensure_available(month_availability(listing, months_frame(spark, [(year, month)])))
+    ensure_published(listing, year, month)
 
     committed, open_load = _open_load(spark, wh, year, month)
     if committed:
         return LoadResult(year, month, committed[-1]["load_id"], 0, None, skipped=True,
                           notes=["month already committed"])
+    latest = None
     if open_load is not None:
         load_id, as_of = open_load["load_id"], open_load["as_of"]
     else:
         load_id = uuid.uuid4().hex[:16]
         if as_of is None:
-            as_of = (
-                cells.where(in_month("time0", year, month))
-                .agg(F.max("published_at"))
-                .first()[0]
-            )
+            # The per-file latest publications pin the cut-off and select the current rows.
+            latest = bounded_broadcast(latest_publications(month_scope(cells, variables, year, month)))
+            as_of = latest.agg(F.max("published_at")).first()[0]
         write_log(spark, wh, year, month, load_id, "started", as_of)
 
-    staged = staged_cells(cells, variables, year, month, box, as_of)
+    staged = staged_cells(cells, variables, year, month, box, as_of, latest=latest)
     if missing == "null":
         staged = staged.withColumn("value", F.when(is_valid("value"), F.col("value")))
     elif missing == "quarantine":
