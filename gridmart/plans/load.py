@@ -32,7 +32,7 @@ from gridmart.functions.columns import (
 )
 from gridmart.operators.assembly import WIDE_ASSEMBLY_SQL, wide_assembly
 from gridmart.operators.audits import quarantine_split
-from gridmart.operators.layout import FactTable
+from gridmart.operators.layout import FactTable, partition_filter
 from gridmart.operators.merge import insert_if_absent
 from gridmart.operators.quality import (
     QualityCheckError,
@@ -44,7 +44,7 @@ from gridmart.operators.quality import (
 from gridmart.operators.staging import month_scope, read_staging, staged_cells, write_staging
 from gridmart.operators.versions import latest_publications
 from gridmart.session import bounded_broadcast, path_exists
-from gridmart.settings import DEFAULT_BOX, DEFAULT_ERAS, FACT_VARIABLES, Box, Era
+from gridmart.settings import DEFAULT_BOX, DEFAULT_ERAS, FACT_COLUMNS, FACT_VARIABLES, Box, Era
 from gridmart.sources.archive import (
     MonthNotPublished,
     ensure_published,
@@ -109,6 +109,26 @@ def completed_months(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return read_log(spark, wh).where(F.col("phase") == "committed").select("year", "month").distinct()
 
 
+def open_months(spark: SparkSession, wh: Warehouse) -> list[tuple[int, int]]:
+    """Months with a load that started but has not committed (its append may be partial)."""
+    log = read_log(spark, wh)
+    committed = log.where(F.col("phase") == "committed").select("load_id")
+    started = log.where(F.col("phase") == "started").join(committed, "load_id", "left_anti")
+    done = log.where(F.col("phase") == "committed").select("year", "month").distinct()
+    pending = started.select("year", "month").distinct().join(done, ["year", "month"], "left_anti")
+    return sorted((r["year"], r["month"]) for r in pending.collect())
+
+
+def readable_facts(spark: SparkSession, wh: Warehouse, eras: Sequence[Era] = DEFAULT_ERAS) -> DataFrame:
+    """Fact rows a reader may treat as complete: months with an unfinished load are left out."""
+    table = wh.table(spark, eras)
+    hidden = open_months(spark, wh)
+    rows = table.read()
+    if hidden:
+        rows = rows.where(~partition_filter(hidden))
+    return rows.select(*FACT_COLUMNS)
+
+
 def _open_load(spark: SparkSession, wh: Warehouse, year: int, month: int):
     rows = (
         read_log(spark, wh)

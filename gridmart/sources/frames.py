@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmart.session import bounded_broadcast
 
 
 def _shape_error(frames: DataFrame):
@@ -81,7 +80,8 @@ def time_slice(frames: DataFrame, time0: str, variables: Sequence[str] | None =
     label = F.lit(time0).cast("timestamp_ntz")
     at_label = frames.where(F.col("time0") == label)
     if variables is None:
-        wanted = sorted(r[0] for r in bounded_broadcast(frames.select("variable").distinct()).collect())
+        # Variable names: a handful per archive, whatever the grid size.
+        wanted = sorted(r[0] for r in frames.select("variable").distinct().collect())
     else:
         wanted = list(variables)
     found = {r[0] for r in at_label.select("variable").distinct().collect()}

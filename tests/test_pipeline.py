@@ -178,3 +178,21 @@ def test_missing_values_stored_as_null_or_quarantined_on_request(spark, odd):
     quarantined = load.monthly_load(spark, cells, listing, wh2, "2024-02-01", missing="quarantine")
     assert 0 < quarantined.rows_inserted < as_null.rows_inserted
     assert spark.read.parquet(load.quarantine_path(wh2, 2024, 1)).count() > 0
+
+
+def test_readers_skip_a_month_whose_load_is_unfinished(spark, sf001):
+    wh = jobs.warehouse_with_facts(spark, sf001, "t-readable")
+    cells, listing = cell_values(spark, sf001), archive_objects(spark, sf001)
+    as_of = cells.agg(F.max("published_at")).first()[0]
+    # a load that stopped after appending part of January
+    load.write_log(spark, wh, 2024, 1, "stopped-load", "started", as_of)
+    partial = jobs.wide_assembly(spark, sf001).where(F.dayofmonth("ts") > 20)
+    wh.table(spark).append(partial)
+    assert load.open_months(spark, wh) == [(2024, 1)]
+    assert load.readable_facts(spark, wh).where(F.month("ts") == 1).count() == 0
+    assert load.readable_facts(spark, wh).where(F.month("ts") == 12).count() > 0
+    load.monthly_load(spark, cells, listing, wh, "2024-02-01")
+    assert load.open_months(spark, wh) == []
+    readable = load.readable_facts(spark, wh)
+    assert readable.count() == wh.table(spark).facts().count()
+    assert readable.groupBy("ts", "lat", "lon").count().where("count > 1").count() == 0
