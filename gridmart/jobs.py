@@ -381,6 +381,19 @@ def skipped_conflicts(spark: SparkSession, data_dir: str, year: int = 2024, mont
     )
 
 
+# Compaction changes files, not rows: the table holds exactly the rows after the insert.
+FACT_COMPACTION_SQL = merge.INSERT_IF_ABSENT_SQL
+
+
+def fact_compaction(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 1) -> DataFrame:
+    """The fact table after a month's assembled rows are appended and its partition compacted."""
+    wh = warehouse_with_facts(spark, data_dir, "compact")
+    table = wh.table(spark)
+    merge.insert_if_absent(table, wide_assembly(spark, data_dir, year, month), wh.batch("compact"))
+    table.compact([(year, month)], f"{wh.root}/_compaction/{year:04d}-{month:02d}")
+    return table.facts()
+
+
 def monthly_load(spark: SparkSession, data_dir: str, run_date: str = "2024-02-01", as_of=None) -> DataFrame:
     """Run the monthly load into a warehouse holding the given facts; returns the inserted rows."""
     wh = warehouse_with_facts(spark, data_dir, "load")

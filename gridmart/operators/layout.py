@@ -35,9 +35,14 @@ PARTITIONED_FACT_SCHEMA = T.StructType(
 TARGET_TASK_BYTES = 256 * 1024 * 1024
 
 
-def target_partitions(df: DataFrame, target_bytes: int = TARGET_TASK_BYTES) -> int:
-    """Partitions for a full rewrite: the optimizer's size estimate over ``target_bytes``."""
-    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def target_partitions(df: DataFrame, target_bytes: int = TARGET_TASK_BYTES, floor: int | None = None) -> int:
+    """Partitions for a rewrite: the optimizer's size estimate over ``target_bytes``.
+
+    ``floor`` defaults to the session's shuffle partitions (parallelism for full
+    rewrites); compaction passes 1 so that small partitions become one file.
+    """
+    if floor is None:
+        floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     try:
         size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
     except Exception:
@@ -193,7 +198,7 @@ class FactTable:
             df = df.where(in_box(box))
         return df.select(*FACT_COLUMNS)
 
-    def _ordered(self, routed: DataFrame) -> DataFrame:
+    def _ordered(self, routed: DataFrame, floor: int | None = None) -> DataFrame:
         """Range-partition on partition columns then key, sort within tasks.
 
         Range partitioning splits a large month across many tasks (no hot
@@ -201,7 +206,7 @@ class FactTable:
         count follows the plan's size estimate (about ``TARGET_TASK_BYTES`` per
         task), never fewer than the session's shuffle partitions.
         """
-        n = target_partitions(routed)
+        n = target_partitions(routed, floor=floor)
         order = list(PARTITION_COLUMNS) + list(FACT_KEY)
         return routed.repartitionByRange(n, *order).sortWithinPartitions(*order)
 
@@ -218,12 +223,12 @@ class FactTable:
         if had_stats:
             self._write_stats(routed, "append")
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
+    def overwrite_partitions(self, rows: DataFrame, floor: int | None = None) -> None:
         """Replace only the partitions present in ``rows`` (dynamic overwrite)."""
         had_stats = self.stats() is not None or not self.exists()
         routed = route(conform(rows, FACT_SCHEMA), self.eras)
         (
-            self._ordered(routed)
+            self._ordered(routed, floor)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*PARTITION_COLUMNS)
@@ -232,6 +237,22 @@ class FactTable:
         if had_stats:
             self._write_stats(routed, "overwrite")
 
+    def compact(self, months: Iterable[tuple[int, int]], work_path: str) -> int:
+        """Rewrite the given months' partitions as key-ordered files; returns their row count.
+
+        Monthly appends leave several small files per partition. The months'
+        rows are copied once to ``work_path`` and then swapped in with a
+        dynamic partition overwrite, so other partitions are not touched and
+        no row is lost if the job stops before the swap.
+        """
+        months = list(months)
+        if not months:
+            return 0
+        self.read_months(months).select(*FACT_COLUMNS).write.mode("overwrite").parquet(work_path)
+        copy = self.spark.read.schema(FACT_SCHEMA).parquet(work_path)
+        self.overwrite_partitions(copy, floor=1)
+        return copy.count()
+
     def write_new(self, rows: DataFrame, path: str | None = None) -> str:
         """Write ``rows`` as a complete key-ordered layout at ``path`` (default: the table)."""
         target = path or self.path

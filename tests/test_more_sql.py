@@ -29,6 +29,7 @@ BOTH = [
     (jobs.fact_unpivot, climate.FACT_UNPIVOT_SQL),
     (jobs.point_series, climate.POINT_SERIES_SQL),
     (jobs.pressure_lows, pressure.PRESSURE_LOWS_SQL),
+    (jobs.fact_compaction, jobs.FACT_COMPACTION_SQL),
 ]
 
 

@@ -196,3 +196,28 @@ def test_readers_skip_a_month_whose_load_is_unfinished(spark, sf001):
     readable = load.readable_facts(spark, wh)
     assert readable.count() == wh.table(spark).facts().count()
     assert readable.groupBy("ts", "lat", "lon").count().where("count > 1").count() == 0
+
+
+def test_compaction_keeps_rows_and_orders_files(spark, sf001):
+    from gridmart.session import list_files
+
+    wh = jobs.warehouse_with_facts(spark, sf001, "t-compact")
+    table = wh.table(spark)
+    rows = jobs.wide_assembly(spark, sf001)
+    for day_lo, day_hi in ((1, 10), (11, 20), (21, 31)):
+        part = rows.where(F.dayofmonth("ts").between(day_lo, day_hi))
+        insert_if_absent(table, part, wh.batch(uuid.uuid4().hex))
+    before = sorted(map(tuple, table.facts().collect()))
+    month_dir = f"{table.path}/era=2020-2029/year=2024/month=1"
+    files_before = len(list_files(spark, month_dir))
+    n = table.compact([(2024, 1)], new_work_dir(spark, "t-compact-copy"))
+    assert n == table.read_months([(2024, 1)]).count()
+    assert sorted(map(tuple, table.facts().collect())) == before
+    assert len(list_files(spark, month_dir)) <= files_before
+    assert sorted(map(tuple, fact_gate_rows(table))) == sorted(map(tuple, fact_gate_rows(table, full=True)))
+
+
+def fact_gate_rows(table, full=False):
+    from gridmart.operators.quality import fact_gate_report, fact_gate_report_from_stats
+
+    return (fact_gate_report(table.facts()) if full else fact_gate_report_from_stats(table.stats())).collect()
