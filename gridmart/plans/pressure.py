@@ -35,12 +35,16 @@ def _line_index(facts: DataFrame, column: str) -> DataFrame:
 
 
 def pressure_lows(facts: DataFrame, min_neighbours: int = 3) -> DataFrame:
-    """Rows whose valid pressure is strictly below every one of at least three valid neighbours."""
+    """Rows whose valid pressure is strictly below every one of at least three valid neighbours.
+
+    Only the time, the two grid-line indexes, a self flag and the pressure
+    travel through the nine-way spread; the coordinates are looked up again
+    from the (broadcast) line indexes after the aggregate.
+    """
     lat_idx = _line_index(facts, "lat")
     lon_idx = _line_index(facts, "lon")
-    p = F.col(MSLP)
     rows = (
-        facts.select("ts", "lat", "lon", p.alias("p"))
+        facts.select("ts", "lat", "lon", F.col(MSLP).alias("p"))
         .join(lat_idx, "lat")
         .join(lon_idx, "lon")
     )
@@ -51,32 +55,31 @@ def pressure_lows(facts: DataFrame, min_neighbours: int = 3) -> DataFrame:
             for dj in (-1, 0, 1)
         ]
     )
-    spread = rows.select(
-        "ts", "lat", "lon", "lat_idx", "lon_idx", "p", F.explode(offsets).alias("o")
-    ).select(
+    spread = rows.select("ts", "lat_idx", "lon_idx", "p", F.explode(offsets).alias("o")).select(
         "ts",
-        (F.col("lat_idx") + F.col("o.di")).alias("ti"),
-        (F.col("lon_idx") + F.col("o.dj")).alias("tj"),
+        (F.col("lat_idx") + F.col("o.di")).alias("lat_idx"),
+        (F.col("lon_idx") + F.col("o.dj")).alias("lon_idx"),
         ((F.col("o.di") == 0) & (F.col("o.dj") == 0)).alias("self"),
-        "lat",
-        "lon",
         "p",
     )
     neighbour_p = F.when(~F.col("self") & is_number("p"), F.col("p"))
-    gathered = spread.groupBy("ts", "ti", "tj").agg(
-        F.max(F.when(F.col("self"), F.col("lat"))).alias("lat"),
-        F.max(F.when(F.col("self"), F.col("lon"))).alias("lon"),
+    gathered = spread.groupBy("ts", "lat_idx", "lon_idx").agg(
         F.min(F.when(F.col("self"), F.col("p"))).alias("pressure"),
         F.bool_or(F.col("self")).alias("present"),
         F.count(neighbour_p).alias("neighbours"),
         F.min(neighbour_p).alias("lowest_neighbour"),
     )
-    return gathered.where(
+    lows = gathered.where(
         F.col("present")
         & is_number("pressure")
         & (F.col("neighbours") >= min_neighbours)
         & (F.col("pressure") < F.col("lowest_neighbour"))
-    ).select("ts", "lat", "lon", "pressure", F.col("neighbours").cast("int"))
+    )
+    return (
+        lows.join(lat_idx, "lat_idx")
+        .join(lon_idx, "lon_idx")
+        .select("ts", "lat", "lon", "pressure", F.col("neighbours").cast("int"))
+    )
 
 
 # Strict local minima of valid pressure with at least three valid neighbours on the grid lines.
