@@ -35,22 +35,21 @@ PARTITIONED_FACT_SCHEMA = T.StructType(
 TARGET_TASK_BYTES = 256 * 1024 * 1024
 
 
-def target_partitions(df: DataFrame, target_bytes: int = TARGET_TASK_BYTES, floor: int | None = None) -> int:
-    """Partitions for a rewrite: the optimizer's size estimate over ``target_bytes``.
+def target_partitions(df: DataFrame, target_bytes: int = TARGET_TASK_BYTES, floor: int = 1) -> int:
+    """Tasks for a key-ordered rewrite: the optimizer's size estimate over ``target_bytes``.
 
-    ``floor`` defaults to the session's shuffle partitions (parallelism for full
-    rewrites); compaction passes 1 so that small partitions become one file.
+    Files then come out near ``target_bytes`` whatever the table size: a small
+    table is not split into many tiny files, and a large one gets as many tasks
+    as its volume needs.
     """
-    if floor is None:
-        floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
-        # No JVM plan to ask (a Connect session): keep the session setting.
-        return floor
+        # No JVM plan to ask (a Connect session): fall back to the session setting.
+        return max(floor, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     if size >= 2**62:
         # Spark reports Long.MaxValue when it cannot estimate the size.
-        return floor
+        return max(floor, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return max(floor, -(-size // target_bytes))
 
 
@@ -198,13 +197,13 @@ class FactTable:
             df = df.where(in_box(box))
         return df.select(*FACT_COLUMNS)
 
-    def _ordered(self, routed: DataFrame, floor: int | None = None) -> DataFrame:
+    def _ordered(self, routed: DataFrame, floor: int = 1) -> DataFrame:
         """Range-partition on partition columns then key, sort within tasks.
 
         Range partitioning splits a large month across many tasks (no hot
         task), and each written file holds a contiguous key range. The task
         count follows the plan's size estimate (about ``TARGET_TASK_BYTES`` per
-        task), never fewer than the session's shuffle partitions.
+        task).
         """
         n = target_partitions(routed, floor=floor)
         order = list(PARTITION_COLUMNS) + list(FACT_KEY)
@@ -223,7 +222,7 @@ class FactTable:
         if had_stats:
             self._write_stats(routed, "append")
 
-    def overwrite_partitions(self, rows: DataFrame, floor: int | None = None) -> None:
+    def overwrite_partitions(self, rows: DataFrame, floor: int = 1) -> None:
         """Replace only the partitions present in ``rows`` (dynamic overwrite)."""
         had_stats = self.stats() is not None or not self.exists()
         routed = route(conform(rows, FACT_SCHEMA), self.eras)
@@ -250,7 +249,7 @@ class FactTable:
             return 0
         self.read_months(months).select(*FACT_COLUMNS).write.mode("overwrite").parquet(work_path)
         copy = self.spark.read.schema(FACT_SCHEMA).parquet(work_path)
-        self.overwrite_partitions(copy, floor=1)
+        self.overwrite_partitions(copy)
         return copy.count()
 
     def write_new(self, rows: DataFrame, path: str | None = None) -> str:

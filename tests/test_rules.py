@@ -246,3 +246,12 @@ def test_cluster_settings_scale_with_input():
     assert small["spark.sql.shuffle.partitions"] == "200"
     assert int(large["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_rewrite_tasks_follow_the_size_estimate(spark, sf001):
+    from gridmart.operators.layout import target_partitions
+    from gridmart.sources.tables import weather_facts
+
+    facts = route(weather_facts(spark, sf001))
+    assert target_partitions(facts) == 1
+    assert target_partitions(facts, target_bytes=16 * 1024) > 4
