@@ -6,6 +6,7 @@ All of them are JVM expressions, so they stay inside whole-stage codegen.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,16 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz(value) -> Column:
+    """A TIMESTAMP_NTZ literal from a naive datetime or ``yyyy-MM-dd HH:mm:ss[.ffffff]`` text.
+
+    Goes through text, so neither the Python process's zone nor the session's
+    zone can shift it (a datetime literal would be read as an instant).
+    """
+    text = value.isoformat(sep=" ") if isinstance(value, datetime) else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def is_number(c: str | Column) -> Column:
     """True for a value that is neither NULL nor NaN (never NULL itself)."""
     c = col(c)
@@ -96,8 +107,8 @@ def in_month(c: str | Column, year: int, month: int) -> Column:
     """time in [first day 00:00, next month's first day 00:00)."""
     c = col(c)
     ny, nm = next_month(year, month)
-    lo = F.lit(month_start(year, month)).cast("timestamp_ntz")
-    hi = F.lit(month_start(ny, nm)).cast("timestamp_ntz")
+    lo = ntz(month_start(year, month))
+    hi = ntz(month_start(ny, nm))
     return (c >= lo) & (c < hi)
 
 
@@ -112,9 +123,7 @@ def era_of(ts: str | Column, eras: Sequence[Era] = DEFAULT_ERAS) -> Column:
     ts = col(ts)
     expr = None
     for era in eras:
-        cond = (ts >= F.lit(era.start).cast("timestamp_ntz")) & (
-            ts < F.lit(era.end).cast("timestamp_ntz")
-        )
+        cond = (ts >= ntz(era.start)) & (ts < ntz(era.end))
         expr = F.when(cond, F.lit(era.name)) if expr is None else expr.when(cond, F.lit(era.name))
     return expr
 

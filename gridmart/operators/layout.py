@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridmart.functions.columns import era_of, era_or_fail, in_box, next_month
+from gridmart.functions.columns import era_of, era_or_fail, in_box, next_month, ntz
 from gridmart.session import path_exists, rename_path
 from gridmart.settings import DEFAULT_ERAS, FACT_COLUMNS, FACT_KEY, PARTITION_COLUMNS, Box, Era
 from gridmart.sources.tables import FACT_SCHEMA, conform
@@ -190,8 +190,8 @@ class FactTable:
             partition_filter(months_between(start, end), eras_overlapping(start, end, self.eras))
         )
         df = df.where(
-            (F.col("ts") >= F.lit(start).cast("timestamp_ntz"))
-            & (F.col("ts") < F.lit(end).cast("timestamp_ntz"))
+            (F.col("ts") >= ntz(start))
+            & (F.col("ts") < ntz(end))
         )
         if box is not None:
             df = df.where(in_box(box))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridmart.functions.columns import ntz
 from gridmart.session import bounded_broadcast
 
 
@@ -28,7 +29,7 @@ def current_version(cells: DataFrame, as_of=None, latest: DataFrame | None = Non
     ``latest`` table (``object_key, published_at``) passes it to save the scan.
     """
     if as_of is not None:
-        cells = cells.where(F.col("published_at") <= F.lit(as_of).cast("timestamp_ntz"))
+        cells = cells.where(F.col("published_at") <= ntz(as_of))
     if latest is None:
         latest = bounded_broadcast(latest_publications(cells))
     return cells.join(latest, ["object_key", "published_at"], "left_semi")

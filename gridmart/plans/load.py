@@ -27,6 +27,7 @@ from gridmart.functions.columns import (
     is_number,
     is_valid,
     month_start,
+    ntz,
     next_month,
     prev_month,
 )
@@ -293,8 +294,8 @@ def pending_gates(
     first, last = min(months), max(months)
     end = next_month(*last)
     scoped = cells.where(
-        (F.col("time0") >= F.lit(month_start(*first)).cast("timestamp_ntz"))
-        & (F.col("time0") < F.lit(month_start(*end)).cast("timestamp_ntz"))
+        (F.col("time0") >= ntz(month_start(*first)))
+        & (F.col("time0") < ntz(month_start(*end)))
     )
     wanted = months_frame(spark, months)
     staged = (

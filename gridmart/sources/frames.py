@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridmart.functions.columns import ntz
+
 
 
 def _shape_error(frames: DataFrame):
@@ -77,7 +79,7 @@ def time_slice(frames: DataFrame, time0: str, variables: Sequence[str] | None =
     The label predicate reaches the Parquet scan. Every requested variable
     must have at least one block at the label, otherwise the job raises.
     """
-    label = F.lit(time0).cast("timestamp_ntz")
+    label = ntz(time0)
     at_label = frames.where(F.col("time0") == label)
     if variables is None:
         # Variable names: a handful per archive, whatever the grid size.

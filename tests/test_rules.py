@@ -255,3 +255,26 @@ def test_rewrite_tasks_follow_the_size_estimate(spark, sf001):
     facts = route(weather_facts(spark, sf001))
     assert target_partitions(facts) == 1
     assert target_partitions(facts, target_bytes=16 * 1024) > 4
+
+
+def test_time_literals_ignore_the_session_zone(spark):
+    from gridmart.functions.columns import in_month
+    from gridmart.operators.versions import current_version
+    from gridmart.sources.tables import CELL_VALUES_SCHEMA
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        edges = [datetime(1987, 12, 31, 23, 59, 58), datetime(1988, 1, 1), datetime(2024, 2, 1)]
+        rows = spark.createDataFrame([(t, 0.0, 0.0) + (None,) * 12 for t in edges], FACT_SCHEMA)
+        got = [(r["era"], r["in_jan"]) for r in route(rows).withColumn("in_jan", in_month("ts", 2024, 1))
+               .orderBy("ts").collect()]
+        assert got == [("1949-1987", False), ("1988-1995", False), ("2020-2029", False)]
+        p1, p2 = datetime(2024, 2, 5, 1), datetime(2024, 2, 5, 2)
+        cells = spark.createDataFrame(
+            [("k", "v", datetime(2024, 1, 1), 1.0, 1.0, 1.0, p1), ("k", "v", datetime(2024, 1, 1), 1.0, 1.0, 2.0, p2)],
+            CELL_VALUES_SCHEMA,
+        )
+        assert [r["value"] for r in current_version(cells, as_of=p1).collect()] == [1.0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
