@@ -49,3 +49,10 @@ def test_stored_key_read_prunes_partitions(spark, sf001):
     table.write_new(weather_facts(spark, sf001))
     plan = _plan(table.read_months([(2024, 1)]).select("ts", "lat", "lon"))
     assert "PartitionFilters: [" in plan and "202401" in plan
+
+
+def test_assembly_is_one_exchange_and_a_broadcast(spark, sf001):
+    plan = _plan(jobs.wide_assembly(spark, sf001))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert "PushedFilters: [" in plan and "In(variable" in plan
