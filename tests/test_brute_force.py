@@ -98,7 +98,7 @@ def test_approx_distinct_keys(spark, request, which):
     c = pd.read_parquet(os.path.join(data_dir, "cell_values.parquet"))
     c["lat"] = c["lat"] + 0.0
     c["lon"] = c["lon"] + 0.0
-    exact = c.groupby("variable").apply(lambda g: len(g.drop_duplicates(["time0", "lat", "lon"])))
+    exact = c.drop_duplicates(["variable", "time0", "lat", "lon"]).groupby("variable").size()
     rows = {r["variable"]: (r["rows"], r["approx_keys"]) for r in jobs.approx_distinct_keys(spark, data_dir).collect()}
     for v, n in exact.items():
         assert rows[v][0] == (c["variable"] == v).sum()
