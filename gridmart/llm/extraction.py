@@ -110,14 +110,11 @@ def main_text(page: str | None, window: int = WINDOW, surge: int = SURGE_CHARS)
     lengths = np.array([free for _, free in lines] + [0] * window)
     ahead = np.convolve(lengths, np.ones(window, dtype=np.int64))[window - 1 :][: len(lines)]
     surge = min(surge, int(ahead.max()))
-    kept: list[str] = []
-    inside = False
-    for (text, _), length in zip(lines, ahead, strict=True):
-        # A surge opens the article; it lasts until the window ahead holds no text.
-        inside = length > 0 and (inside or length >= surge)
-        if inside and text:
-            kept.append(text)
-    return "\n".join(kept)
+    # A stretch of text begins where the window ahead fills and ends where it runs dry.
+    filled = np.concatenate([[False], ahead > 0, [False]])
+    edges = np.flatnonzero(np.diff(filled))
+    kept = [lines[i:j] for i, j in zip(edges[::2], edges[1::2], strict=True) if ahead[i:j].max() >= surge]
+    return "\n".join(text for stretch in kept for text, _ in stretch if text)
 
 
 def extract_text(pages: DataFrame, page: str = "html", text: str = "text", n_chars: str = "n_chars") -> DataFrame:

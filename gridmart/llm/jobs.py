@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmart.llm import extraction, language, mixing, quality, url_filter
+from gridmart.llm import extraction, language, mixing, neighbours, pieces, quality, similar, url_filter
 
 # Rules of the URL filter: the longest that fits decides.
 URL_RULES = [
@@ -57,3 +59,33 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     model = quality.train_quality(documents, read(spark, tables, "labels"), ~held_out)
     scored = quality.score_quality(documents.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
     return scored.withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))
+
+
+def nearest_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth vector."""
+    vectors = read(spark, tables, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def encoded_documents(spark: SparkSession, tables: str, model: str | None = None) -> DataFrame:
+    """Piece ids of every document, and whether they decode to the same text.
+
+    ``model`` is a SentencePiece file that the driver can read; by default the one
+    in the folder that ``TOKENIZER_DIR`` names.
+    """
+    vocabulary = pieces.load_pieces(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    documents = read(spark, tables, "documents").select("doc_id", "text")
+    encoded = pieces.encode_texts(documents, vocabulary)
+    decoded = pieces.decode_ids(encoded, vocabulary, text="decoded")
+    return decoded.select(
+        "doc_id",
+        F.coalesce(F.size("ids"), F.lit(0)).alias("n_ids"),
+        "ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.col("decoded").eqNullSafe(F.col("text")).alias("exact"),
+    )
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Component of every document under links of at least 90 % similarity on runs of three words."""
+    return similar.link_documents(read(spark, tables, "documents"))
