@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmart.llm import extraction, language, mixing, neighbours, pieces, quality, similar, url_filter
+from gridmart.llm import extraction, language, mixing, neighbours, pieces, quality, repeats, similar, url_filter
 
 # Rules of the URL filter: the longest that fits decides.
 URL_RULES = [
@@ -89,3 +89,8 @@ def encoded_documents(spark: SparkSession, tables: str, model: str | None = None
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Component of every document under links of at least 90 % similarity on runs of three words."""
     return similar.link_documents(read(spark, tables, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What every document loses when strings of 100 bytes that occur earlier are removed."""
+    return repeats.remove_repeats(read(spark, tables, "documents")).drop("kept", "sha256")
