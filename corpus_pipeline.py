@@ -16,7 +16,7 @@ from gridmart.llm import mixing, pieces, quality, repeats, similar
 from gridmart.session import new_work_dir
 
 COPY_WORDS = 5
-COPY_PERCENT = 85
+COPY_PERCENT = 80
 MODEL_FILE = "piece_bpe_32k.model"
 
 

@@ -4,9 +4,9 @@ The Jaccard distance obeys the triangle inequality, so two documents whose dista
 to a pivot differ by more than the join's radius can't be linked. Pivots help only
 where distances differ, though, and unrelated documents all lie at distance 1 from
 each other. The join therefore first separates what has nothing in common: linked
-sets differ in so few elements that, cut into more parts than that, they agree in a
-whole part. Documents connected through equal parts form a region, and inside a
-region pivots and their windows decide which documents need to be compared.
+sets differ in so few elements that, cut into more parts than that, they agree in
+several whole parts. Documents connected through equal parts form a region, and inside
+a region pivots and their windows decide which documents need to be compared.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmart.llm.components import connected_components
@@ -25,6 +25,8 @@ from gridmart.session import new_work_dir
 SHINGLE_WORDS = 3
 PERCENT = 90
 CLASS_RATIO = 1.6
+# Linked sets agree in one part more for every so many elements in which they may differ.
+AGREE_SHARE = 4
 # Documents of a region that one task compares; larger regions are split around a pivot.
 REGION_ROWS = 512
 
@@ -34,35 +36,37 @@ def size_class(size: int) -> int:
     return int(np.log(size) / np.log(CLASS_RATIO) + 1e-9)
 
 
-def part_hashes(elements: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the parts in which a linked set must agree with this one.
+def class_parts(group: int, percent: int) -> tuple[int, int]:
+    """Parts that the sets of a size class are cut into, and in how many of them linked sets agree."""
+    largest = int(np.ceil(CLASS_RATIO ** (group + 1))) + 1
+    differ = largest * (100 - percent) // percent
+    agree = 3 + differ // AGREE_SHARE
+    return differ + agree, agree
+
+
+def part_hashes(elements: np.ndarray, percent: int) -> list[tuple[int, np.ndarray]]:
+    """Hashes of the parts of a set, for each size class in which it can have a partner.
 
     If two sets are linked and the smaller has n elements, they differ in at most
-    ``k = (1 - t) / t * n`` elements. Every set is cut into ``k + 1`` parts and some
-    spare ones by its elements' hashes, with the k of its size class and, where
-    partners may be smaller, of the class below. Parts without elements say nothing,
-    so they count only for sets that have more of them than there are spare parts.
+    ``(1 - t) / t * n`` elements. Every set is cut into more parts than that by its
+    elements' hashes, so linked sets agree in all the parts above that number. A set
+    takes part in its own size class and, if a smaller partner may be in the class
+    below, in that. Classes so small that no sets but equal ones are linked are left out.
     """
     size, found = len(elements), []
     if not size:
-        return elements
-    own = size_class(size)
-    for group in {own, size_class(max(1, -(-size * percent // 100)))}:
-        largest = int(np.ceil(CLASS_RATIO ** (group + 1))) + 1
-        differ = largest * (100 - percent) // percent
-        if not differ:
+        return found
+    for group in sorted({size_class(size), size_class(max(1, -(-size * percent // 100)))}):
+        parts, agree = class_parts(group, percent)
+        if parts == agree:
             continue
-        spare = 3 + differ // 60
-        parts = differ + 1 + spare
-        part = ((elements >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        begin = np.flatnonzero(np.diff(part, prepend=parts))
-        sums = np.add.reduceat(mixed(elements), begin)
-        tag = np.uint64(group << 32)
-        found.append(mixed(sums + mixed(part[begin] + tag)))
-        if parts - len(begin) > spare:
-            empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part[begin])
-            found.append(mixed(mixed(empty + tag)))
-    return np.concatenate(found) if found else elements[:0]
+        place = ((elements >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+        begin = np.flatnonzero(np.diff(place, prepend=parts))
+        sums = np.zeros(parts, dtype=np.uint64)
+        sums[place[begin]] = np.add.reduceat(mixed(elements), begin)
+        tags = np.arange(parts, dtype=np.uint64) + np.uint64(group << 32)
+        found.append((group, mixed(sums + mixed(tags))))
+    return found
 
 
 def shared_counts(pivot: np.ndarray, elements: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
@@ -150,17 +154,37 @@ def link_documents(
             for words in word_hashes(batch["text"].tolist()):
                 elements = shingle_set(words, shingle_words)
                 key = mixed(np.array([mixed(elements).sum()]))[0] if len(elements) else np.uint64(0)
-                rows.append((len(elements), key.astype(np.int64), part_hashes(elements, percent).view(np.int64)))
+                parts = [
+                    {"class": group, "agree": class_parts(group, percent)[1], "hashes": hashes.view(np.int64)}
+                    for group, hashes in part_hashes(elements, percent)
+                ]
+                rows.append((len(elements), key.astype(np.int64), parts))
             yield pd.DataFrame(rows, columns=["n_shingles", "set", "parts"]).assign(doc_id=batch["doc_id"].array)
 
-    kind = "n_shingles bigint, set bigint, parts array<bigint>, doc_id bigint"
-    documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(measured, kind).write.parquet(f"{folder}/sets")
+    kind = "array<struct<class: int, agree: int, hashes: array<bigint>>>"
+    documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(
+        measured, f"n_shingles bigint, set bigint, parts {kind}, doc_id bigint"
+    ).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    # Sets that share a part: of each part's sets, all hang on the smallest.
-    parts = sets.where("n_shingles > 0").select("set", F.explode("parts").alias("part"))
-    hubs = parts.groupBy("part").agg(F.min("set").alias("hub"), F.max("set").alias("last")).where("hub < last")
-    near = parts.join(hubs.select("part", "hub"), "part").where("set > hub").select("set", "hub").distinct()
+    parts = sets.select("set", F.explode("parts").alias("cut")).select(
+        "set", "cut.class", "cut.agree", F.explode("cut.hashes").alias("part")
+    )
+    common = parts.groupBy("part").agg(F.min("set").alias("one"), F.max("set").alias("other"), F.count("*").alias("times"))
+    shared = parts.join(common.where("one < other").select("part", "times"), "part").distinct()
+    # Linked sets agree in so many parts that one of them is among the rarest of each set's shared parts.
+    own = Window.partitionBy("set", "class")
+    rarest = (
+        shared.withColumn("place", F.row_number().over(own.orderBy("times", "part")))
+        .withColumn("number", F.count("*").over(own))
+        .where("place <= number - agree + 1")
+        .select("set", "part")
+    )
+    rarest.write.parquet(f"{folder}/parts")
+    rarest = spark.read.parquet(f"{folder}/parts")
+    # Of the sets that share a part, all hang on the smallest.
+    hubs = rarest.groupBy("part").agg(F.min("set").alias("hub"))
+    near = rarest.join(hubs, "part").where("set > hub").select("set", "hub").distinct()
     regions = connected_components(near, "set", "hub").toDF("set", "region")
     firsts = sets.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("first_id"))
     regions.join(firsts, "set").where("first_id IS NOT NULL").select("first_id", "region").write.parquet(f"{folder}/regions")
