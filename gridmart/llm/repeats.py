@@ -17,7 +17,7 @@ equal strings meet, and all but the earliest are repeats.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmart.llm.shingles import BYTES_AT_ONCE, mixed, tables
+from gridmart.llm.shingles import lots, mixed, tables
 from gridmart.session import new_work_dir
 
 LENGTH = 100
@@ -57,17 +57,10 @@ class Stretches:
         return starts, mixed((self.sums[starts + self.length] - self.sums[starts]) * self.down[starts])
 
 
-def stretches(texts: list[str | None], length: int = LENGTH, gram: int = GRAM) -> Iterator[tuple[bytes, Stretches | None]]:
+def stretches(texts: Iterable[str | None], length: int = LENGTH, gram: int = GRAM) -> Iterator[tuple[bytes, Stretches | None]]:
     """Each text's UTF-8 bytes and sampled positions; None for texts shorter than ``length``."""
-    encoded = [(t or "").encode("utf-8", "replace") for t in texts]
-    at = 0
-    while at < len(encoded):
-        end, size = at, 0
-        while end < len(encoded) and (end == at or size + len(encoded[end]) < BYTES_AT_ONCE):
-            size += len(encoded[end])
-            end += 1
-        lot = encoded[at:end]
-        at = end
+    for lot in lots(texts):
+        size = sum(map(len, lot))
         if size < length:
             yield from ((data, None) for data in lot)
             continue
@@ -144,7 +137,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     def sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for data, found in stretches(batch["text"].tolist(), length):
+            for data, found in stretches(batch["text"], length):
                 grams = _longs(found.gram) if found else np.zeros(0, dtype=np.int64)
                 inner = found is not None and len(grams) < len(found.gram)
                 rows.append((len(data), hashlib.sha256(data).hexdigest(), inner, grams))
@@ -160,7 +153,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     def named(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for (_, found), doc_id, some in zip(
-                stretches(batch["text"].tolist(), length), batch["doc_id"], batch["grams"], strict=True
+                stretches(batch["text"], length), batch["doc_id"], batch["grams"], strict=True
             ):
                 if found and len(some):
                     chosen = _isin(found.gram, some)
@@ -185,7 +178,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for (_, found), doc_id, some in zip(
-                stretches(batch["text"].tolist(), length), batch["doc_id"], batch["open"], strict=True
+                stretches(batch["text"], length), batch["doc_id"], batch["open"], strict=True
             ):
                 if found:
                     hashes = found.strings(_isin(found.name, some))[1]
@@ -199,7 +192,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         for batch in batches:
             rows = []
             for (data, found), some, strings in zip(
-                stretches(batch["text"].tolist(), length), batch["repeated"], batch["strings"], strict=True
+                stretches(batch["text"], length), batch["repeated"], batch["strings"], strict=True
             ):
                 removed = removed_bytes(data, found, some, strings)
                 left = np.frombuffer(data, dtype=np.uint8)[~removed].tobytes()

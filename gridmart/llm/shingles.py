@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
 MIXER = np.uint64(0x9E3779B97F4A7C15)  # an odd number with well mixed bits
-BYTES_AT_ONCE = 1 << 21
+BYTES_AT_ONCE = 1 << 19
 BLANK = np.zeros(256, dtype=bool)
 BLANK[[0x20, *range(0x09, 0x0E)]] = True
 BYTE_CODES = np.random.default_rng(97).integers(1, 2**64, size=256, dtype=np.uint64)
@@ -40,17 +42,24 @@ def tables(count: int) -> tuple[np.ndarray, np.ndarray]:
     return _TABLES["up"], _TABLES["down"]
 
 
-def word_hashes(texts: list[str | None]) -> list[np.ndarray]:
+def lots(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
+    """The texts as UTF-8, in lots of about ``BYTES_AT_ONCE``; null is empty."""
+    lot: list[bytes] = []
+    size = 0
+    for text in texts:
+        data = (text or "").encode("utf-8", "replace")
+        if lot and size + len(data) > BYTES_AT_ONCE:
+            yield lot
+            lot, size = [], 0
+        lot.append(data)
+        size += len(data)
+    if lot:
+        yield lot
+
+
+def word_hashes(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
     """For each text, the 64-bit hashes of its words in order. Letter case A-Z doesn't count."""
-    out: list[np.ndarray] = []
-    at = 0
-    encoded = [(t or "").encode("utf-8", "replace") for t in texts]
-    while at < len(encoded):
-        end, size = at, 0
-        while end < len(encoded) and (end == at or size + len(encoded[end]) < BYTES_AT_ONCE):
-            size += len(encoded[end]) + 1
-            end += 1
-        lot = encoded[at:end]
+    for lot in lots(texts):
         data = np.frombuffer(b" " + b" ".join(lot) + b" ", dtype=np.uint8)
         up, down = tables(len(data))
         sums = np.cumsum(BYTE_CODES[data] * up[: len(data)])
@@ -58,9 +67,7 @@ def word_hashes(texts: list[str | None]) -> list[np.ndarray]:
         before, last = edges[::2], edges[1::2]
         hashes = mixed((sums[last] - sums[before]) * down[before])
         ends = np.cumsum([len(x) + 1 for x in lot])
-        out += np.split(hashes, np.searchsorted(before, ends[:-1]))
-        at = end
-    return out
+        yield from np.split(hashes, np.searchsorted(before, ends[:-1]))
 
 
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:

@@ -151,7 +151,7 @@ def link_documents(
     def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for words in word_hashes(batch["text"].tolist()):
+            for words in word_hashes(batch["text"]):
                 elements = shingle_set(words, shingle_words)
                 key = mixed(np.array([mixed(elements).sum()]))[0] if len(elements) else np.uint64(0)
                 parts = [
@@ -192,7 +192,7 @@ def link_documents(
 
     @F.pandas_udf("binary")
     def elements_of(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(w, shingle_words).tobytes() for w in word_hashes(texts.tolist())], dtype=object)
+        return pd.Series([shingle_set(w, shingle_words).tobytes() for w in word_hashes(texts)], dtype=object)
 
     # A repeated id names several texts: each is a member, and the id links them.
     documents.select(F.col("doc_id").cast("long").alias("first_id"), "text").join(members, "first_id").select(
