@@ -197,8 +197,8 @@ def link_documents(
     # A repeated id names several texts: each is a member, and the id links them.
     documents.select(F.col("doc_id").cast("long").alias("first_id"), "text").join(members, "first_id").select(
         "region", "first_id", elements_of("text").alias("elements")
-    ).where("length(elements) > 0").write.parquet(f"{folder}/members")
-    members = spark.read.parquet(f"{folder}/members")
+    ).write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members").where("length(elements) > 0")
     found = region_join(members, percent, region_rows)
     found.write.parquet(f"{folder}/links")
     joined = connected_components(spark.read.parquet(f"{folder}/links")).toDF("first_id", "component")
