@@ -271,6 +271,9 @@ def detect_language(
     def judged(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         memory = _Scores(model.weights)
         for batch in batches:
+            if not model.languages:
+                yield pd.DataFrame({"lang": [UNDETERMINED] * len(batch), "score": 0.0})
+                continue
             texts = [t if isinstance(t, str) and any(map(str.isalpha, t)) else None for t in batch]
             found: list[tuple[str, float]] = []
             size = np.cumsum([len(t or "") for t in texts])
@@ -278,7 +281,7 @@ def detect_language(
             for lot in np.split(np.arange(len(texts)), cuts):
                 some = [texts[i] for i in lot]
                 for t, chances in zip(some, label_words(some, model, memory), strict=True):
-                    if t is None or not model.languages:
+                    if t is None:
                         found.append((UNDETERMINED, 0.0))
                     else:
                         mean = chances.mean(0)
