@@ -99,67 +99,46 @@ s AS (
   WHERE c.variable IN ({names}) AND c.time0 >= TIMESTAMP '{month_start}' AND c.time0 < TIMESTAMP '{month_end}' {box_cut})"""
 
 
-def _speed_sql(u: str, v: str) -> str:
-    return f"sqrt({u}.value::DOUBLE * {u}.value::DOUBLE + {v}.value::DOUBLE * {v}.value::DOUBLE)::FLOAT"
-
-
-def _direction_sql(u: str, v: str) -> str:
-    return f"(180 + degrees(atan2({u}.value::DOUBLE + 0.0, {v}.value::DOUBLE + 0.0)))::FLOAT"
-
-
-_ALIASES = {
-    "eastward_wind_at_100_metres": "u100",
-    "eastward_wind_at_10_metres": "u10",
-    "northward_wind_at_100_metres": "v100",
-    "northward_wind_at_10_metres": "v10",
-    "air_pressure_at_mean_sea_level": "apl",
-    "air_temperature_at_2_metres": "atm",
-    "dew_point_temperature_at_2_metres": "dt",
-    "snow_density": "sn",
-}
-
-
-def _inner_join_sql(variables: Sequence[str]) -> str:
-    first = _ALIASES[variables[0]]
-    out = f"(SELECT * FROM s WHERE variable = '{variables[0]}') {first}"
-    for v in variables[1:]:
-        a = _ALIASES[v]
-        out += (
-            f"\n  JOIN (SELECT * FROM s WHERE variable = '{v}') {a}"
-            f" ON {first}.time0 = {a}.time0 AND {first}.lat = {a}.lat AND {first}.lon = {a}.lon"
-        )
-    return out
+def _present_in_all_sql(variables: Sequence[str]) -> str:
+    """January's current cells in the box, one row for each key that all the variables have."""
+    names = ", ".join(f"'{v}'" for v in variables)
+    columns = ",\n    ".join(f"any_value(value) FILTER (variable = '{v}') AS {v}" for v in variables)
+    return f"""
+WITH published AS (
+  SELECT variable, time0, lat, lon, value
+  FROM cell_values
+  WHERE date_trunc('month', time0) = DATE '2024-01-01' AND variable IN ({names})
+  QUALIFY published_at = max(published_at) OVER (PARTITION BY object_key)
+), aligned AS (
+  SELECT time0, lat, lon,
+    {columns}
+  FROM published
+  WHERE lat BETWEEN -50 AND 10 AND lon BETWEEN 100 AND 150 AND time0 IS NOT NULL
+  GROUP BY time0, lat, lon
+  HAVING count(DISTINCT variable) = {len(variables)}
+)"""
+
+
+def _wind_sql(height: str, metres: int) -> str:
+    u, v = (f"{way}_wind_at_{metres}_metres::DOUBLE" for way in ("eastward", "northward"))
+    return f"""
+  sqrt({u} ^ 2 + {v} ^ 2)::FLOAT AS wind_speed_{height},
+  (180 + degrees(atan2({u} + 0.0, {v} + 0.0)))::FLOAT AS wind_direction_{height}"""
 
 
-# January 2024 fact rows as the chained inner join of the eight staged variables.
-WIDE_ASSEMBLY_SQL = (
-    "WITH"
-    + _staged_sql(FACT_MEASURES, "2024-01-01 00:00:00", "2024-02-01 00:00:00", box=True)
-    + "\nSELECT u100.time0 AS ts, u100.lat, u100.lon, "
-    + ", ".join(f"{_ALIASES[m]}.value AS {m}" for m in FACT_MEASURES)
-    + f", {_speed_sql('u10', 'v10')} AS wind_speed_10m, {_direction_sql('u10', 'v10')} AS wind_direction_10m"
-    + f", {_speed_sql('u100', 'v100')} AS wind_speed_100m, {_direction_sql('u100', 'v100')} AS wind_direction_100m"
-    + "\nFROM "
-    + _inner_join_sql(FACT_MEASURES)
-)
+_WIND_SQL = f"{_wind_sql('10m', 10)},{_wind_sql('100m', 100)}"
 
-_WIND_COMPONENTS = (
-    "eastward_wind_at_100_metres",
-    "eastward_wind_at_10_metres",
-    "northward_wind_at_100_metres",
-    "northward_wind_at_10_metres",
-)
+# January 2024 fact rows: keys present in all eight variables, with the derived wind columns.
+WIDE_ASSEMBLY_SQL = f"""{_present_in_all_sql(FACT_MEASURES)}
+SELECT time0 AS ts, * EXCLUDE (time0),{_WIND_SQL}
+FROM aligned
+"""
 
-# January 2024 wind staging rows: the four components joined, speed and direction derived.
-WIND_STAGING_SQL = (
-    "WITH"
-    + _staged_sql(_WIND_COMPONENTS, "2024-01-01 00:00:00", "2024-02-01 00:00:00", box=True)
-    + "\nSELECT u100.time0, u100.lat, u100.lon"
-    + f", {_speed_sql('u10', 'v10')} AS wind_speed_10m, {_direction_sql('u10', 'v10')} AS wind_direction_10m"
-    + f", {_speed_sql('u100', 'v100')} AS wind_speed_100m, {_direction_sql('u100', 'v100')} AS wind_direction_100m"
-    + "\nFROM "
-    + _inner_join_sql(_WIND_COMPONENTS)
-)
+# January 2024 wind staging rows: keys present in all four wind components.
+WIND_STAGING_SQL = f"""{_present_in_all_sql([c for _, u, v in WIND_HEIGHTS for c in (u, v)])}
+SELECT time0, lat, lon,{_WIND_SQL}
+FROM aligned
+"""
 
 # January 2024, whole grid, all ten variables: every key of any variable, left-joined per variable.
 GLOBAL_ASSEMBLY_SQL = (

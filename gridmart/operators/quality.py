@@ -7,6 +7,7 @@ report reaches the driver, and only when a caller enforces it.
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridmart.operators.staging import staged_rows_sql
-from gridmart.session import bounded_broadcast
+from gridmart.session import stored
 from gridmart.settings import (
     DEFAULT_BOX,
     FACT_VARIABLES,
@@ -45,8 +46,8 @@ class QualityCheckError(RuntimeError):
 
 
 def verdict(observed: Column, op: str, expected: float) -> Column:
-    """``observed op expected``; a NULL observation never passes."""
-    return F.coalesce(OPERATORS[op](observed, F.lit(float(expected))), F.lit(False))
+    """``observed op expected``; a NULL or NaN observation never passes."""
+    return F.coalesce(OPERATORS[op](observed, F.lit(float(expected))) & ~F.isnan(observed), F.lit(False))
 
 
 def _check(name: str, observed: Column, op: str, expected: float) -> Column:
@@ -97,7 +98,7 @@ def staging_gate_report(
             F.min("lon").alias("min_lon"),
         )
     )
-    expected = bounded_broadcast(
+    expected = stored(
         months.select("year", "month").distinct()
     ).select("year", "month", F.explode(F.array(*[F.lit(v) for v in variables])).alias("variable"))
     joined = expected.join(stats, ["variable", "year", "month"], "left")
@@ -178,7 +179,8 @@ def _first_row(spark: SparkSession, sql: str):
         return None, None
     row = rows[0]
     numeric = isinstance(df.schema.fields[0].dataType, T.NumericType)
-    return (float(row[0]) if numeric and row[0] is not None else None), row
+    observed = float(row[0]) if numeric and row[0] is not None else math.nan
+    return (None if math.isnan(observed) else observed), row
 
 
 def run_sql_checks(

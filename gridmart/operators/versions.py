@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.functions.columns import ntz
-from gridmart.session import bounded_broadcast
+from gridmart.session import stored
 
 
 def latest_publications(cells: DataFrame) -> DataFrame:
     """One row per object_key with its greatest published_at.
 
-    The result has one row per archive file, a number bounded by the archive
-    listing rather than by the grid, so it is safe to broadcast after a check.
+    The result has one row per archive file.
     """
     return cells.groupBy("object_key").agg(F.max("published_at").alias("published_at"))
 
@@ -23,15 +22,14 @@ def latest_publications(cells: DataFrame) -> DataFrame:
 def current_version(cells: DataFrame, as_of=None, latest: DataFrame | None = None) -> DataFrame:
     """Rows of each object's latest publication (optionally as known at ``as_of``).
 
-    The per-object maxima are a partial aggregate followed by a broadcast
-    semi-join, so the cell rows themselves are never shuffled here and a hot
-    object cannot pile up in one task. A caller that already holds the
+    The per-object maxima are a partial aggregate, stored as one row per file. While
+    that table is small, Spark broadcasts it and the cell rows are never shuffled here. A caller that already holds the
     ``latest`` table (``object_key, published_at``) passes it to save the scan.
     """
     if as_of is not None:
         cells = cells.where(F.col("published_at") <= ntz(as_of))
     if latest is None:
-        latest = bounded_broadcast(latest_publications(cells))
+        latest = stored(latest_publications(cells))
     return cells.join(latest, ["object_key", "published_at"], "left_semi")
 
 

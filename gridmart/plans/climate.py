@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gridmart.functions.columns import in_box, is_number, is_valid, valid_or_null
 from gridmart.operators.versions import current_version, distinct_rows
-from gridmart.session import bounded_broadcast
+from gridmart.session import stored
 from gridmart.settings import DEFAULT_BOX, FACT_KEY, FACT_MEASURES, WIND_COLUMNS, Box
 
 T2M = "air_temperature_at_2_metres"
@@ -124,9 +124,9 @@ GROUP BY ts
 
 def great_circle_km(lat1, lon1, lat2, lon2, radius_km: float = 6371.0088):
     """Haversine distance between two points given in degrees."""
+    # Differences of degrees are exact on the grid, so cells equally far away tie.
     p1, p2 = F.radians(lat1), F.radians(lat2)
-    dp = p2 - p1
-    dl = F.radians(lon2) - F.radians(lon1)
+    dp, dl = F.radians(F.abs(lat2 - lat1)), F.radians(F.abs(lon2 - lon1))
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
     return F.lit(2 * radius_km) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
@@ -146,7 +146,7 @@ def nearest_cell(facts: DataFrame, lat: float, lon: float) -> DataFrame:
 
 def point_series(facts: DataFrame, lat: float = -33.3, lon: float = 121.7) -> DataFrame:
     """Every row at the grid cell nearest to a site."""
-    cell = bounded_broadcast(nearest_cell(facts, lat, lon), 1)
+    cell = stored(nearest_cell(facts, lat, lon), "nearest-cell")
     return facts.join(cell, ["lat", "lon"], "left_semi").select(
         "ts", "lat", "lon", T2M, "wind_speed_100m", "wind_direction_100m"
     )

@@ -8,15 +8,16 @@ restartable and reruns harmless:
   so a restart stages exactly the same rows;
 * the fact append is an anti-join against stored keys, so a restart after a
   partial append adds only the keys still missing;
-* a ``committed`` entry is written only after the append; a month is
-  complete for readers exactly when it has one.
+* a ``committed`` entry is written only after the append;
+* a ``failed`` entry closes a load that a gate stopped before the append, so the
+  next run starts anew and reads what was published since.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +45,7 @@ from gridmart.operators.quality import (
 )
 from gridmart.operators.staging import month_scope, read_staging, staged_cells, write_staging
 from gridmart.operators.versions import latest_publications
-from gridmart.session import bounded_broadcast, path_exists
+from gridmart.session import stored, path_exists
 from gridmart.settings import DEFAULT_BOX, DEFAULT_ERAS, FACT_COLUMNS, FACT_VARIABLES, Box, Era
 from gridmart.sources.archive import (
     MonthNotPublished,
@@ -111,12 +112,10 @@ def completed_months(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 def open_months(spark: SparkSession, wh: Warehouse) -> list[tuple[int, int]]:
-    """Months with a load that started but has not committed (its append may be partial)."""
+    """Months with a load that was interrupted, so that its append may be partial."""
     log = read_log(spark, wh)
-    committed = log.where(F.col("phase") == "committed").select("load_id")
-    started = log.where(F.col("phase") == "started").join(committed, "load_id", "left_anti")
-    done = log.where(F.col("phase") == "committed").select("year", "month").distinct()
-    pending = started.select("year", "month").distinct().join(done, ["year", "month"], "left_anti")
+    closed = log.where(F.col("phase") != "started").select("load_id")
+    pending = log.where(F.col("phase") == "started").join(closed, "load_id", "left_anti").select("year", "month").distinct()
     return sorted((r["year"], r["month"]) for r in pending.collect())
 
 
@@ -130,18 +129,16 @@ def readable_facts(spark: SparkSession, wh: Warehouse, eras: Sequence[Era] = DEF
     return rows.select(*FACT_COLUMNS)
 
 
-def _open_load(spark: SparkSession, wh: Warehouse, year: int, month: int):
+def _interrupted_load(spark: SparkSession, wh: Warehouse, year: int, month: int):
+    """The month's latest load that neither committed nor failed, or None."""
     rows = (
         read_log(spark, wh)
         .where((F.col("year") == year) & (F.col("month") == month))
         .orderBy("logged_at")
         .collect()
     )
-    committed = [r for r in rows if r["phase"] == "committed"]
-    started = [r for r in rows if r["phase"] == "started"]
-    committed_ids = {r["load_id"] for r in committed}
-    open_ = [r for r in started if r["load_id"] not in committed_ids]
-    return committed, (open_[-1] if open_ else None)
+    closed = {r["load_id"] for r in rows if r["phase"] != "started"}
+    return next((r for r in reversed(rows) if r["load_id"] not in closed), None)
 
 
 def write_report(report: DataFrame, path: str) -> DataFrame:
@@ -162,8 +159,6 @@ class LoadResult:
     inserted: DataFrame | None
     staging_report: DataFrame | None = None
     fact_report: DataFrame | None = None
-    skipped: bool = False
-    notes: list[str] = field(default_factory=list)
 
 
 def target_of(run_date: str | date | datetime) -> tuple[int, int]:
@@ -189,7 +184,9 @@ def monthly_load(
     Fails before any write unless the month's marker is listed. Staging is
     replaced per variable and month, all 48 staging checks are reported (and
     stored) before anything reaches the fact table, and the five fact checks
-    are reported after the insert.
+    are reported after the insert. A month can be loaded again at any time: keys that
+    arrived since are added, and stored ones stay as they are. An interrupted load is
+    resumed with its own cut-off, unless ``as_of`` asks for another.
 
     ``missing`` decides what a NaN, NULL or fill value inside the box does:
     ``"error"`` (default) stops the load, ``"null"`` stores it as NULL, and
@@ -201,18 +198,15 @@ def monthly_load(
     year, month = target_of(run_date)
     ensure_published(listing, year, month)
 
-    committed, open_load = _open_load(spark, wh, year, month)
-    if committed:
-        return LoadResult(year, month, committed[-1]["load_id"], 0, None, skipped=True,
-                          notes=["month already committed"])
+    open_load = _interrupted_load(spark, wh, year, month)
     latest = None
-    if open_load is not None:
+    if open_load is not None and as_of in (None, open_load["as_of"]):
         load_id, as_of = open_load["load_id"], open_load["as_of"]
     else:
         load_id = uuid.uuid4().hex[:16]
         if as_of is None:
             # The per-file latest publications pin the cut-off and select the current rows.
-            latest = bounded_broadcast(latest_publications(month_scope(cells, variables, year, month)))
+            latest = stored(latest_publications(month_scope(cells, variables, year, month)))
             as_of = latest.agg(F.max("published_at")).first()[0]
         write_log(spark, wh, year, month, load_id, "started", as_of)
 
@@ -244,6 +238,7 @@ def monthly_load(
              "expected": 0.0, "passed": False}
             for r in absent
         ]
+        write_log(spark, wh, year, month, load_id, "failed", as_of)
         raise LoadFailed(f"load of {tag} stopped before the fact table: " + "; ".join(problems), failures)
 
     table = wh.table(spark, eras)
@@ -407,7 +402,7 @@ def load_when_triggered(
             result = monthly_load(spark, cells, listing, wh, f"{ny:04d}-{nm:02d}-01", **load_options)
             row = (year, month, "loaded", result.rows_inserted, None)
         except (LoadFailed, MonthNotPublished) as exc:
-            row = (year, month, "failed", 0, str(exc)[:2000])
+            row = (year, month, "failed", 0, str(exc))
         spark.createDataFrame([row], TRIGGERED_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{wh.reports}/triggered_loads"
         )

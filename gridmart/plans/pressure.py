@@ -8,30 +8,21 @@ narrow rows per input row, instead of eight self-joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmart.functions.columns import is_number
+from gridmart.session import stored
 
 MSLP = "air_pressure_at_mean_sea_level"
 
-# Grid lines on a 0.25 degree global grid: at most 721 latitudes and 1440
-# longitudes, so the line-index tables are small and safe to broadcast.
-MAX_GRID_LINES = 100_000
-
 
 def _line_index(facts: DataFrame, column: str) -> DataFrame:
+    """Each grid line's coordinate and its place in ascending order, from 0."""
     lines = facts.select(column).where(F.col(column).isNotNull()).distinct()
-    got = lines.limit(MAX_GRID_LINES + 1).collect()
-    if len(got) > MAX_GRID_LINES:
-        raise ValueError(f"more than {MAX_GRID_LINES} distinct {column} values; not a regular grid")
-    rows = sorted(r[0] for r in got)
-    spark = facts.sparkSession
-    return F.broadcast(
-        spark.createDataFrame(
-            [(v, i) for i, v in enumerate(rows)], f"{column} double, {column}_idx int"
-        )
-    )
+    # The window runs over one row per grid line, not over the facts.
+    place = F.row_number().over(Window.orderBy(column)) - 1
+    return stored(lines.withColumn(f"{column}_idx", place), f"{column}-lines")
 
 
 def pressure_lows(facts: DataFrame, min_neighbours: int = 3) -> DataFrame:
@@ -39,7 +30,7 @@ def pressure_lows(facts: DataFrame, min_neighbours: int = 3) -> DataFrame:
 
     Only the time, the two grid-line indexes, a self flag and the pressure
     travel through the nine-way spread; the coordinates are looked up again
-    from the (broadcast) line indexes after the aggregate.
+    from the line indexes after the aggregate.
     """
     lat_idx = _line_index(facts, "lat")
     lon_idx = _line_index(facts, "lon")

@@ -1,4 +1,4 @@
-"""Session-level helpers: shared work folders, filesystem moves, bounded broadcasts."""
+"""Session-level helpers: shared work folders, filesystem moves, stored intermediate tables."""
 
 from __future__ import annotations
 
@@ -6,9 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from gridmart.settings import MAX_BROADCAST_ROWS
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -72,19 +69,15 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast a small side of a join only after checking its size.
+def stored(df: DataFrame, label: str = "stored") -> DataFrame:
+    """Write an intermediate table to the shared work folder and read it back.
 
-    The rows are gathered once (at most ``max_rows + 1``) and turned into a
-    local relation, so the join plan does not recompute them. A side that is
-    larger than the bound is returned as is and joined with a shuffle, where
-    adaptive execution can still split skewed keys.
+    The table is computed once, survives lost executors, and has a known size, so
+    Spark itself chooses how to join it: a small one is broadcast, a large one shuffled.
     """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return df
-    local = df.sparkSession.createDataFrame(rows, df.schema)
-    return F.broadcast(local)
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 # Bytes per task that keep a shuffle partition comfortably inside executor memory.

@@ -67,9 +67,6 @@ MIN_ROWS = 10_000
 MIN_DAYS = 28
 MAX_DAYS = 31
 
-# Rows of a metadata table (files, months, grid lines) that may be broadcast.
-# One row per archive file is about 5,500 rows for 45 years of ten variables.
-MAX_BROADCAST_ROWS = 200_000
 
 
 @dataclass(frozen=True)

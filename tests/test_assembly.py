@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from conftest import assert_matches_sql
+from table_checks import assert_matches_sql
 from gridmart import jobs
 from gridmart.functions.columns import wind_direction, wind_speed
 from gridmart.operators.assembly import GLOBAL_ASSEMBLY_SQL, WIDE_ASSEMBLY_SQL, WIND_STAGING_SQL

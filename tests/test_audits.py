@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_matches_sql
+from table_checks import assert_matches_sql
 from gridmart import jobs
 from gridmart.operators import audits, layout, staging
 

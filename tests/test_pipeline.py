@@ -221,3 +221,18 @@ def fact_gate_rows(table, full=False):
     from gridmart.operators.quality import fact_gate_report, fact_gate_report_from_stats
 
     return (fact_gate_report(table.facts()) if full else fact_gate_report_from_stats(table.stats())).collect()
+
+def test_failed_month_loads_once_a_fix_is_published(spark, sf001):
+    wh = jobs.warehouse_with_facts(spark, sf001, "t-recover")
+    cells, listing = cell_values(spark, sf001), archive_objects(spark, sf001)
+    stored = load.readable_facts(spark, wh).count()
+    short = cells.where("variable <> 'snow_density' OR dayofmonth(time0) <= 10")
+    with pytest.raises(load.LoadFailed):
+        load.monthly_load(spark, short, listing, wh, "2024-02-01")
+    assert load.readable_facts(spark, wh).count() == stored
+    # One cell arrives only after the month has been loaded.
+    late = "lat = 0 AND lon = 120 AND dayofmonth(time0) = 20 AND hour(time0) = 12"
+    first = load.monthly_load(spark, cells.where(f"NOT ({late})"), listing, wh, "2024-02-01")
+    again = load.monthly_load(spark, cells, listing, wh, "2024-02-01")
+    missed = jobs.wide_assembly(spark, sf001).where(late.replace("time0", "ts")).count()
+    assert first.rows_inserted > 0 and again.rows_inserted == missed == again.inserted.count()
