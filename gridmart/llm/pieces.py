@@ -22,7 +22,7 @@ LITERAL = "\U0010fffd"  # a private-use stand-in for the character SPACE in the
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 UNKNOWN_PENALTY = 10.0
 # Bounds on a worker's memory: words remembered, and the longest of them.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 150_000
 REMEMBERED_CHARS = 40
 
 
@@ -37,6 +37,7 @@ class Pieces:
     units: re.Pattern | None = None
     spelled: dict[int, bytes] = field(default_factory=dict)
     prefixes: dict[str, tuple[int, float]] = field(default_factory=dict)
+    joined: set[str] = field(default_factory=set)
 
     def __post_init__(self):
         self.longest = max(map(len, self.scores), default=1)
@@ -49,6 +50,8 @@ class Pieces:
             self.units = re.compile(f"{SPACE}*{rest}+|{SPACE}+" + ("" if line_break else "|\n"))
         self.spelled = {i: p.replace(SPACE, " ").encode() for p, (i, _) in self.scores.items()}
         self.spelled |= {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
+        # Two characters that no piece has side by side always part there.
+        self.joined = {p[i : i + 2] for p in self.scores for i in range(len(p) - 1)}
         # Every beginning of a piece; those that are no pieces have a score that never wins.
         self.prefixes = {p[:n]: (-1, -math.inf) for p in self.scores for n in range(1, len(p))} | self.scores
 
@@ -139,12 +142,23 @@ class Encoder:
         self.memory: dict[str, bytes] = {}
 
     def _unit(self, unit: str) -> bytes:
-        ids = np.array(best_pieces(unit, self.pieces), dtype=np.int32).tobytes()
-        if len(unit) <= REMEMBERED_CHARS:
+        joined, get = self.pieces.joined, self.memory.get
+        cuts = [i for i in range(1, len(unit)) if unit[i - 1 : i + 1] not in joined]
+        ids = b""
+        for start, end in zip([0, *cuts], [*cuts, len(unit)], strict=True):
+            part = unit[start:end]
+            found = get(part)
+            if found is None:
+                found = np.array(best_pieces(part, self.pieces), dtype=np.int32).tobytes()
+                self._remember(part, found)
+            ids += found
+        return ids
+
+    def _remember(self, part: str, ids: bytes) -> None:
+        if len(part) <= REMEMBERED_CHARS:
             if len(self.memory) >= REMEMBERED_WORDS:
                 self.memory.clear()
-            self.memory[unit] = ids
-        return ids
+            self.memory[part] = ids
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of the text after one blank that is added in front, as the models expect."""
