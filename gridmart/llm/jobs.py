@@ -75,14 +75,12 @@ def encoded_documents(spark: SparkSession, tables: str, model: str | None = None
     """
     vocabulary = pieces.load_pieces(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     documents = read(spark, tables, "documents").select("doc_id", "text")
-    encoded = pieces.encode_texts(documents, vocabulary)
-    decoded = pieces.decode_ids(encoded, vocabulary, text="decoded")
-    return decoded.select(
+    return pieces.check_encoding(documents, vocabulary).select(
         "doc_id",
-        F.coalesce(F.size("ids"), F.lit(0)).alias("n_ids"),
-        "ids",
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("exact"),
+        F.coalesce(F.size("encoded.ids"), F.lit(0)).alias("n_ids"),
+        "encoded.ids",
+        "encoded.decoded_sha256",
+        "encoded.exact",
     )
 
 

@@ -8,8 +8,11 @@ nothing that follows can change the pieces before it, and their ids are final.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
+from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -24,6 +27,7 @@ UNKNOWN_PENALTY = 10.0
 # Bounds on a worker's memory: words remembered, and the longest of them.
 REMEMBERED_WORDS = 150_000
 REMEMBERED_CHARS = 40
+ROWS_AT_ONCE = 256  # rows whose ids a worker holds before it hands them on
 
 
 @dataclass
@@ -149,7 +153,7 @@ class Encoder:
             part = unit[start:end]
             found = get(part)
             if found is None:
-                found = np.array(best_pieces(part, self.pieces), dtype=np.int32).tobytes()
+                found = array("i", best_pieces(part, self.pieces)).tobytes()
                 self._remember(part, found)
             ids += found
         return ids
@@ -185,13 +189,45 @@ def encode_texts(documents: DataFrame, pieces: Pieces, text: str = "text", ids:
     """
 
     @F.pandas_udf("array<int>")
-    def encoded(batches: pd.Series) -> pd.Series:
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(pieces)
-        return pd.Series([encoder.encode(t) if isinstance(t, str) else None for t in batches], dtype=object)
+        for texts in _in_lots(batches):
+            yield pd.Series([encoder.encode(t) if isinstance(t, str) else None for t in texts], dtype=object)
 
     return documents.withColumn(ids, encoded(F.col(text)))
 
 
+def check_encoding(documents: DataFrame, pieces: Pieces, text: str = "text", checked: str = "encoded") -> DataFrame:
+    """Add a struct of every row's ``ids``, ``decoded_sha256`` of the text they decode to, and ``exact``.
+
+    ``exact`` is true where the decoded text is the text itself. Encoding and decoding
+    share one pass, and the decoded texts stay in the worker. For a null text all
+    three fields are null but ``exact``, which is true.
+    """
+
+    @F.pandas_udf("ids array<int>, decoded_sha256 string, exact boolean")
+    def round_trip(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = _encoder(pieces)
+        for texts in _in_lots(batches):
+            rows = []
+            for original in texts:
+                if not isinstance(original, str):
+                    rows.append((None, None, True))
+                    continue
+                ids = encoder.encode(original)
+                again = decode(ids, pieces)
+                rows.append((ids, hashlib.sha256(again.encode()).hexdigest(), again == original))
+            yield pd.DataFrame(rows, columns=["ids", "decoded_sha256", "exact"])
+
+    return documents.withColumn(checked, round_trip(F.col(text)))
+
+
+def _in_lots(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.iloc[start : start + ROWS_AT_ONCE]
+
+
 _ENCODERS: list[Encoder] = []
 
 
