@@ -1,10 +1,10 @@
 """Approximate nearest neighbours by inner product, over graphs built in shards.
 
-The vectors are dealt to regions around pivots, and large regions are split, so
-that no shard has many more than ``shard_rows`` vectors. Each shard gets a
-hierarchical navigable small-world graph, kept as flat arrays of neighbour numbers:
-sparse upper layers lead a search near its goal, the full lowest layer finishes it.
-A query searches the shards of the regions closest to it, and the results are merged.
+The vectors are dealt evenly to shards of about ``shard_rows`` vectors. Each shard
+gets a hierarchical navigable small-world graph, kept as flat arrays of neighbour
+numbers: sparse upper layers lead a search near its goal, the full lowest layer
+finishes it. Every query searches every shard, and the results are merged, so that
+no neighbour is lost for lying in a shard that was passed over.
 """
 
 from __future__ import annotations
@@ -20,9 +20,8 @@ from gridmart.session import new_work_dir
 
 NEAREST = 20
 SHARD_ROWS = 8192
-MAX_REGIONS = 4096
-REGION_SAMPLE = 16384
-PROBES = 8
+# Queries that one task sends through a shard's graph; more of them are split, and the graph is built for each part.
+QUERY_ROWS = 16384
 DEGREE = 32
 BUILD_WIDTH = 64
 SEARCH_WIDTH = 128
@@ -186,19 +185,6 @@ def _search_shard(index: pd.DataFrame, queries: pd.DataFrame, nearest: int) -> p
     return pd.DataFrame({"query": queries["query"].to_numpy(), "found": found})
 
 
-def fit_pivots(sample: np.ndarray, regions: int) -> np.ndarray:
-    """Unit vectors around which the sample lies: spherical k-means, a few rounds."""
-    unit = sample / np.linalg.norm(sample, axis=1, keepdims=True)
-    pivots = unit[np.random.default_rng(SEED).permutation(len(unit))[:regions]]
-    for _ in range(5 if regions > 1 else 0):
-        member = (unit @ pivots.T).argmax(1)
-        sums = np.zeros_like(pivots)
-        np.add.at(sums, member, unit)
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        pivots = np.where(lengths > 0, sums / np.maximum(lengths, 1e-12), pivots)
-    return pivots
-
-
 def usable(vector: Column) -> Column:
     """Whether a vector has components, all of them finite and not all of them zero."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -210,14 +196,15 @@ def nearest_neighbours(
     queries: DataFrame,
     nearest: int = NEAREST,
     shard_rows: int = SHARD_ROWS,
-    probes: int = PROBES,
+    query_rows: int = QUERY_ROWS,
 ) -> DataFrame:
     """For each query, about the ``nearest`` vectors with the largest inner product.
 
     Both tables have ``vec_id`` and ``embedding``; the result has ``query_id``,
     ``rank`` (from 1), ``vec_id`` and ``score``, the exact inner product. A query
     never finds its own ``vec_id``. Ties go to the smaller id. Every vector is
-    indexed; only the pivots come from a sample, of at most ``REGION_SAMPLE``.
+    indexed, and every query searches all of them, so the work grows with the number
+    of queries times the number of shards.
 
     Rows with a null id or with a vector that is null, empty, zero or holds a null
     or non-finite component take no part, nor do those whose number of components
@@ -240,35 +227,24 @@ def nearest_neighbours(
     folder = new_work_dir(spark, "vectors")
     nodes.write.parquet(folder)
     nodes = spark.read.parquet(folder)
-    count = nodes.count()
-    regions = max(1, min(MAX_REGIONS, -(-count // shard_rows)))
-    sample = nodes.orderBy(F.xxhash64("first_id"), "first_id").limit(REGION_SAMPLE if count else 0).select("vector")
-    rows = np.array([r[0] for r in sample.collect()], dtype=np.float64).reshape(-1, max(1, width))
-    pivots = fit_pivots(rows, regions)
-
-    @F.pandas_udf("array<int>")
-    def closest(batch: pd.Series, number: pd.Series) -> pd.Series:
-        near = np.argsort(-(np.stack(batch.to_numpy()) @ pivots.T), axis=1, kind="stable")
-        return pd.Series([list(map(int, row[:n])) for row, n in zip(near, number, strict=True)])
-
-    placed = nodes.withColumn("region", closest("vector", F.lit(1))[0])
-    # One row for each of at most MAX_REGIONS regions.
-    parts = placed.groupBy("region").agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("parts"))
-    parts = spark.createDataFrame(parts.collect(), "region int, parts int")
-    index = placed.join(F.broadcast(parts), "region").withColumn("part", F.expr("pmod(xxhash64(first_id), parts)").cast("int"))
+    shards = max(1, -(-nodes.count() // shard_rows))
 
     asking = queries.select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("vector"))
     asking = asking.where("query_id IS NOT NULL").where(usable(F.col("vector")) & (F.size("vector") == width)).distinct()
     asked = asking.groupBy("vector").agg(F.min("query_id").alias("query"))
-    sent = (
-        asked.withColumn("region", F.explode(closest("vector", F.lit(probes))))
-        .join(F.broadcast(parts), "region")
-        .withColumn("part", F.explode(F.expr("sequence(0, parts - 1)")))
-    )
+    blocks = max(1, -(-asked.count() // query_rows))
+
+    def dealt(key: str, parts: int) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+
+    def each(parts: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+
+    index = nodes.withColumn("shard", dealt("first_id", shards)).withColumn("block", each(blocks))
+    sent = asked.withColumn("block", dealt("query", blocks)).withColumn("shard", each(shards))
     found = (
-        index.select("region", "part", "first_id", "ids", "vector")
-        .groupBy("region", "part")
-        .cogroup(sent.select("region", "part", "query", "vector").groupBy("region", "part"))
+        index.groupBy("shard", "block")
+        .cogroup(sent.groupBy("shard", "block"))
         .applyInPandas(
             lambda left, right: _search_shard(left, right, nearest + 1),
             "query bigint, found array<struct<order: double, vec_id: bigint>>",

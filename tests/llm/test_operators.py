@@ -96,6 +96,22 @@ def test_search_finds_nine_in_ten_and_ranks_exactly(spark):
     assert hits >= 0.9 * 20 * 150
 
 
+def test_many_shards_lose_no_neighbours(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(3000, 16))
+    vectors[7] *= 50
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id % 20 = 0"), shard_rows=100, query_rows=80).toPandas()
+    hits = 0
+    for query, group in found.groupby("query_id"):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        best = np.argsort(-scores)[:20]
+        hits += len(set(best) & set(group["vec_id"]))
+        assert len(group) == 20 and (7 in best) == (7 in set(group["vec_id"]))
+    assert hits >= 0.9 * 20 * 150
+
+
 def test_longest_rule_decides(spark):
     urls = ["http://a.x.org/es/1?q", "HTTP://X.org", "https://EXAMPLE.org/es/", "http://notexample.org/es/", "nothing", None, "s://b.com/de"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
