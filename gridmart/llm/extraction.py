@@ -1,9 +1,10 @@
 """Main text of web pages by the distribution of text over lines.
 
-The markup is stripped, and each block element becomes a line. Over a sliding
-window of lines, the article shows as a surge in text length that holds until the
-window runs dry; everything between surge and dive is kept. Navigation, adverts,
-forms and the like count as dry stretches, and so does text inside links.
+The markup is stripped, and each block element becomes a line. Navigation, adverts
+and the like are left out. Over a sliding window of the other lines, the article
+shows as a surge in text length that holds until a list of links. The first surge and
+the last dive are the article's outer bounds: every line between them is kept,
+however short it is and whether or not it is a link.
 """
 
 from __future__ import annotations
@@ -46,11 +47,11 @@ TOKEN = re.compile(
 )
 
 
-def page_lines(page: str) -> list[tuple[str, int]]:
-    """Lines of a page in order: the text, and its characters outside links.
+def page_lines(page: str) -> list[tuple[str, int, bool]]:
+    """Lines of a page in order: the text, its characters outside links, and whether an article element holds it.
 
-    Each part outside the article leaves ``WINDOW`` empty lines. An element that
-    is never closed doesn't count as such a part.
+    Parts outside the article are left out. An element that is never closed doesn't
+    count as such a part, nor as a link. Without an article element, ``main`` stands for it.
     """
     tokens = [(m.start(), m.end(), m[2], (m[3] or "").lower(), m[4] or "") for m in TOKEN.finditer(page)]
     # For every opening tag of a part outside the article, the token that closes it.
@@ -63,15 +64,17 @@ def page_lines(page: str) -> list[tuple[str, int]]:
             elif opened.get(name):
                 closing[opened[name].pop()] = i
 
-    lines: list[tuple[str, int]] = []
+    holder = "article" if "article" in opened else "main"
+    lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
-    free = at = in_link = 0
+    free = at = depth = 0
+    link_end = -1
 
     def end_line() -> None:
         nonlocal free
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            lines.append((text, free))
+            lines.append((text, free, depth > 0))
         parts.clear()
         free = 0
 
@@ -81,14 +84,16 @@ def page_lines(page: str) -> list[tuple[str, int]]:
         if start > at:
             piece = page[at:start]
             parts.append(piece)
-            free += 0 if in_link else len(piece.strip())
+            free += 0 if i <= link_end else len(piece.strip())
         at = max(at, end)
         if name in BLOCKS:
             end_line()
         elif name == "br":
             parts.append(" ")
-        elif name == "a":
-            in_link = 0 if slash else 1
+        elif name == "a" and i in closing and "href" in attributes.lower():
+            link_end = closing[i]
+        if name == holder:
+            depth = max(0, depth - 1) if slash else depth + 1
         if i in closing and (
             name in OUTSIDE
             or (attributes and any(OUTSIDE_NAMES.search(" ".join(m)) for m in NAMING.findall(attributes)))
@@ -97,7 +102,6 @@ def page_lines(page: str) -> list[tuple[str, int]]:
                 end_line()
             i = closing[i]
             at = tokens[i][1]
-            lines += [("", 0)] * WINDOW
         i += 1
     return lines
 
@@ -105,16 +109,19 @@ def page_lines(page: str) -> list[tuple[str, int]]:
 def main_text(page: str | None, window: int = WINDOW, surge: int = SURGE_CHARS) -> str:
     """The article's lines, joined by line breaks; empty for null, empty or text-free pages."""
     lines = page_lines(page or "")
-    if not any(text for text, _ in lines):
+    if not lines:
         return ""
-    lengths = np.array([free for _, free in lines] + [0] * window)
-    ahead = np.convolve(lengths, np.ones(window, dtype=np.int64))[window - 1 :][: len(lines)]
+    # Short lines that are nothing but links have no length, unless they are the article's own.
+    lengths = np.array([free or (len(text) if own or len(text) >= surge else 0) for text, free, own in lines])
+    ahead = np.convolve(np.concatenate([lengths, [0] * window]), np.ones(window, dtype=np.int64))[window - 1 :]
     surge = min(surge, int(ahead.max()))
-    # A stretch of text begins where the window ahead fills and ends where it runs dry.
-    filled = np.concatenate([[False], ahead > 0, [False]])
-    edges = np.flatnonzero(np.diff(filled))
-    kept = [lines[i:j] for i, j in zip(edges[::2], edges[1::2], strict=True) if ahead[i:j].max() >= surge]
-    return "\n".join(text for stretch in kept for text, _ in stretch if text)
+    # A window full of such lines, or more of them, is a list of links; the stretches lie between these lists.
+    edges = np.diff(np.concatenate([[0], lengths == 0, [0]]).astype(np.int64))
+    begins, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    lists = ends - begins >= window
+    stretches = zip([0, *ends[lists]], [*begins[lists], len(lines)], strict=True)
+    kept = [(i, j) for i, j in stretches if i < j and (ahead[i:j].max() >= surge or any(own for *_, own in lines[i:j]))]
+    return "\n".join(text for text, *_ in lines[kept[0][0] : kept[-1][1]]) if kept else ""
 
 
 def extract_text(pages: DataFrame, page: str = "html", text: str = "text", n_chars: str = "n_chars") -> DataFrame:

@@ -148,6 +148,15 @@ def test_article_without_its_surroundings():
     assert extraction.main_text("plain") == "plain"
 
 
+def test_short_lines_and_links_of_an_article_are_kept():
+    long, advert = "x " * 60, "<div class=ad>Buy</div>"
+    page = f"<div><p>{long}</p>{advert}<p>Short.</p>{advert}<p>{long}</p>{advert}<p>End.</p><p><a href=x>Read on</a></p></div>"
+    assert extraction.main_text(page).split("\n") == [long.strip(), "Short.", long.strip(), "End.", "Read on"]
+    links = "".join(f"<li><a href={i}>Link {i}</a></li>" for i in range(5))
+    page = f"<ul>{links}</ul><article><p><a name=top>{long}</p><p>Middle</p><ul>{links}</ul></article><ul>{links}</ul>"
+    assert extraction.main_text(page).split("\n") == [long.strip(), "Middle", *(f"Link {i}" for i in range(5))]
+
+
 def test_forward_backward_matches_all_paths():
     rng = np.random.default_rng(2)
     evidence, moves = rng.random((7, 3)) + 0.1, rng.random((3, 3)) + 0.1
