@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect
 
 import numpy as np
 import pandas as pd
@@ -30,14 +31,17 @@ BLOCKS = frozenset(
 OUTSIDE = frozenset(
     "aside button datalist dialog footer form head header iframe menu nav noscript object select svg template".split()
 )
-# The same, where an ordinary element says what it is in its class, id or role.
-OUTSIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|"
-    r"disqus|footer|masthead|menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|"
-    r"sidebar|social|sponsored?|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+# The same, where an ordinary element says what it is: whole names in its class, id or role.
+OUTSIDE_NAMES = frozenset(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie "
+    "cookies disqus footer masthead menu nav navbar navigation newsletter notice popup promo related share sharing sidebar "
+    "social sponsor sponsored subscribe toolbar widget ad-banner ad-container ad-slot ad-wrapper comment-list "
+    "comment-section comments-area cookie-banner cookie-consent cookie-notice main-menu main-nav nav-menu "
+    "newsletter-signup related-articles related-posts share-buttons site-footer site-nav social-links".split()
 )
-NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+# Neither these elements nor any that contain them are left out.
+HOLDERS = frozenset("article body html main".split())
+NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Comments, declarations and elements whose content is not markup, then any tag.
 TOKEN = re.compile(
@@ -47,6 +51,12 @@ TOKEN = re.compile(
 )
 
 
+def names_outside(attributes: str) -> bool:
+    """Whether a class, id or role among an element's attributes stands for a part outside the article."""
+    names = " ".join("".join(m) for m in NAMING.findall(attributes)).lower().replace("_", "-")
+    return not OUTSIDE_NAMES.isdisjoint(names.split())
+
+
 def page_lines(page: str) -> list[tuple[str, int, bool]]:
     """Lines of a page in order: the text, its characters outside links, and whether an article element holds it.
 
@@ -64,6 +74,12 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
             elif opened.get(name):
                 closing[opened[name].pop()] = i
 
+    holders = [i for i, (_, _, slash, name, _) in enumerate(tokens) if name in HOLDERS and not slash]
+
+    def holds_article(i: int) -> bool:
+        after = bisect(holders, i)
+        return tokens[i][3] in HOLDERS or (after < len(holders) and holders[after] < closing[i])
+
     holder = "article" if "article" in opened else "main"
     lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
@@ -94,10 +110,9 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
             link_end = closing[i]
         if name == holder:
             depth = max(0, depth - 1) if slash else depth + 1
-        if i in closing and (
-            name in OUTSIDE
-            or (attributes and any(OUTSIDE_NAMES.search(" ".join(m)) for m in NAMING.findall(attributes)))
-        ):
+        # A header inside the article has its headline.
+        outside = name in OUTSIDE and not (name == "header" and depth)
+        if i in closing and (outside or (attributes and names_outside(attributes))) and not holds_article(i):
             if name not in BLOCKS:
                 end_line()
             i = closing[i]

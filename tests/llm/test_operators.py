@@ -157,6 +157,20 @@ def test_short_lines_and_links_of_an_article_are_kept():
     assert extraction.main_text(page).split("\n") == [long.strip(), "Middle", *(f"Link {i}" for i in range(5))]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><body class='right-sidebar'><p>Text</p></body></html>",
+        "<article><header><h1>Text</h1></header></article>",
+        "<div class='content no-comments'><p>Text</p></div>",
+        "<article class='ad-free'><p>Text</p></article>",
+        "<form id=page class=widget><div class=menu>Menu</div><main><p>Text</p></main></form>",
+    ],
+)
+def test_names_do_not_hide_the_article(page):
+    assert extraction.main_text(page) == "Text"
+
+
 def test_forward_backward_matches_all_paths():
     rng = np.random.default_rng(2)
     evidence, moves = rng.random((7, 3)) + 0.1, rng.random((3, 3)) + 0.1
