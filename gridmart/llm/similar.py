@@ -228,33 +228,35 @@ def region_join(members: DataFrame, percent: int, region_rows: int) -> DataFrame
 
     pivots = members.join(large, "region").where("first_id = pivot").groupBy("region", "pivot", "n").agg(F.min("elements").alias("centre"))
 
-    @F.pandas_udf("double")
-    def distance(left: pd.Series, right: pd.Series) -> pd.Series:
+    @F.pandas_udf("distance double, linked boolean")
+    def compared(left: pd.Series, right: pd.Series) -> pd.DataFrame:
         out = []
         for a, b in zip(left, right, strict=True):
             a, b = np.frombuffer(a, dtype=np.uint64), np.frombuffer(b, dtype=np.uint64)
             shared = len(np.intersect1d(a, b, assume_unique=True))
             union = len(a) + len(b) - shared
             # Links have whole numbers to decide them, so that no rounding does.
-            out.append(-1.0 if 100 * shared >= percent * union else 1 - shared / union)
-        return pd.Series(out, dtype="float64")
+            out.append((1 - shared / union, 100 * shared >= percent * union))
+        return pd.DataFrame(out, columns=["distance", "linked"])
 
-    measured = members.join(pivots, "region").withColumn("distance", distance("elements", "centre")).drop("centre")
+    measured = members.join(pivots, "region").withColumn("to_pivot", compared("elements", "centre"))
+    measured = measured.select(*members.columns, "pivot", "n", "to_pivot.*")
     path = new_work_dir(members.sparkSession, "large-regions")
     measured.write.parquet(path)
-    to_pivot = members.sparkSession.read.parquet(path).where("distance < 0 AND first_id <> pivot")
+    to_pivot = members.sparkSession.read.parquet(path).where("linked AND first_id <> pivot")
     to_pivot = to_pivot.select(F.col("first_id").alias("a"), F.col("pivot").alias("b"))
 
-    # Rings as wide as the radius: a link never leads past the next ring. What is linked to the pivot is ring 0.
-    ring = F.when(F.col("distance") < 0, 0).otherwise(F.floor(F.col("distance") * 100 / (100 - percent) + 1e-9))
+    # Rings as wide as the radius: a link never leads past the next ring. What is linked to the pivot
+    # at the full radius is in ring 1, so that its own links into ring 2 are found.
+    ring = F.floor(F.col("distance") * 100 / (100 - percent) + 1e-9)
     block_count = F.ceil(F.col("n") / region_rows)
 
     def ringed() -> DataFrame:
         rows = members.sparkSession.read.parquet(path)
         return rows.withColumn("ring", ring.cast("int")).withColumn("block", F.pmod(F.xxhash64("first_id"), block_count))
 
-    asked = ringed().where("distance >= 0").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), block_count - 1)))
-    asking = ringed().where("distance >= 0").select("region", "ring", "block").distinct()
+    asked = ringed().where("NOT linked").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), block_count - 1)))
+    asking = ringed().where("NOT linked").select("region", "ring", "block").distinct()
     reached = F.array(F.col("ring") - 1, F.col("ring"), F.col("ring") + 1)
     given = ringed().select("region", F.explode(reached).alias("ring"), F.col("block").alias("other"), "first_id", "elements")
     given = given.join(asking, ["region", "ring"])

@@ -44,6 +44,16 @@ def test_components_match_all_pairs(spark, percent, words, region_rows):
     assert {r[0]: (r[1], r[2]) for r in found} == brute.components(rows, percent, words)
 
 
+def test_links_at_the_threshold_cross_rings(spark):
+    # Made-up texts: the first and the last share 90 of 100 word runs with the middle one, but 80 with each other.
+    words = [f"w{i}" for i in range(102)]
+    rows = [(1, " ".join(words[10:])), (2, " ".join(words)), (3, " ".join(words[:-10]))]
+    members = [("r", i, similar.shingle_set(w, 3).tobytes()) for (i, _), w in zip(rows, similar.word_hashes([t for _, t in rows]))]
+    table = spark.createDataFrame(members, "region string, first_id long, elements binary")
+    links = {frozenset(link) for link in similar.region_join(table, 90, 2).collect()}
+    assert links == {frozenset((1, 2)), frozenset((2, 3))}
+
+
 def test_connected_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(10, 40)] + [(5, i) for i in range(100, 130)] + [(7, 7), (None, 8)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
