@@ -4,10 +4,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridmart.llm import extraction, language, mixing, neighbours, pieces, quality, repeats, similar, url_filter
+from gridmart.llm import (
+    centroids,
+    extraction,
+    language,
+    mixing,
+    neighbours,
+    pieces,
+    quality,
+    repeats,
+    similar,
+    url_filter,
+)
+from gridmart.session import stored
 
 # Rules of the URL filter: the longest that fits decides.
 URL_RULES = [
@@ -92,3 +104,17 @@ def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """What every document loses when strings of 100 bytes that occur earlier are removed."""
     return repeats.remove_repeats(read(spark, tables, "documents")).drop("kept", "sha256")
+
+
+def clustered_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Cluster of every vector with 64 components, with the inertia and digest of its centroid."""
+    assigned, found = centroids.cluster_vectors(read(spark, tables, "embeddings"))
+    assigned = stored(assigned, "clusters")
+    # One row for each centroid.
+    inertia = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    inertia = inertia.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0))))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    summary = inertia.join(found.select("cluster", digest.alias("centroid_sha256")), "cluster")
+    return assigned.join(F.broadcast(summary), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
