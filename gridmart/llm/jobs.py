@@ -18,8 +18,9 @@ from gridmart.llm import (
     repeats,
     similar,
     url_filter,
+    warc,
 )
-from gridmart.session import stored
+from gridmart.session import new_work_dir, stored
 
 # Rules of the URL filter: the longest that fits decides.
 URL_RULES = [
@@ -118,3 +119,17 @@ def clustered_vectors(spark: SparkSession, tables: str) -> DataFrame:
     return assigned.join(F.broadcast(summary), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
     )
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every page as it comes back from the WARC archives that it was written to."""
+    folder = new_work_dir(spark, "archives")
+    warc.write_archives(read(spark, tables, "pages"), folder)
+    records = warc.read_archives(spark, folder, payloads=False).where("problem is null")
+    return records.select(
+        F.expr("try_cast(regexp_extract(record_id, '-?[0-9]+', 0) as long)").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.expr("try_cast(regexp_extract(refers_to, '-?[0-9]+', 0) as long)").alias("refers_to"),
+    )
