@@ -210,7 +210,8 @@ def collapse_runs(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
     of ``documents`` that bear the name of an added column are replaced.
 
     A document that doesn't fit into one tile is cut up first, and its tiles are dealt to
-    all tasks. Texts are only shuffled where there are too many runs to broadcast.
+    all tasks. The list of runs grows with the documents, so it is never broadcast: it meets
+    the texts in a shuffle.
     """
     rows = documents.select(
         F.struct(*[F.col(c) for c in documents.columns if c not in ("runs", "collapsed")]).alias("document"),
@@ -231,6 +232,6 @@ def collapse_runs(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
     begins = F.transform("runs", lambda r: r["start"] + r["period"])
     ends = F.transform("runs", lambda r: r["start"] + r["length"])
     none = F.array().cast(runs.schema["runs"].dataType)
-    return rows.join(runs, F.col("id").eqNullSafe(F.col("of")) & (F.col("digest") == F.col("same")), "left").select(
+    return rows.join(runs.hint("merge"), F.col("id").eqNullSafe(F.col("of")) & (F.col("digest") == F.col("same")), "left").select(
         "document.*", F.coalesce("runs", none).alias("runs"), without("text", begins, ends).alias("collapsed")
     )
