@@ -10,7 +10,8 @@ restartable and reruns harmless:
   partial append adds only the keys still missing;
 * a ``committed`` entry is written only after the append;
 * a ``failed`` entry closes a load that a gate stopped before the append, so the
-  next run starts anew and reads what was published since.
+  next run starts anew and reads what was published since;
+* a ``replaced`` entry closes an interrupted load once another one has completed its month.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridmart.functions.columns import (
+    in_box,
+    in_month,
     is_number,
     is_valid,
     month_start,
@@ -43,7 +46,7 @@ from gridmart.operators.quality import (
     fact_gate_report_from_stats,
     staging_gate_report,
 )
-from gridmart.operators.staging import month_scope, read_staging, staged_cells, write_staging
+from gridmart.operators.staging import STAGED_SCHEMA, month_scope, read_staging, staged_cells, write_staging
 from gridmart.operators.versions import latest_publications
 from gridmart.session import stored, path_exists
 from gridmart.settings import DEFAULT_BOX, DEFAULT_ERAS, FACT_COLUMNS, FACT_VARIABLES, Box, Era
@@ -51,10 +54,12 @@ from gridmart.sources.archive import (
     MonthNotPublished,
     ensure_published,
     month_availability,
+    month_files,
     month_range,
     months_frame,
     successful_months,
 )
+from gridmart.sources.netcdf import scan
 
 LOG_SCHEMA = T.StructType(
     [
@@ -69,6 +74,10 @@ LOG_SCHEMA = T.StructType(
 )
 
 
+# What a missing value inside the box does to a load.
+MISSING_CHOICES = ("error", "null", "quarantine")
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Folder layout of one deployment (any Hadoop filesystem URI)."""
@@ -101,9 +110,12 @@ def read_log(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 def write_log(spark: SparkSession, wh: Warehouse, year: int, month: int, load_id: str,
-              phase: str, as_of, rows: int | None = None) -> None:
-    entry = [(year, month, load_id, phase, as_of, rows, datetime.now().replace(microsecond=0))]
-    spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(wh.log)
+              phase: str, as_of, rows: int | None = None, replaces: Sequence[str] = ()) -> None:
+    """Append an entry, and one for each earlier load that it ``replaces``, all or none of them."""
+    now = datetime.now().replace(microsecond=0)
+    entries = [(year, month, load_id, phase, as_of, rows, now)]
+    entries += [(year, month, other, "replaced", None, None, now) for other in replaces]
+    spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(wh.log)
 
 
 def completed_months(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -129,8 +141,8 @@ def readable_facts(spark: SparkSession, wh: Warehouse, eras: Sequence[Era] = DEF
     return rows.select(*FACT_COLUMNS)
 
 
-def _interrupted_load(spark: SparkSession, wh: Warehouse, year: int, month: int):
-    """The month's latest load that neither committed nor failed, or None."""
+def interrupted_loads(spark: SparkSession, wh: Warehouse, year: int, month: int) -> list:
+    """Log entries of the month's loads that neither ended nor were replaced, oldest first."""
     rows = (
         read_log(spark, wh)
         .where((F.col("year") == year) & (F.col("month") == month))
@@ -138,7 +150,7 @@ def _interrupted_load(spark: SparkSession, wh: Warehouse, year: int, month: int)
         .collect()
     )
     closed = {r["load_id"] for r in rows if r["phase"] != "started"}
-    return next((r for r in reversed(rows) if r["load_id"] not in closed), None)
+    return [r for r in rows if r["load_id"] not in closed]
 
 
 def write_report(report: DataFrame, path: str) -> DataFrame:
@@ -193,15 +205,13 @@ def monthly_load(
     ``"quarantine"`` moves the row to a quarantine table beside the staging
     tables and loads the rest.
     """
-    if missing not in ("error", "null", "quarantine"):
-        raise ValueError(f"missing must be error, null or quarantine, not {missing!r}")
     year, month = target_of(run_date)
     ensure_published(listing, year, month)
 
-    open_load = _interrupted_load(spark, wh, year, month)
+    interrupted = interrupted_loads(spark, wh, year, month)
     latest = None
-    if open_load is not None and as_of in (None, open_load["as_of"]):
-        load_id, as_of = open_load["load_id"], open_load["as_of"]
+    if interrupted and as_of in (None, interrupted[-1]["as_of"]):
+        load_id, as_of = interrupted[-1]["load_id"], interrupted[-1]["as_of"]
     else:
         load_id = uuid.uuid4().hex[:16]
         if as_of is None:
@@ -211,6 +221,69 @@ def monthly_load(
         write_log(spark, wh, year, month, load_id, "started", as_of)
 
     staged = staged_cells(cells, variables, year, month, box, as_of, latest=latest)
+    started = StartedLoad(year, month, load_id, as_of)
+    return load_staged(spark, staged, wh, started, variables, box, eras, missing)
+
+
+def archive_load(
+    spark: SparkSession,
+    archive: str,
+    wh: Warehouse,
+    run_date: str = "2024-02-01",
+    variables: Sequence[str] = FACT_VARIABLES,
+    box: Box = DEFAULT_BOX,
+    eras: Sequence[Era] = DEFAULT_ERAS,
+    missing: str = "error",
+) -> LoadResult:
+    """Load the month before ``run_date`` from the NetCDF files of an archive folder.
+
+    ``archive`` may lie on disk or in object storage. Fails before any write if the
+    month's marker or the file of a variable is absent. The files are read in parallel, and
+    of each only the cells inside the box. From there on the load is :func:`monthly_load`'s:
+    the same staging tables, checks, joins and log. A fill value counts as missing.
+
+    A restart after an interruption reads the files as they are then.
+    """
+    year, month = target_of(run_date)
+    files = month_files(spark, archive, year, month, variables)
+    interrupted = interrupted_loads(spark, wh, year, month)
+    load_id = interrupted[-1]["load_id"] if interrupted else uuid.uuid4().hex[:16]
+    if not interrupted:
+        write_log(spark, wh, year, month, load_id, "started", files.newest)
+    cells = scan(spark, list(files.paths.values()))
+    staged = cells.where(F.col("variable").isin(list(variables)) & in_box(box) & in_month("time0", year, month))
+    staged = staged.select(*STAGED_SCHEMA.names)
+    return load_staged(spark, staged, wh, StartedLoad(year, month, load_id, files.newest), variables, box, eras, missing)
+
+
+@dataclass(frozen=True)
+class StartedLoad:
+    """A load whose start is in the log."""
+
+    year: int
+    month: int
+    load_id: str
+    as_of: datetime | None
+
+
+def load_staged(
+    spark: SparkSession,
+    staged: DataFrame,
+    wh: Warehouse,
+    load: StartedLoad,
+    variables: Sequence[str] = FACT_VARIABLES,
+    box: Box = DEFAULT_BOX,
+    eras: Sequence[Era] = DEFAULT_ERAS,
+    missing: str = "error",
+) -> LoadResult:
+    """Carry a started load through: staging tables, checks, new fact rows, log and final checks.
+
+    When it commits, it also closes the month's interrupted loads: whatever those had
+    appended is part of the month that readers see from then on.
+    """
+    if missing not in MISSING_CHOICES:
+        raise ValueError(f"missing must be one of {', '.join(MISSING_CHOICES)}, not {missing!r}")
+    year, month, load_id, as_of = load.year, load.month, load.load_id, load.as_of
     if missing == "null":
         staged = staged.withColumn("value", F.when(is_valid("value"), F.col("value")))
     elif missing == "quarantine":
@@ -244,7 +317,8 @@ def monthly_load(
     table = wh.table(spark, eras)
     merged = insert_if_absent(table, wide_assembly(staged), wh.batch(load_id))
     table.refresh_stats(merged.months)
-    write_log(spark, wh, year, month, load_id, "committed", as_of, merged.count)
+    replaced = [r["load_id"] for r in interrupted_loads(spark, wh, year, month) if r["load_id"] != load_id]
+    write_log(spark, wh, year, month, load_id, "committed", as_of, merged.count, replaced)
     stats = table.stats()
     whole = fact_gate_report(table.facts(), box) if stats is None else fact_gate_report_from_stats(stats, box)
     fact_report = write_report(whole, f"{wh.reports}/fact_gates/month={tag}")

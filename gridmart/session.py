@@ -69,6 +69,14 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
+def list_folder(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """Files directly in a folder with their time in milliseconds; none if it does not exist."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return [(s.getPath().toString(), s.getModificationTime()) for s in fs.listStatus(jpath) if s.isFile()]
+
+
 def stored(df: DataFrame, label: str = "stored") -> DataFrame:
     """Write an intermediate table to the shared work folder and read it back.
 

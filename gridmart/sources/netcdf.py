@@ -1,15 +1,14 @@
 """A distributed scan of NetCDF classic files (CDF-1 and CDF-2) as cell rows.
 
-Planning reads only each file's header, then splits the file into input
-partitions of a few time steps each. Box and time predicates pushed by
-Spark become index ranges on the monotonic coordinate axes, so executors
-read only the byte ranges the query needs. Executors decode with NumPy
-(big-endian arrays, ``_FillValue``/``missing_value`` to NaN, ``scale_factor``
-and ``add_offset``, CF time units) and hand Arrow record batches to Spark.
+Planning only lists the files and cuts each into parts by its size. The tasks read the
+headers, and turn the box and time predicates that Spark pushes down into index ranges on
+the coordinate axes, so they fetch only the bytes of the cells that the query needs. They
+decode with NumPy (big-endian arrays, ``_FillValue``/``missing_value`` to NaN,
+``scale_factor`` and ``add_offset``, CF time units) and hand Arrow record batches to Spark.
 
-Files are opened through ``pyarrow.fs``, so local paths and object-store or
-HDFS URIs work alike. NetCDF-4 (HDF5) files are not decoded here; the scan
-fails with a clear message for them.
+Files may lie on disk or in object storage, under the same addresses that Spark uses
+(``s3a://`` included). NetCDF-4 (HDF5) files are not decoded here; the scan fails with a
+clear message for them.
 
 Register with ``spark.dataSource.register(NetCDFDataSource)``, enable
 ``spark.sql.python.filterPushdown.enabled`` for predicate pushdown, and read
@@ -38,12 +37,17 @@ from pyspark.sql.datasource import (
 )
 from pyspark.sql.types import StructType
 
+from gridmart.sources import files
+
 SCHEMA = "variable string, time0 timestamp_ntz, lat double, lon double, value float"
 
 # NetCDF classic external types: code -> (NumPy big-endian dtype).
 NC_TYPES = {1: ">i1", 2: "S1", 3: ">i2", 4: ">i4", 5: ">f4", 6: ">f8"}
 _ABSENT, _DIMENSION, _VARIABLE, _ATTRIBUTE = 0, 10, 11, 12
 
+# Bytes of a file that one task reads at most, before predicates narrow them down.
+PART_BYTES = 64 * 1024 * 1024
+
 TIME_NAMES = ("time0", "time")
 LAT_NAMES = ("lat", "latitude")
 LON_NAMES = ("lon", "longitude")
@@ -178,16 +182,9 @@ def parse_header(data: bytes) -> NcHeader:
     return NcHeader(version, numrecs, dims, attrs, variables)
 
 
-def _open(path: str):
-    from pyarrow import fs
-
-    filesystem, inner = fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
-    return filesystem.open_input_file(inner)
-
-
 def read_header(path: str) -> NcHeader:
     size = 1 << 16
-    with _open(path) as f:
+    with files.open_file(path) as f:
         while True:
             f.seek(0)
             data = f.read(size)
@@ -307,16 +304,12 @@ def _micros(value) -> int:
 
 
 @dataclass
-class Slab(InputPartition):
-    """One file's time steps [t0, t1) and the lat/lon index ranges to read."""
+class FilePart(InputPartition):
+    """The given one of ``parts`` equal shares of a file's time steps."""
 
     path: str
-    t0: int
-    t1: int
-    lat0: int
-    lat1: int
-    lon0: int
-    lon1: int
+    part: int
+    parts: int
 
 
 def _index_range(mask: np.ndarray) -> tuple[int, int]:
@@ -324,39 +317,38 @@ def _index_range(mask: np.ndarray) -> tuple[int, int]:
     return (int(idx[0]), int(idx[-1]) + 1) if idx.size else (0, 0)
 
 
+def read_block(f, begin: int, row_bytes: int, rows: tuple[int, int], span: tuple[int, int], merge_bytes: int) -> bytes:
+    """Bytes ``span`` of each of the given rows of an array that begins at ``begin``.
+
+    Rows are read one by one, unless the bytes between two of them are at most
+    ``merge_bytes``: then one read fetches them all.
+    """
+    first, last = begin + rows[0] * row_bytes + span[0], begin + (rows[1] - 1) * row_bytes + span[1]
+    width = span[1] - span[0]
+    if row_bytes - width <= merge_bytes:
+        f.seek(first)
+        data = f.read(last - first)
+        return b"".join(data[i * row_bytes : i * row_bytes + width] for i in range(rows[1] - rows[0]))
+    parts = []
+    for row in range(rows[0], rows[1]):
+        f.seek(begin + row * row_bytes + span[0])
+        parts.append(f.read(width))
+    return b"".join(parts)
+
+
 class NetCDFReader(DataSourceReader):
-    def __init__(self, paths: list[str], steps_per_partition: int, variable: str | None):
+    def __init__(self, paths: list[str], part_bytes: int, variable: str | None, merge_bytes: int | None = None):
         self.paths = paths
-        self.steps = max(1, steps_per_partition)
+        self.part_bytes = max(1, part_bytes)
         self.variable = variable
+        self.merge_bytes = merge_bytes
         self.bounds = {"lat": Bounds(), "lon": Bounds(), "time0": Bounds()}
         self.variables: tuple | None = None
 
     def partitions(self):
-        out = []
-        for path in self.paths:
-            header = read_header(path)
-            data_var = self._data_var(header)
-            if self.variables is not None and data_var.name not in self.variables:
-                continue
-            with _open(path) as f:
-                lat = _read_var(f, header, _find(header, LAT_NAMES))
-                lon = _read_var(f, header, _find(header, LON_NAMES))
-                tvar = _find(header, TIME_NAMES)
-                times = time_to_micros(_read_var(f, header, tvar), tvar.attrs.get("units", ""))
-            lat0, lat1 = _index_range(self.bounds["lat"].allow(lat))
-            lon0, lon1 = _index_range(self.bounds["lon"].allow(lon))
-            if lat1 == lat0 or lon1 == lon0:
-                continue
-            tmask = self.bounds["time0"].allow(times)
-            keep = np.flatnonzero(tmask)
-            if keep.size == 0:
-                continue
-            start = int(keep[0])
-            stop = int(keep[-1]) + 1
-            for t0 in range(start, stop, self.steps):
-                out.append(Slab(path, t0, min(t0 + self.steps, stop), lat0, lat1, lon0, lon1))
-        return out
+        """Parts of every file, by its size alone. Headers are left to the tasks."""
+        shares = [(path, -(-size // self.part_bytes) or 1) for path, size in files.sizes(self.paths)]
+        return [FilePart(path, part, parts) for path, parts in shares for part in range(parts)]
 
     def _data_var(self, header: NcHeader) -> NcVar:
         coords = set(TIME_NAMES + LAT_NAMES + LON_NAMES)
@@ -367,48 +359,51 @@ class NetCDFReader(DataSourceReader):
             raise NetCDFFormatError(f"expected one gridded variable, found {[v.name for v in cands]}")
         return cands[0]
 
-    def read(self, partition: Slab):
+    def read(self, partition: FilePart):
         import pyarrow as pa
 
         header = read_header(partition.path)
         var = self._data_var(header)
+        if self.variables is not None and var.name not in self.variables:
+            return
         dim_names = [header.dims[d][0] for d in var.dims]
         if dim_names[0] not in TIME_NAMES:
             raise NetCDFFormatError(f"{partition.path}: time must be the first dimension of {var.name}")
         lat_first = dim_names[1] in LAT_NAMES
         dtype = np.dtype(NC_TYPES[var.nc_type])
-        shape = header.shape(var)
-        n1, n2 = shape[1], shape[2]
-        r0, r1 = (partition.lat0, partition.lat1) if lat_first else (partition.lon0, partition.lon1)
-        c0, c1 = (partition.lon0, partition.lon1) if lat_first else (partition.lat0, partition.lat1)
-        with _open(partition.path) as f:
-            lat = _read_var(f, header, _find(header, LAT_NAMES))[partition.lat0 : partition.lat1]
-            lon = _read_var(f, header, _find(header, LON_NAMES))[partition.lon0 : partition.lon1]
+        steps, n1, n2 = header.shape(var)
+        merge_bytes = self.merge_bytes
+        if merge_bytes is None:
+            merge_bytes = files.request_bytes(partition.path)
+        with files.open_file(partition.path) as f:
             tvar = _find(header, TIME_NAMES)
             times = time_to_micros(_read_var(f, header, tvar), tvar.attrs.get("units", ""))
-            step_bytes = n1 * n2 * dtype.itemsize
-            record = header.record_size() if header.is_record(var) else step_bytes
-            keep_t = self.bounds["time0"].allow(times)
-            for t in range(partition.t0, partition.t1):
-                if not keep_t[t]:
-                    continue
-                f.seek(var.begin + t * record + r0 * n2 * dtype.itemsize)
-                rows = np.frombuffer(f.read((r1 - r0) * n2 * dtype.itemsize), dtype=dtype)
-                block = rows.reshape(r1 - r0, n2)[:, c0:c1]
+            begin, end = (steps * part // partition.parts for part in (partition.part, partition.part + 1))
+            wanted = begin + np.flatnonzero(self.bounds["time0"].allow(times[begin:end]))
+            lat = _read_var(f, header, _find(header, LAT_NAMES))
+            lon = _read_var(f, header, _find(header, LON_NAMES))
+            lat_range = _index_range(self.bounds["lat"].allow(lat))
+            lon_range = _index_range(self.bounds["lon"].allow(lon))
+            lat, lon = lat[slice(*lat_range)], lon[slice(*lon_range)]
+            if not lat.size or not lon.size:
+                return
+            rows, columns = (lat_range, lon_range) if lat_first else (lon_range, lat_range)
+            span = (columns[0] * dtype.itemsize, columns[1] * dtype.itemsize)
+            row_bytes = n2 * dtype.itemsize
+            record = header.record_size() if header.is_record(var) else n1 * row_bytes
+            n = lat.size * lon.size
+            names = pa.repeat(var.name, n)
+            lat_grid = pa.array(np.repeat(lat, lon.size).astype(np.float64))
+            lon_grid = pa.array(np.tile(lon, lat.size).astype(np.float64))
+            for t in wanted:
+                data = read_block(f, var.begin + int(t) * record, row_bytes, rows, span, merge_bytes)
+                block = np.frombuffer(data, dtype=dtype).reshape(rows[1] - rows[0], columns[1] - columns[0])
                 if not lat_first:
                     block = block.T
                 values = decode_values(block.astype(dtype.newbyteorder("=")), var.attrs)
-                lat_grid = np.repeat(lat, lon.size)
-                lon_grid = np.tile(lon, lat.size)
-                n = lat_grid.size
+                when = pa.array(np.full(n, times[t], dtype="datetime64[us]"), pa.timestamp("us"))
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([var.name] * n, pa.string()),
-                        pa.array(np.full(n, times[t], dtype="datetime64[us]"), pa.timestamp("us")),
-                        pa.array(lat_grid.astype(np.float64)),
-                        pa.array(lon_grid.astype(np.float64)),
-                        pa.array(values.reshape(-1), pa.float32()),
-                    ],
+                    [names, when, lat_grid, lon_grid, pa.array(values.reshape(-1), pa.float32())],
                     names=["variable", "time0", "lat", "lon", "value"],
                 )
 
@@ -439,9 +434,11 @@ class PushdownNetCDFReader(NetCDFReader):
 
 
 class NetCDFDataSource(DataSource):
-    """``spark.read.format("netcdf")``: options ``paths`` (comma-separated files) or a root
-    path to search for ``*.nc``; ``steps_per_partition`` (default 8); ``variable``;
-    ``pushdown`` (default true)."""
+    """``spark.read.format("netcdf")``: options ``paths`` (files, one to a line) or a root
+    path to search for ``*.nc``; ``part_bytes`` of a file for each task (default 64 MB);
+    ``variable``; ``pushdown`` (default true); ``merge_bytes``, the bytes that are read
+    and thrown away rather than asking for the next row of cells on its own (default 0 on
+    disk and 256 KB in object storage, where a request costs more)."""
 
     @classmethod
     def name(cls):
@@ -451,9 +448,9 @@ class NetCDFDataSource(DataSource):
         return SCHEMA
 
     def reader(self, schema: StructType):
-        paths = [p for p in self.options.get("paths", "").split(",") if p]
+        paths = [p for p in self.options.get("paths", "").split("\n") if p]
         if not paths and self.options.get("path"):
-            paths = find_files(self.options["path"])
+            paths = files.find(self.options["path"], ".nc")
         reader = (
             PushdownNetCDFReader
             if self.options.get("pushdown", "true").lower() == "true"
@@ -461,36 +458,23 @@ class NetCDFDataSource(DataSource):
         )
         return reader(
             sorted(paths),
-            int(self.options.get("steps_per_partition", "8")),
+            int(self.options.get("part_bytes", str(PART_BYTES))),
             self.options.get("variable"),
+            int(self.options["merge_bytes"]) if "merge_bytes" in self.options else None,
         )
 
 
-def find_files(root: str, suffix: str = ".nc") -> list[str]:
-    """Files under ``root`` ending in ``suffix`` (any pyarrow filesystem)."""
-    from pyarrow import fs
-
-    filesystem, inner = fs.FileSystem.from_uri(root) if "://" in root else (fs.LocalFileSystem(), root)
-    infos = filesystem.get_file_info(fs.FileSelector(inner, recursive=True))
-    prefix = root[: len(root) - len(inner)] if "://" in root else ""
-    return sorted(
-        prefix + i.path for i in infos if i.type == fs.FileType.File and i.path.endswith(suffix)
-    )
-
-
-def scan(spark, root_or_paths, steps_per_partition: int = 8, pushdown: bool = True):
+def scan(spark, root_or_paths, part_bytes: int = PART_BYTES, pushdown: bool = True):
     """Read NetCDF classic files as ``variable, time0, lat, lon, value`` rows."""
     spark.dataSource.register(NetCDFDataSource)
     if pushdown:
         spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     reader = (
-        spark.read.format("netcdf")
-        .option("steps_per_partition", str(steps_per_partition))
-        .option("pushdown", str(pushdown).lower())
+        spark.read.format("netcdf").option("part_bytes", str(part_bytes)).option("pushdown", str(pushdown).lower())
     )
     if isinstance(root_or_paths, str):
         return reader.load(root_or_paths)
-    return reader.option("paths", ",".join(root_or_paths)).load()
+    return reader.option("paths", "\n".join(root_or_paths)).load()
 
 
 def _ship_by_value() -> None:
@@ -499,7 +483,8 @@ def _ship_by_value() -> None:
 
     from pyspark import cloudpickle
 
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    for module in (__name__, files.__name__):
+        cloudpickle.register_pickle_by_value(sys.modules[module])
 
 
 _ship_by_value()
