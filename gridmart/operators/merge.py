@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gridmart.functions.columns import is_number, same_value
 from gridmart.operators.layout import FactTable
+from gridmart.session import path_exists
 from gridmart.settings import FACT_COLUMNS, FACT_KEY, FACT_MEASURES, WIND_COLUMNS
 from gridmart.sources.tables import FACT_SCHEMA
 
@@ -84,24 +85,32 @@ def _materialize_unique(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(FACT_SCHEMA).parquet(path)
 
 
-def insert_if_absent(table: FactTable, rows: DataFrame, batch_path: str) -> MergeResult:
+def insert_if_absent(table: FactTable, rows: DataFrame, batch_path: str, resume: bool = False) -> MergeResult:
     """Append rows whose key is not stored yet; stored rows never change.
 
     The input is evaluated once: its one-row-per-key form is written under
     ``batch_path``. A NULL key fails before the fact table is touched. Only the
     months present in the batch are read for the anti-join and appended to.
     Running it again with the same rows appends nothing.
+
+    With ``resume``, an earlier run that stopped after it had chosen its new rows is taken
+    up again: what is left of them is appended, and the result counts all of them.
     """
     spark = rows.sparkSession
-    unique = _materialize_unique(rows, f"{batch_path}/rows")
-    months = keys_and_months(unique)
-    stored_keys = table.read_months(months).select(*FACT_KEY)
-    fresh = unique.join(stored_keys, list(FACT_KEY), "left_anti")
-    fresh.write.mode("overwrite").parquet(f"{batch_path}/new")
-    batch = spark.read.schema(FACT_SCHEMA).parquet(f"{batch_path}/new")
+    chosen = f"{batch_path}/new"
+    if resume and path_exists(spark, f"{chosen}/_SUCCESS"):
+        batch = spark.read.schema(FACT_SCHEMA).parquet(chosen)
+        months = keys_and_months(batch)
+        left = batch.join(table.read_months(months).select(*FACT_KEY), list(FACT_KEY), "left_anti")
+    else:
+        unique = _materialize_unique(rows, f"{batch_path}/rows")
+        months = keys_and_months(unique)
+        stored_keys = table.read_months(months).select(*FACT_KEY)
+        unique.join(stored_keys, list(FACT_KEY), "left_anti").write.mode("overwrite").parquet(chosen)
+        left = batch = spark.read.schema(FACT_SCHEMA).parquet(chosen)
     count = batch.count()
     if count:
-        table.append(batch)
+        table.append(left)
     return MergeResult(batch, count, months)
 
 

@@ -17,7 +17,7 @@ restartable and reruns harmless:
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -51,7 +51,6 @@ from gridmart.operators.versions import latest_publications
 from gridmart.session import stored, path_exists
 from gridmart.settings import DEFAULT_BOX, DEFAULT_ERAS, FACT_COLUMNS, FACT_VARIABLES, Box, Era
 from gridmart.sources.archive import (
-    MonthNotPublished,
     ensure_published,
     month_availability,
     month_files,
@@ -182,7 +181,7 @@ def target_of(run_date: str | date | datetime) -> tuple[int, int]:
 def monthly_load(
     spark: SparkSession,
     cells: DataFrame,
-    listing: DataFrame,
+    listing: DataFrame | None,
     wh: Warehouse,
     run_date: str = "2024-02-01",
     as_of=None,
@@ -193,7 +192,8 @@ def monthly_load(
 ) -> LoadResult:
     """Load the month before ``run_date`` into the warehouse's fact table.
 
-    Fails before any write unless the month's marker is listed. Staging is
+    Fails before any write unless the month's marker is listed; a caller that has seen
+    the marker passes no ``listing``. Staging is
     replaced per variable and month, all 48 staging checks are reported (and
     stored) before anything reaches the fact table, and the five fact checks
     are reported after the insert. A month can be loaded again at any time: keys that
@@ -206,8 +206,10 @@ def monthly_load(
     tables and loads the rest.
     """
     year, month = target_of(run_date)
-    ensure_published(listing, year, month)
+    if listing is not None:
+        ensure_published(listing, year, month)
 
+    as_of = datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     interrupted = interrupted_loads(spark, wh, year, month)
     latest = None
     if interrupted and as_of in (None, interrupted[-1]["as_of"]):
@@ -315,7 +317,7 @@ def load_staged(
         raise LoadFailed(f"load of {tag} stopped before the fact table: " + "; ".join(problems), failures)
 
     table = wh.table(spark, eras)
-    merged = insert_if_absent(table, wide_assembly(staged), wh.batch(load_id))
+    merged = insert_if_absent(table, wide_assembly(staged), wh.batch(load_id), resume=True)
     table.refresh_stats(merged.months)
     replaced = [r["load_id"] for r in interrupted_loads(spark, wh, year, month) if r["load_id"] != load_id]
     write_log(spark, wh, year, month, load_id, "committed", as_of, merged.count, replaced)
@@ -417,71 +419,82 @@ def backfill(
         for r in month_availability(listing, wanted).collect()
     }
     pending = [ym for ym in sorted(available) if ym not in done and available[ym]]
+    loaded = load_passing_months(spark, cells, wh, pending, f"{wh.reports}/backfill_failures", **load_options)
+    statuses = [
+        (*ym, *(("done", None) if ym in done else loaded.get(ym, ("unavailable", None)))) for ym in sorted(available)
+    ]
+    return spark.createDataFrame(statuses, BACKFILL_SCHEMA)
+
+
+def load_passing_months(
+    spark: SparkSession, cells: DataFrame, wh: Warehouse, months: list[tuple[int, int]], failures_path: str, **load_options
+) -> dict[tuple[int, int], tuple[str, int]]:
+    """Load published months that pass their staging checks, oldest first.
+
+    The checks of all months run as one job, so a month that fails them costs no load of
+    its own. Returns ``loaded`` with the number of new rows, or ``failed`` with 0, for each
+    month. The failed checks are added to ``failures_path``.
+    """
     gate_failures: dict[tuple[int, int], list[dict]] = {}
-    for f in pending_gates(spark, cells, pending, load_options.get("variables", FACT_VARIABLES),
-                           load_options.get("box", DEFAULT_BOX)):
+    options = {k: load_options[k] for k in ("variables", "box") if k in load_options}
+    for f in pending_gates(spark, cells, months, **options):
         gate_failures.setdefault((f["year"], f["month"]), []).append(f)
-    statuses, failures = [], []
-    for year, month in sorted(available):
-        if (year, month) in done:
-            statuses.append((year, month, "done", None))
-            continue
-        if not available[(year, month)]:
-            statuses.append((year, month, "unavailable", None))
-            continue
+    outcomes, failures = {}, []
+    for year, month in sorted(months):
         failed = gate_failures.get((year, month), [])
         if not failed:
             ny, nm = next_month(year, month)
             try:
-                result = monthly_load(spark, cells, listing, wh, f"{ny:04d}-{nm:02d}-01", **load_options)
-                statuses.append((year, month, "loaded", result.rows_inserted))
+                result = monthly_load(spark, cells, None, wh, f"{ny:04d}-{nm:02d}-01", **load_options)
+                outcomes[year, month] = ("loaded", result.rows_inserted)
                 continue
             except LoadFailed as exc:
                 failed = exc.failed
-        statuses.append((year, month, "failed", 0))
+        outcomes[year, month] = ("failed", 0)
         failures += [
             (year, month, f.get("variable"), f.get("check_name"), f.get("observed"), f.get("expected"))
             for f in failed
         ]
     if failures:
-        spark.createDataFrame(failures, FAILURE_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{wh.reports}/backfill_failures"
-        )
-    return spark.createDataFrame(statuses, BACKFILL_SCHEMA)
-
-
-TRIGGERED_SCHEMA = T.StructType(
-    [
-        T.StructField("year", T.IntegerType()),
-        T.StructField("month", T.IntegerType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("rows_inserted", T.LongType()),
-        T.StructField("detail", T.StringType()),
-    ]
-)
+        spark.createDataFrame(failures, FAILURE_SCHEMA).coalesce(1).write.mode("append").parquet(failures_path)
+    return outcomes
 
 
 def load_when_triggered(
-    spark: SparkSession, cells: DataFrame, listing: DataFrame, wh: Warehouse, **load_options
-):
-    """A callback for month triggers: run the monthly load of the month, record the outcome.
+    spark: SparkSession, cells: DataFrame, wh: Warehouse, **load_options
+) -> Callable[[list[tuple[int, int]]], None]:
+    """A callback for month triggers: load the new months and record every outcome in the log.
 
-    The load is idempotent (its log makes a second run add nothing), so a
-    trigger replayed after a crash is harmless.
+    A month that the log holds as committed or failed is left alone, so a trigger that is
+    replayed after a crash loads nothing twice. Failed checks are added to the reports.
     """
 
-    def on_month(year: int, month: int) -> None:
-        ny, nm = next_month(year, month)
-        try:
-            result = monthly_load(spark, cells, listing, wh, f"{ny:04d}-{nm:02d}-01", **load_options)
-            row = (year, month, "loaded", result.rows_inserted, None)
-        except (LoadFailed, MonthNotPublished) as exc:
-            row = (year, month, "failed", 0, str(exc))
-        spark.createDataFrame([row], TRIGGERED_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{wh.reports}/triggered_loads"
-        )
-
-    return on_month
+    def on_months(months: list[tuple[int, int]]) -> None:
+        ended = {(r["year"], r["month"]) for r in month_loads(spark, wh).collect()}
+        new = [ym for ym in months if ym not in ended]
+        if not new:
+            return
+        outcomes = load_passing_months(spark, cells, wh, new, f"{wh.reports}/triggered_failures", **load_options)
+        logged = datetime.now().replace(microsecond=0)
+        failed = [(*ym, uuid.uuid4().hex[:16], "failed", None, None, logged) for ym, (end, _) in outcomes.items() if end == "failed"]
+        if failed:
+            spark.createDataFrame(failed, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(wh.log)
+
+    return on_months
+
+
+def month_loads(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """``year, month, status, rows_inserted`` of every month whose load has ended, from the log.
+
+    A month is ``loaded`` once any of its loads has committed, with the rows that they all
+    inserted, and ``failed`` otherwise.
+    """
+    committed = F.col("phase") == "committed"
+    ended = read_log(spark, wh).where(F.col("phase").isin("committed", "failed"))
+    return ended.groupBy("year", "month").agg(
+        F.when(F.bool_or(committed), "loaded").otherwise("failed").alias("status"),
+        F.coalesce(F.sum(F.when(committed, F.col("rows_inserted"))), F.lit(0)).alias("rows_inserted"),
+    )
 
 
 def quarantine_path(wh: Warehouse, year: int, month: int) -> str:

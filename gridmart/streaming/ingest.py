@@ -149,16 +149,21 @@ def trigger_new_months(
     batch: DataFrame,
     epoch: int,
     state: str,
-    on_month: Callable[[int, int], None] | None = None,
+    on_months: Callable[[list[tuple[int, int]]], None] | None = None,
+    first: tuple[int, int] | None = None,
 ) -> list[tuple[int, int]]:
     """Record this batch's markers and start each month not triggered before.
 
-    ``on_month`` runs before the month is recorded as triggered, so a crash
-    in between runs it again on replay; it should be idempotent (the monthly
-    load is: its log makes a second run add nothing).
+    ``on_months`` gets all new months of the batch at once. It runs before they are recorded
+    as triggered, so a crash in between runs it again on replay; it should be idempotent
+    (``load_when_triggered`` is: the load log tells it what has been done). Months before
+    ``first`` are ignored.
     """
     spark = batch.sparkSession
-    seen = markers(batch).persist()
+    seen = markers(batch)
+    if first is not None:
+        seen = seen.where(F.col("year") * 12 + F.col("month") >= first[0] * 12 + first[1])
+    seen = seen.persist()
     try:
         seen.write.mode("append").parquet(f"{state}/markers")
         months = seen.select("year", "month").distinct()
@@ -166,9 +171,8 @@ def trigger_new_months(
         if path_exists(spark, done_path):
             months = months.join(spark.read.schema(TRIGGER_SCHEMA).parquet(done_path), ["year", "month"], "left_anti")
         new = sorted((r["year"], r["month"]) for r in months.collect())
-        for year, month in new:
-            if on_month is not None:
-                on_month(year, month)
+        if new and on_months is not None:
+            on_months(new)
         if new:
             spark.createDataFrame([(y, m, epoch) for y, m in new], TRIGGER_SCHEMA).coalesce(1).write.mode(
                 "append"
@@ -182,13 +186,14 @@ def start_marker_trigger(
     listing_stream: DataFrame,
     state: str,
     checkpoint: str,
-    on_month: Callable[[int, int], None] | None = None,
+    on_months: Callable[[list[tuple[int, int]]], None] | None = None,
+    first: tuple[int, int] | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Watch an archive listing stream and start each newly published month once."""
     writer = (
         listing_stream.writeStream.foreachBatch(
-            lambda batch, epoch: trigger_new_months(batch, epoch, state, on_month)
+            lambda batch, epoch: trigger_new_months(batch, epoch, state, on_months, first)
         ).option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -153,15 +153,67 @@ def test_partition_stats_judge_like_a_full_scan(spark, sf001):
     assert table.stats().agg(F.sum("rows")).first()[0] == table.facts().count()
 
 
-def test_trigger_callback_loads_the_month(spark, sf001):
+def test_triggered_months_load_once(spark, sf001):
     wh = jobs.warehouse_with_facts(spark, sf001, "t-trigger")
-    on_month = load.load_when_triggered(spark, cell_values(spark, sf001), archive_objects(spark, sf001), wh)
-    on_month(2024, 1)
-    on_month(2024, 2)
-    on_month(2024, 1)
-    got = {(r["year"], r["month"], r["status"]) for r in spark.read.parquet(f"{wh.reports}/triggered_loads").collect()}
-    assert (2024, 1, "loaded") in got and (2024, 2, "failed") in got
-    assert wh.table(spark).read_months([(2024, 1)]).groupBy("ts", "lat", "lon").count().where("count > 1").count() == 0
+    before = wh.table(spark).facts().count()
+    on_months = load.load_when_triggered(spark, cell_values(spark, sf001), wh)
+    on_months([(2023, 11), (2024, 1)])
+    on_months([(2024, 2), (2024, 1)])
+    entries = load.read_log(spark, wh).count()
+    on_months([(2024, 1), (2024, 2), (2023, 11)])
+    assert load.read_log(spark, wh).count() == entries
+    got = {(r["year"], r["month"]): (r["status"], r["rows_inserted"]) for r in load.month_loads(spark, wh).collect()}
+    added = wh.table(spark).facts().count() - before
+    assert got == {(2023, 11): ("failed", 0), (2024, 1): ("loaded", added), (2024, 2): ("failed", 0)} and added > 0
+    failures = spark.read.parquet(f"{wh.reports}/triggered_failures")
+    assert {(r[0], r[1]) for r in failures.select("year", "month").distinct().collect()} == {(2023, 11), (2024, 2)}
+
+
+class Stopped(RuntimeError):
+    """Stands for the loss of the process that runs a load."""
+
+
+def stop_at(monkeypatch, stage: str) -> None:
+    """Let the next load stop at a stage, with what it had written until then."""
+    write_staging, write_log, append = load.write_staging, load.write_log, FactTable.append
+
+    def staging(staged, *where):
+        if stage == "during staging":
+            write_staging(staged.where("variable < 'e'"), *where)
+        raise Stopped
+
+    def part(table, rows):
+        append(table, rows.where(F.dayofmonth("ts") <= 10))
+        raise Stopped
+
+    def log(*entry):
+        if "committed" in entry:
+            raise Stopped
+        write_log(*entry)
+
+    if stage.endswith("staging"):
+        monkeypatch.setattr(load, "write_staging", staging)
+    elif stage == "during the append":
+        monkeypatch.setattr(FactTable, "append", part)
+    else:
+        monkeypatch.setattr(load, "write_log", log)
+
+
+@pytest.mark.parametrize("other_cut_off", [False, True])
+@pytest.mark.parametrize("stage", ["before staging", "during staging", "during the append", "before the log entry"])
+def test_load_resumes_from_any_stop(spark, sf001, monkeypatch, stage, other_cut_off):
+    wh = jobs.warehouse_with_facts(spark, sf001, "t-stop")
+    cells, listing = cell_values(spark, sf001), archive_objects(spark, sf001)
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        stop_at(patched, stage)
+        load.monthly_load(spark, cells, listing, wh, "2024-02-01")
+    assert load.readable_facts(spark, wh).where("ts >= '2024-01-01'").count() == 0
+    result = load.monthly_load(spark, cells, listing, wh, "2024-02-01", as_of="2024-12-31 00:00:00" if other_cut_off else None)
+    expected = jobs.insert_if_absent(spark, sf001)
+    readable = load.readable_facts(spark, wh)
+    assert readable.count() == expected.count() and readable.exceptAll(expected).count() == 0
+    if not other_cut_off:
+        assert result.rows_inserted == expected.count() - weather_facts(spark, sf001).count()
 
 
 def test_missing_values_stored_as_null_or_quarantined_on_request(spark, odd):
