@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmart.functions.columns import in_box, in_month
-from gridmart.operators import assembly, audits, layout, merge, quality, staging
+from gridmart.operators import assembly, audits, layout, merge, quality, repair, staging
 from gridmart.operators.layout import FactTable
 from gridmart.operators.versions import current_version
-from gridmart.plans import climate, load, pressure, wind
+from gridmart.plans import climate, forecast, load, modes, pressure, storms, tiles, warming, weibull, wind
 from gridmart.session import new_work_dir
 from gridmart.settings import ARCHIVE_VARIABLES, DEFAULT_BOX, FACT_VARIABLES, Box
 from gridmart.sources import archive, frames, tsv
@@ -26,6 +26,7 @@ from gridmart.sources.tables import (
     cell_values,
     grid_frames,
     load_runs,
+    temperature_history,
     weather_facts,
 )
 
@@ -111,6 +112,45 @@ def pressure_lows(spark: SparkSession, data_dir: str) -> DataFrame:
     return pressure.pressure_lows(weather_facts(spark, data_dir))
 
 
+def pressure_modes(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    return modes.pressure_modes(weather_facts(spark, data_dir), count)
+
+
+def storm_tracks(spark: SparkSession, data_dir: str, step_hours: float = 3, reach_km: float = 300) -> DataFrame:
+    return storms.storm_tracks(weather_facts(spark, data_dir), step_hours, reach_km)
+
+
+def weibull_wind_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weibull.weibull_wind_fit(weather_facts(spark, data_dir))
+
+
+def wind_speed_forecast(
+    spark: SparkSession, data_dir: str, horizon_hours: float = 24, split: str = "2023-12-28 00:00:00"
+) -> DataFrame:
+    return forecast.wind_speed_forecast(weather_facts(spark, data_dir), horizon_hours, split)
+
+
+def wind_map_tiles(spark: SparkSession, data_dir: str, first_zoom: int = 0, last_zoom: int = 8) -> DataFrame:
+    """Write the map tiles where single ones can be read, and return all of them."""
+    path = f"{new_work_dir(spark, 'tiles')}/wind"
+    tiles.write_tiles(tiles.wind_map_tiles(weather_facts(spark, data_dir), first_zoom, last_zoom), path)
+    return tiles.read_tiles(spark, path).drop("block")
+
+
+# --- earlier temperatures -----------------------------------------------------------
+
+
+def temperature_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warming.temperature_trends(temperature_history(spark, data_dir))
+
+
+def heat_wave_episodes(spark: SparkSession, data_dir: str, share: float = 0.9, shortest: int = 3) -> DataFrame:
+    return warming.heat_wave_episodes(temperature_history(spark, data_dir), share, shortest)
+
+
+# --- audits of the fact table -------------------------------------------------------
+
+
 def fact_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.fact_key_audit(weather_facts(spark, data_dir))
 
@@ -265,6 +305,14 @@ def missing_value_quarantine(spark: SparkSession, data_dir: str, year: int = 202
     return bad
 
 
+def gap_filled_month(
+    spark: SparkSession, data_dir: str, year: int = 2024, month: int = 2, step_hours: int = 3
+) -> DataFrame:
+    """Gaps of a month's staged variables with the values that fill them in the repaired tables."""
+    staged = staging.staged_cells(cell_values(spark, data_dir), FACT_VARIABLES, year, month)
+    return repair.repair_month(staged, new_work_dir(spark, "repair"), year, month, step_hours)
+
+
 def tsv_export(
     spark: SparkSession,
     data_dir: str,

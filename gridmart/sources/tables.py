@@ -46,6 +46,15 @@ FACT_SCHEMA = T.StructType(
     + [T.StructField(m, _F) for m in FACT_MEASURES + WIND_COLUMNS]
 )
 
+TEMPERATURE_HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("ts", _TS),
+        T.StructField("lat", _D),
+        T.StructField("lon", _D),
+        T.StructField("air_temperature_at_2_metres", _F),
+    ]
+)
+
 ARCHIVE_OBJECTS_SCHEMA = T.StructType(
     [
         T.StructField("object_key", _S),
@@ -71,6 +80,7 @@ SCHEMAS = {
     "cell_values": CELL_VALUES_SCHEMA,
     "grid_frames": GRID_FRAMES_SCHEMA,
     "weather_facts": FACT_SCHEMA,
+    "temperature_history": TEMPERATURE_HISTORY_SCHEMA,
     "archive_objects": ARCHIVE_OBJECTS_SCHEMA,
     "load_runs": LOAD_RUNS_SCHEMA,
 }
@@ -106,6 +116,10 @@ def weather_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "weather_facts")
 
 
+def temperature_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "temperature_history")
+
+
 def archive_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "archive_objects")
 

@@ -12,7 +12,7 @@ import duckdb
 def duck(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Run SQL in DuckDB with every table of ``data_dir`` registered as a view."""
     con = duckdb.connect()
-    for name in ("cell_values", "grid_frames", "weather_facts", "archive_objects", "load_runs"):
+    for name in ("cell_values", "grid_frames", "weather_facts", "temperature_history", "archive_objects", "load_runs"):
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
