@@ -8,7 +8,10 @@ fact-table loads, exports) work in a fresh folder under the cluster's shared
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -373,11 +376,19 @@ def load_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- fact-table layout and loads -----------------------------------------------------
 
 
-def warehouse_with_facts(spark: SparkSession, data_dir: str, label: str) -> load.Warehouse:
-    """A fresh warehouse whose fact table is the given weather_facts, era-partitioned."""
-    wh = load.Warehouse(new_work_dir(spark, label))
-    wh.table(spark).write_new(weather_facts(spark, data_dir))
-    return wh
+def warehouse_with_facts(
+    spark: SparkSession, data_dir: str, label: str, rewritten: Sequence[tuple[int, int]] = ()
+) -> load.Warehouse:
+    """A fresh warehouse that adds to the given weather_facts, which are read in place.
+
+    Only the months that a job rewrites are laid out by era first.
+    """
+    facts, root = weather_facts(spark, data_dir), new_work_dir(spark, label)
+    if not rewritten:
+        return load.Warehouse(root, facts)
+    inside = reduce(operator.or_, [in_month("ts", year, month) for year, month in rewritten])
+    load.Warehouse(root).table(spark).write_new(facts.where(inside))
+    return load.Warehouse(root, facts.where(~inside))
 
 
 def era_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,8 +400,7 @@ def era_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_reorganize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the table key-ordered within its partitions, swapping it in when complete."""
-    wh = warehouse_with_facts(spark, data_dir, "reorg")
-    table = wh.table(spark)
+    table = warehouse_with_facts(spark, data_dir, "reorg").table(spark)
     table.reorganize()
     return table.facts()
 
@@ -403,8 +413,9 @@ def fact_range_read(
     box: Box = Box(-50.0, -20.0, 100.0, 130.0),
 ) -> DataFrame:
     """A ts range and sub-box from the partitioned, key-ordered table."""
-    wh = warehouse_with_facts(spark, data_dir, "range")
-    return wh.table(spark).read_range(start, end, box)
+    table = FactTable(spark, f"{new_work_dir(spark, 'range')}/weather_facts")
+    table.write_new(weather_facts(spark, data_dir))
+    return table.read_range(start, end, box)
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 1) -> DataFrame:
@@ -417,7 +428,7 @@ def insert_if_absent(spark: SparkSession, data_dir: str, year: int = 2024, month
 
 def latest_revision_upsert(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 1) -> DataFrame:
     """The fact table after replacing stored rows with a month's latest revision."""
-    wh = warehouse_with_facts(spark, data_dir, "upsert")
+    wh = warehouse_with_facts(spark, data_dir, "upsert", [(year, month)])
     rows = wide_assembly(spark, data_dir, year, month)
     merge.upsert_latest(wh.table(spark), rows, wh.batch("upsert"))
     return wh.table(spark).facts()
@@ -435,7 +446,7 @@ FACT_COMPACTION_SQL = merge.INSERT_IF_ABSENT_SQL
 
 def fact_compaction(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 1) -> DataFrame:
     """The fact table after a month's assembled rows are appended and its partition compacted."""
-    wh = warehouse_with_facts(spark, data_dir, "compact")
+    wh = warehouse_with_facts(spark, data_dir, "compact", [(year, month)])
     table = wh.table(spark)
     merge.insert_if_absent(table, wide_assembly(spark, data_dir, year, month), wh.batch("compact"))
     table.compact([(year, month)], f"{wh.root}/_compaction/{year:04d}-{month:02d}")

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridmart.functions.columns import era_of, era_or_fail, in_box, next_month, ntz
-from gridmart.session import path_exists, rename_path
+from gridmart.functions.columns import era_of, era_or_fail, in_box, month_start, next_month, ntz
+from gridmart.session import create_file, list_folder, path_exists
 from gridmart.settings import DEFAULT_ERAS, FACT_COLUMNS, FACT_KEY, PARTITION_COLUMNS, Box, Era
 from gridmart.sources.tables import FACT_SCHEMA, conform
 
@@ -132,26 +132,51 @@ class FactTable:
     (counts, coordinate extent), written by every append and partition
     rewrite, so whole-table checks read a few rows per month instead of
     scanning the table. Spark's file listing skips the ``_stats`` folder.
+
+    ``base`` holds facts that lie elsewhere, such as a table that has not been laid out
+    by era. They count as stored rows, but are read in place and never copied or changed;
+    a table with a base keeps no statistics.
+
+    A reorganized table lies in a new folder beside the old one. The last file name in
+    ``{path}.versions`` says which folder is the current one, so a reader sees either the
+    whole old layout or the whole new one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, eras: Sequence[Era] = DEFAULT_ERAS):
+    def __init__(
+        self, spark: SparkSession, path: str, eras: Sequence[Era] = DEFAULT_ERAS, base: DataFrame | None = None
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.eras = tuple(eras)
+        self.base = base
+
+    @property
+    def versions(self) -> list[str]:
+        """Folders of the reorganized layouts, oldest first."""
+        names = sorted(file.rpartition("/")[2] for file, _ in list_folder(self.spark, f"{self.path}.versions"))
+        return [f"{self.path}.{name}" for name in names]
+
+    @property
+    def data_path(self) -> str:
+        """The folder that holds the current layout."""
+        return [self.path, *self.versions][-1]
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        return path_exists(self.spark, self.data_path)
 
     @property
     def stats_path(self) -> str:
-        return f"{self.path}/_stats"
+        return f"{self.data_path}/_stats"
 
     def stats(self) -> DataFrame | None:
         """Per-partition statistics, or None when the table has none recorded."""
-        if not path_exists(self.spark, self.stats_path):
+        if self.base is not None or not path_exists(self.spark, self.stats_path):
             return None
         return self.spark.read.schema(STATS_SCHEMA).parquet(self.stats_path)
 
+    def _keeps_stats(self) -> bool:
+        return self.base is None and (self.stats() is not None or not self.exists())
+
     def refresh_stats(self, months: Iterable[tuple[int, int]]) -> None:
         """Recompute the statistics of the given months from their data.
 
@@ -173,16 +198,28 @@ class FactTable:
 
     def read(self) -> DataFrame:
         """All rows with ``era, year, month``; an empty frame before the first write."""
-        if not self.exists():
-            return self.spark.createDataFrame([], PARTITIONED_FACT_SCHEMA)
-        return self.spark.read.schema(PARTITIONED_FACT_SCHEMA).parquet(self.path)
+        own = None
+        if self.exists():
+            own = self.spark.read.schema(PARTITIONED_FACT_SCHEMA).parquet(self.data_path)
+        if self.base is None:
+            return self.spark.createDataFrame([], PARTITIONED_FACT_SCHEMA) if own is None else own
+        base = route(self.base.select(*FACT_COLUMNS), self.eras, strict=False)
+        return base if own is None else own.unionByName(base)
 
     def facts(self) -> DataFrame:
         return self.read().select(*FACT_COLUMNS)
 
     def read_months(self, months: Iterable[tuple[int, int]]) -> DataFrame:
-        """Only the partitions of the given (year, month) pairs are listed and read."""
-        return self.read().where(partition_filter(months))
+        """Only the partitions of the given (year, month) pairs are listed and read.
+
+        Of a base, the time range lets Parquet skip what lies before and after them.
+        """
+        months = sorted(set(months))
+        rows = self.read().where(partition_filter(months))
+        if self.base is None or not months:
+            return rows
+        begin, end = month_start(*months[0]), month_start(*next_month(*months[-1]))
+        return rows.where((F.col("ts") >= ntz(begin)) & (F.col("ts") < ntz(end)))
 
     def read_range(self, start: datetime, end: datetime, box: Box | None = None) -> DataFrame:
         """Rows with ``start <= ts < end`` (and inside ``box``), pruning partitions."""
@@ -210,32 +247,36 @@ class FactTable:
         return routed.repartitionByRange(n, *order).sortWithinPartitions(*order)
 
     def append(self, rows: DataFrame) -> None:
-        """Append fact rows into their era/year/month folders (routing is strict)."""
-        had_stats = self.stats() is not None or not self.exists()
+        """Append fact rows, in key order, into their era/year/month folders (routing is strict)."""
+        had_stats = self._keeps_stats()
         routed = route(conform(rows, FACT_SCHEMA), self.eras)
-        (
-            routed.sortWithinPartitions(*PARTITION_COLUMNS, *FACT_KEY)
-            .write.mode("append")
-            .partitionBy(*PARTITION_COLUMNS)
-            .parquet(self.path)
-        )
+        self._ordered(routed).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(self.data_path)
         if had_stats:
             self._write_stats(routed, "append")
 
     def overwrite_partitions(self, rows: DataFrame, floor: int = 1) -> None:
         """Replace only the partitions present in ``rows`` (dynamic overwrite)."""
-        had_stats = self.stats() is not None or not self.exists()
+        had_stats = self._keeps_stats()
         routed = route(conform(rows, FACT_SCHEMA), self.eras)
         (
             self._ordered(routed, floor)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*PARTITION_COLUMNS)
-            .parquet(self.path)
+            .parquet(self.data_path)
         )
         if had_stats:
             self._write_stats(routed, "overwrite")
 
+    def ensure_own(self, months: Iterable[tuple[int, int]]) -> None:
+        """Raise if the base holds facts of these months, which a rewrite would store twice."""
+        months = sorted(set(months))
+        if self.base is None or not months:
+            return
+        months_of_base = FactTable(self.spark, f"{self.path}.none", self.eras, self.base).read_months(months)
+        if months_of_base.limit(1).count():
+            raise ValueError("the table's base holds facts of these months; reorganize the table first")
+
     def compact(self, months: Iterable[tuple[int, int]], work_path: str) -> int:
         """Rewrite the given months' partitions as key-ordered files; returns their row count.
 
@@ -247,6 +288,7 @@ class FactTable:
         months = list(months)
         if not months:
             return 0
+        self.ensure_own(months)
         self.read_months(months).select(*FACT_COLUMNS).write.mode("overwrite").parquet(work_path)
         copy = self.spark.read.schema(FACT_SCHEMA).parquet(work_path)
         self.overwrite_partitions(copy)
@@ -254,7 +296,7 @@ class FactTable:
 
     def write_new(self, rows: DataFrame, path: str | None = None) -> str:
         """Write ``rows`` as a complete key-ordered layout at ``path`` (default: the table)."""
-        target = path or self.path
+        target = path or self.data_path
         ensure_in_eras(rows, self.eras)
         routed = route(conform(rows, FACT_SCHEMA), self.eras)
         self._ordered(routed).write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(
@@ -265,26 +307,25 @@ class FactTable:
         return target
 
     def reorganize(self, source: DataFrame | None = None) -> str | None:
-        """Rewrite the table in key order, replacing it only once the new copy is complete.
+        """Rewrite the table in key order, and switch to the new copy once it is complete.
 
-        The new layout is written beside the table, its row count is checked
-        against the source, and then the folders are swapped by rename. The
-        previous layout is kept beside the table (its path is returned) for
-        the caller to drop when no reader needs it.
+        ``source`` are the rows to hold from now on, by default the table's own and its
+        base's. The new layout is written beside the current one and its row count is
+        checked against the source. Then one new file name makes it the current one.
+        Readers that began before go on with the previous layout, whose path is returned
+        for the caller to drop when no reader needs it.
         """
         source = self.facts() if source is None else source.select(*FACT_COLUMNS)
-        tag = uuid.uuid4().hex[:12]
-        fresh = f"{self.path}.reorg-{tag}"
+        previous = self.data_path if self.exists() else None
+        version = f"{len(self.versions) + 1:08d}-{uuid.uuid4().hex[:12]}"
+        fresh = f"{self.path}.{version}"
         self.write_new(source, fresh)
         written = self.spark.read.schema(PARTITIONED_FACT_SCHEMA).parquet(fresh).count()
         expected = source.count()
         if written != expected:
             raise RuntimeError(f"reorganized copy has {written} rows, expected {expected}")
-        previous = None
-        if self.exists():
-            previous = f"{self.path}.replaced-{tag}"
-            rename_path(self.spark, self.path, previous)
-        rename_path(self.spark, fresh, self.path)
+        create_file(self.spark, f"{self.path}.versions/{version}")
+        self.base = None
         return previous
 
 

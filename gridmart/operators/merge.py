@@ -124,6 +124,7 @@ def upsert_latest(table: FactTable, rows: DataFrame, work_path: str) -> MergeRes
     spark = rows.sparkSession
     unique = _materialize_unique(rows, f"{work_path}/rows")
     months = keys_and_months(unique)
+    table.ensure_own(months)
     kept = table.read_months(months).select(*FACT_COLUMNS).join(
         unique.select(*FACT_KEY), list(FACT_KEY), "left_anti"
     )

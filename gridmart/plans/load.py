@@ -79,9 +79,13 @@ MISSING_CHOICES = ("error", "null", "quarantine")
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Folder layout of one deployment (any Hadoop filesystem URI)."""
+    """Folder layout of one deployment (any Hadoop filesystem URI).
+
+    ``base`` holds facts that lie elsewhere and are read in place.
+    """
 
     root: str
+    base: DataFrame | None = None
 
     @property
     def facts(self) -> str:
@@ -99,7 +103,7 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/_batches/{load_id}"
 
     def table(self, spark: SparkSession, eras: Sequence[Era] = DEFAULT_ERAS) -> FactTable:
-        return FactTable(spark, self.facts, eras)
+        return FactTable(spark, self.facts, eras, self.base)
 
 
 def read_log(spark: SparkSession, wh: Warehouse) -> DataFrame:

@@ -47,12 +47,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def rename_path(spark: SparkSession, src: str, dst: str) -> None:
-    """Rename a folder through the Hadoop filesystem of its scheme."""
-    fs, jsrc = _fs(spark, src)
-    jdst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst)
-    if not fs.rename(jsrc, jdst):
-        raise OSError(f"could not rename {src} to {dst}")
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which other readers see at once or not at all."""
+    fs, jpath = _fs(spark, path)
+    if not fs.createNewFile(jpath):
+        raise FileExistsError(path)
 
 
 def list_files(spark: SparkSession, path: str) -> list[str]:

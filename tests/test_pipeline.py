@@ -21,6 +21,13 @@ def _keys(df):
     return {(r["ts"], r["lat"], r["lon"]) for r in df.select("ts", "lat", "lon").collect()}
 
 
+def laid_out_warehouse(spark, data_dir):
+    """A warehouse that holds all facts itself, era by era."""
+    wh = load.Warehouse(new_work_dir(spark, "t-laid-out"))
+    wh.table(spark).write_new(weather_facts(spark, data_dir))
+    return wh
+
+
 def test_monthly_load_inserts_new_keys_once(spark, sf001):
     wh = jobs.warehouse_with_facts(spark, sf001, "t-load")
     cells, listing = cell_values(spark, sf001), archive_objects(spark, sf001)
@@ -125,7 +132,7 @@ def test_null_key_fails_before_writing(spark):
 
 
 def test_upsert_replaces_and_is_idempotent(spark, sf001):
-    wh = jobs.warehouse_with_facts(spark, sf001, "t-upsert")
+    wh = jobs.warehouse_with_facts(spark, sf001, "t-upsert", [(2024, 1)])
     rows = jobs.wide_assembly(spark, sf001)
     upsert_latest(wh.table(spark), rows, wh.batch(uuid.uuid4().hex))
     once = wh.table(spark).facts()
@@ -140,7 +147,7 @@ def test_upsert_replaces_and_is_idempotent(spark, sf001):
 def test_partition_stats_judge_like_a_full_scan(spark, sf001):
     from gridmart.operators.quality import fact_gate_report, fact_gate_report_from_stats
 
-    wh = jobs.warehouse_with_facts(spark, sf001, "t-stats")
+    wh = laid_out_warehouse(spark, sf001)
     load.monthly_load(spark, cell_values(spark, sf001), archive_objects(spark, sf001), wh, "2024-02-01")
     upsert_latest(wh.table(spark), jobs.wide_assembly(spark, sf001), wh.batch(uuid.uuid4().hex))
     table = wh.table(spark)
@@ -253,7 +260,7 @@ def test_readers_skip_a_month_whose_load_is_unfinished(spark, sf001):
 def test_compaction_keeps_rows_and_orders_files(spark, sf001):
     from gridmart.session import list_files
 
-    wh = jobs.warehouse_with_facts(spark, sf001, "t-compact")
+    wh = laid_out_warehouse(spark, sf001)
     table = wh.table(spark)
     rows = jobs.wide_assembly(spark, sf001)
     for day_lo, day_hi in ((1, 10), (11, 20), (21, 31)):
@@ -288,3 +295,24 @@ def test_failed_month_loads_once_a_fix_is_published(spark, sf001):
     again = load.monthly_load(spark, cells, listing, wh, "2024-02-01")
     missed = jobs.wide_assembly(spark, sf001).where(late.replace("time0", "ts")).count()
     assert first.rows_inserted > 0 and again.rows_inserted == missed == again.inserted.count()
+
+
+def test_readers_keep_the_layout_they_began_with(spark, sf001):
+    facts = weather_facts(spark, sf001)
+    table = FactTable(spark, new_work_dir(spark, "t-versions") + "/facts", base=facts)
+    day = facts.where("ts = '2023-12-05 00:00:00'")
+    shifted = day.withColumn("ts", F.expr("ts + interval 60 days"))
+    table.append(shifted)
+    assert not table.compact([(2024, 2)], new_work_dir(spark, "t-copy")) == 0
+    with pytest.raises(ValueError, match="reorganize"):
+        upsert_latest(table, day, new_work_dir(spark, "t-copy"))
+    before = table.facts()
+    previous = table.reorganize()
+    assert previous == table.path and table.base is None
+    again = FactTable(spark, table.path)
+    upsert_latest(again, day, new_work_dir(spark, "t-copy"))
+    again.append(shifted.withColumn("ts", F.expr("ts + interval 1 hour")))
+    assert again.reorganize() == again.versions[0]
+    expected = facts.count() + day.count()
+    assert before.count() == expected and again.facts().count() == expected + day.count()
+    assert FactTable(spark, table.path).facts().exceptAll(again.facts()).count() == 0
