@@ -149,29 +149,40 @@ def link_documents(
     folder = new_work_dir(spark, "similar")
 
     def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A set that a task has already cut needs no further parts.
+        cut: set[int] = set()
         for batch in batches:
             rows = []
             for words in word_hashes(batch["text"]):
                 elements = shingle_set(words, shingle_words)
                 key = mixed(np.array([mixed(elements).sum()]))[0] if len(elements) else np.uint64(0)
+                known = int(key) in cut
+                cut.add(int(key))
                 parts = [
-                    {"class": group, "agree": class_parts(group, percent)[1], "hashes": hashes.view(np.int64)}
-                    for group, hashes in part_hashes(elements, percent)
+                    {"class": group, "hashes": hashes.view(np.int64)}
+                    for group, hashes in ([] if known else part_hashes(elements, percent))
                 ]
                 rows.append((len(elements), key.astype(np.int64), parts))
             yield pd.DataFrame(rows, columns=["n_shingles", "set", "parts"]).assign(doc_id=batch["doc_id"].array)
 
-    kind = "array<struct<class: int, agree: int, hashes: array<bigint>>>"
+    kind = "array<struct<class: int, hashes: array<bigint>>>"
     documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(
         measured, f"n_shingles bigint, set bigint, parts {kind}, doc_id bigint"
     ).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    parts = sets.select("set", F.explode("parts").alias("cut")).select(
-        "set", "cut.class", "cut.agree", F.explode("cut.hashes").alias("part")
+    # The parts are dealt out once: what is counted and what is looked up come from the same shuffle.
+    parts = (
+        sets.select("set", F.explode("parts").alias("cut"))
+        .select("set", "cut.class", F.explode("cut.hashes").alias("part"))
+        .repartition("part")
     )
-    common = parts.groupBy("part").agg(F.min("set").alias("one"), F.max("set").alias("other"), F.count("*").alias("times"))
-    shared = parts.join(common.where("one < other").select("part", "times"), "part").distinct()
+    ends = [end(F.struct("set", "class")).alias(name) for end, name in ((F.min, "one"), (F.max, "other"))]
+    common = parts.groupBy("part").agg(*ends, F.count("*").alias("times")).where("one < other").select("part", "times")
+    shared = parts.join(common.hint("merge"), "part").distinct()
+    most = size_class(2**31)
+    agree = F.array(*[F.lit(class_parts(group, percent)[1]) for group in range(most + 1)])
+    shared = shared.withColumn("agree", F.get(agree, F.col("class")))
     # Linked sets agree in so many parts that one of them is among the rarest of each set's shared parts.
     own = Window.partitionBy("set", "class")
     rarest = (
