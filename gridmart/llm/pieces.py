@@ -1,9 +1,10 @@
-"""SentencePiece encoding and decoding by streaming Viterbi search.
+"""SentencePiece encoding and decoding by streaming search.
 
-The encoder finds the pieces with the highest sum of scores. It reads a text
-character by character and keeps scores for no more positions than the longest
-piece has characters. Once the best paths to all of them run through one boundary,
-nothing that follows can change the pieces before it, and their ids are final.
+The model merges neighbouring pieces by rank. Which pieces that gives is found from left
+to right: the best path to a position ends with the one piece that the model keeps apart
+from the piece before it. The search keeps as many positions as the longest piece has
+characters. Once the best paths to all of them run through one boundary, nothing that
+follows can change the pieces before it, and their ids are final.
 """
 
 from __future__ import annotations
@@ -23,10 +24,11 @@ from pyspark.sql import functions as F
 SPACE = "▁"  # stands for a blank inside pieces
 LITERAL = "\U0010fffd"  # a private-use stand-in for the character SPACE in the text itself
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
-UNKNOWN_PENALTY = 10.0
 # Bounds on a worker's memory: words remembered, and the longest of them.
 REMEMBERED_WORDS = 150_000
 REMEMBERED_CHARS = 40
+REMEMBERED_PAIRS = 500_000
+NO_PIECE = (-1, -math.inf)
 ROWS_AT_ONCE = 256  # rows whose ids a worker holds before it hands them on
 
 
@@ -37,15 +39,14 @@ class Pieces:
     scores: dict[str, tuple[int, float]]
     byte_ids: list[int]
     longest: int = 0
-    unknown: float = 0.0
     units: re.Pattern | None = None
     spelled: dict[int, bytes] = field(default_factory=dict)
     prefixes: dict[str, tuple[int, float]] = field(default_factory=dict)
+    apart: dict[tuple[str, str], bool] = field(default_factory=dict)
     joined: set[str] = field(default_factory=set)
 
     def __post_init__(self):
         self.longest = max(map(len, self.scores), default=1)
-        self.unknown = min((s for _, s in self.scores.values()), default=0.0) - UNKNOWN_PENALTY
         # Where no piece has a blank after another character, every word is a search of its own.
         inner_blank = any(SPACE in p.lstrip(SPACE) for p in self.scores)
         line_break = any("\n" in p for p in self.scores)
@@ -82,41 +83,57 @@ def load_pieces(path: str) -> Pieces:
     return Pieces(scores, byte_ids)
 
 
+def merged(text: str, pieces: Pieces) -> list[str]:
+    """The pieces of a short text after all merges: the best-ranked neighbours first, then the leftmost."""
+    parts, scores = list(text), pieces.scores
+    while True:
+        ranks = [scores.get(a + b, NO_PIECE)[1] for a, b in zip(parts, parts[1:])]
+        best = max(ranks, default=-math.inf)
+        if best == -math.inf:
+            return parts
+        at = ranks.index(best)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+
+
 def best_pieces(text: str, pieces: Pieces) -> list[int]:
-    """Ids of the pieces that make up ``text`` (blanks written as ``SPACE``) with the highest score.
+    """Ids of the pieces that the model's merges make of ``text`` (blanks written as ``SPACE``).
 
-    A character that no piece has is spelled in bytes, at ``pieces.unknown`` a
-    character. Of equally good ways to reach a position, the one whose last piece
-    is longer wins.
+    The best path to a position ends with a piece that stays apart from the piece before
+    it when the two are merged on their own; there is one such piece for each position.
+    A character that no piece has is spelled in bytes.
     """
-    look_up, longest, unknown, n = pieces.prefixes.get, pieces.longest, pieces.unknown, len(text)
+    look_up, longest, n, apart = pieces.prefixes.get, pieces.longest, len(text), pieces.apart
     ids: list[int] = []
-    # From position ``settled`` on: best score so far, and start and id of the piece that ends there.
+    # From position ``settled`` on: start and text of the piece that the best path there ends with.
     settled, window = 0, 4 * longest
-    score, start, piece = [0.0], [0], [-1]
+    start, piece = [0], [""]
     for at in range(n):
         here = at - settled
-        if here + longest >= len(score):
+        if here + longest >= len(piece):
             more = min(window, n - at) + longest
-            score += [-math.inf] * more
             start += [0] * more
-            piece += [-1] * more
-        reached = score[here]
-        if reached + unknown > score[here + 1]:
-            score[here + 1], start[here + 1], piece[here + 1] = reached + unknown, here, -1
+            piece += [None] * more
+        before = piece[here]
         for end in range(at + 1, min(n, at + longest) + 1):
-            found = look_up(text[at:end])
+            part = text[at:end]
+            found = look_up(part)
             if found is None:
                 break  # no piece begins like this
-            total = reached + found[1]
             to = end - settled
-            if total > score[to]:
-                score[to], start[to], piece[to] = total, here, found[0]
+            if found[0] < 0 or piece[to] is not None:
+                continue
+            fits = apart.get((before, part))
+            if fits is None:
+                fits = apart[before, part] = not before or merged(before + part, pieces) == [before, part]
+            if fits:
+                start[to], piece[to] = here, part
+        if piece[here + 1] is None:
+            start[here + 1], piece[here + 1] = here, ""
         if here + 1 >= window or at == n - 1:
             # Paths go on from the next position, or from a start of a piece that spans it.
             going_on = {here + 1}
             if at < n - 1:
-                going_on |= {start[q] for q in range(here + 2, here + longest + 1) if score[q] > -math.inf}
+                going_on |= {start[q] for q in range(here + 2, here + longest + 1) if piece[q] is not None}
             while len(going_on) > 1:
                 last = max(going_on)
                 going_on.remove(last)
@@ -124,17 +141,17 @@ def best_pieces(text: str, pieces: Pieces) -> list[int]:
             meet = q = going_on.pop()
             final = []
             while q:
-                spelled = [piece[q]] if piece[q] >= 0 else pieces.spell(text[settled + start[q] : settled + q])
-                final.append(spelled)
+                known = piece[q]
+                final.append([pieces.scores[known][0]] if known else pieces.spell(text[settled + start[q] : settled + q]))
                 q = start[q]
             ids += [i for some in reversed(final) for i in some]
             if at == n - 1:
                 break
             settled += meet
-            base = score[meet]
-            score = [x - base for x in score[meet:]]
             start, piece = [max(0, x - meet) for x in start[meet:]], piece[meet:]
             window = max(4 * longest, 2 * (here + 1 - meet))
+    if len(apart) > REMEMBERED_PAIRS:
+        apart.clear()
     return ids
 
 

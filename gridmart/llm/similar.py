@@ -205,8 +205,9 @@ def link_documents(
     def elements_of(texts: pd.Series) -> pd.Series:
         return pd.Series([shingle_set(w, shingle_words).tobytes() for w in word_hashes(texts)], dtype=object)
 
+    # The regions grow with the documents, so they are never broadcast.
     # A repeated id names several texts: each is a member, and the id links them.
-    documents.select(F.col("doc_id").cast("long").alias("first_id"), "text").join(members, "first_id").select(
+    documents.select(F.col("doc_id").cast("long").alias("first_id"), "text").join(members.hint("merge"), "first_id").select(
         "region", "first_id", elements_of("text").alias("elements")
     ).write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members").where("length(elements) > 0")

@@ -40,14 +40,3 @@ def repeats(rows, length: int = 100) -> dict:
         runs = int((np.diff(removed, prepend=False) & removed).sum())
         out[doc_id] = (len(data), int(removed.sum()), runs, hashlib.sha256(left).hexdigest())
     return out
-
-
-def best_score(text: str, scores: dict, unknown: float) -> float:
-    """Highest sum of piece scores over all ways to cut ``text``."""
-    best = [0.0] + [-np.inf] * len(text)
-    for end in range(1, len(text) + 1):
-        best[end] = best[end - 1] + unknown
-        for start in range(end):
-            if text[start:end] in scores:
-                best[end] = max(best[end], best[start] + scores[text[start:end]][1])
-    return best[-1]

@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+import sentencepiece
 
 from gridmart.llm import extraction, language, mixing, neighbours, pieces, quality, repeats, similar, syncmers, url_filter
 from gridmart.llm.components import connected_components
@@ -195,16 +196,23 @@ def test_forward_backward_matches_all_paths():
     assert np.allclose(language.forward_backward(evidence, starts, moves), expected)
 
 
-def test_pieces_decode_exactly_and_score_best():
-    vocabulary = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoder = pieces.Encoder(vocabulary)
-    for text in ["", "a", "  two  blanks ", "▁ itself", "日本語😀\n\n\t x", "x" * 2000, "word " * 300]:
-        assert pieces.decode(encoder.encode(text), vocabulary) == text
-    score = {i: s for i, s in vocabulary.scores.values()}
-    rng = random.Random(5)
-    for _ in range(60):
-        text = "".join(rng.choice("theand▁ir") for _ in range(rng.randrange(1, 120)))
-        assert sum(score[i] for i in pieces.best_pieces(text, vocabulary)) == brute.best_score(text, vocabulary.scores, vocabulary.unknown)
+def test_pieces_are_the_models_own_and_decode_exactly(spark, sf001):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, vocabulary = sentencepiece.SentencePieceProcessor(model_file=file), pieces.load_pieces(file)
+    encoder, rng = pieces.Encoder(vocabulary), random.Random(5)
+    texts = [r["text"] or "" for r in spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("text").collect()]
+    texts += ["", "a", "  two  blanks ", "▁ itself", "日本語😀\n\n\t x", "x" * 2000, "word " * 300, "ab" * 900]
+    texts += ["".join(rng.choice("theandir sé") for _ in range(rng.randrange(1, 400))) for _ in range(300)]
+    compared = 0
+    for text in texts:
+        ids = encoder.encode(text)
+        assert pieces.decode(ids, vocabulary) == text
+        expected = model.encode(text)
+        # The model changes some texts before it encodes them, and then decodes to another one.
+        if model.decode(expected) == text:
+            compared += 1
+            assert ids.tolist() == expected
+    assert compared > 1000
 
 
 def test_held_out_language_and_quality(spark, sf001):
