@@ -175,6 +175,28 @@ def fact_gates(spark: SparkSession, data_dir: str, box: Box = DEFAULT_BOX) -> Da
     return quality.fact_gate_report(weather_facts(spark, data_dir), box)
 
 
+def enforce_checks(spark: SparkSession, data_dir: str, reports: str) -> None:
+    """Check staging, the fact table and the default queries as a job that fails if any check does.
+
+    Each report is stored below the new folder ``reports`` first, all of them before any
+    failure is raised.
+    """
+    failures = []
+    for name, report in (("staging_gates", staging_gates), ("fact_gates", fact_gates), ("check_report", check_report)):
+        try:
+            quality.store_and_enforce(report(spark, data_dir), f"{reports.rstrip('/')}/{name}", name)
+        except quality.QualityCheckError as failure:
+            failures.append(failure)
+    if failures:
+        raise quality.QualityCheckError("; ".join(map(str, failures)), [f for failure in failures for f in failure.failed])
+
+
+def require_months(spark: SparkSession, data_dir: str, reports: str, first=(2023, 10), last=(2024, 4)) -> None:
+    """Store which months of a range are published, then fail if one is not."""
+    month_availability_check(spark, data_dir, first, last).write.parquet(reports)
+    archive.ensure_available(spark.read.parquet(reports))
+
+
 DEFAULT_SQL_CHECKS = (
     quality.SqlCheck("row_count", "SELECT COUNT(ts) FROM weather_facts", "gt", 10000),
     quality.SqlCheck(

@@ -231,6 +231,17 @@ def raise_if_failed(report: DataFrame, what: str) -> None:
         raise QualityCheckError(f"{what}: {len(failed)} check(s) failed: {names}", failed)
 
 
+def store_and_enforce(report: DataFrame, path: str, what: str) -> DataFrame:
+    """Write a report to the new folder ``path``, then raise if any of its checks failed.
+
+    Returns the stored report, so that its checks run once.
+    """
+    report.coalesce(1).write.parquet(path)
+    written = report.sparkSession.read.parquet(path)
+    raise_if_failed(written, what)
+    return written
+
+
 def _gate_rows_sql(source: str, keys: str) -> str:
     checks = [
         ("row_count", "coalesce(n, 0)", "10000.0", "coalesce(n, 0) > 10000"),

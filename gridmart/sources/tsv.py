@@ -28,6 +28,10 @@ STAGING_TEXT_SCHEMA = T.StructType(
 )
 
 
+# A decimal number, with an exponent if need be, or one of the names of what is not a finite one.
+NUMBER = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*$"
+
+
 def export_tsv(staging: DataFrame, path: str, value_column: str) -> None:
     """Write ``lat, lon, time0, value`` as headerless TSV files under ``path``."""
     v = F.col(value_column)
@@ -68,6 +72,9 @@ def _parse(raw, dtype: T.DataType, name: str, empty_as_null: bool):
     empty = raw.isNull() | (raw == "")
     if isinstance(dtype, T.TimestampNTZType):
         parsed = F.when(~empty, F.to_timestamp_ntz(raw, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]")))
+    elif isinstance(dtype, (T.FloatType, T.DoubleType)):
+        # Spark would also take letters after a number, such as 3.5f.
+        parsed = F.when(~empty & raw.rlike(NUMBER), raw.try_cast(dtype))
     else:
         parsed = F.when(~empty, raw.try_cast(dtype))
     bad = ~empty & parsed.isNull()
@@ -93,19 +100,14 @@ def bulk_load_tsv(
 ) -> DataFrame:
     """Append headerless TSV files to a typed Parquet table, all or nothing.
 
-    Lines are read as text fields (a wrong field count fails in ``FAILFAST``
-    mode), each field is parsed to its declared type in the same job that
-    writes, and the appended table is returned.
+    Every line must have one field for each column, a blank one too. Each field is parsed
+    to its declared type in the same job that writes, and the appended table is returned.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = (
-        spark.read.schema(text_schema)
-        .option("sep", "\t")
-        .option("header", "false")
-        .option("mode", "FAILFAST")
-        .option("quote", "")
-        .csv(source)
-    )
+    fields = F.split("value", "\t", -1)
+    count = F.size(fields)
+    wrong = F.raise_error(F.concat(F.lit(f"{len(schema)} fields expected, found "), count.cast("string")))
+    lines = spark.read.text(source).select(F.when(count == len(schema), fields).otherwise(wrong).alias("fields"))
+    raw = lines.select(*[F.col("fields")[i].alias(f.name) for i, f in enumerate(schema.fields)])
     typed = raw.select(
         *[_parse(F.col(f.name), f.dataType, f.name, empty_as_null) for f in schema.fields]
     )

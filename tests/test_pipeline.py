@@ -316,3 +316,14 @@ def test_readers_keep_the_layout_they_began_with(spark, sf001):
     expected = facts.count() + day.count()
     assert before.count() == expected and again.facts().count() == expected + day.count()
     assert FactTable(spark, table.path).facts().exceptAll(again.facts()).count() == 0
+
+
+def test_check_jobs_store_their_reports_before_they_fail(spark, sf001):
+    reports = new_work_dir(spark, "t-reports")
+    with pytest.raises(load.QualityCheckError, match="polar_snow") as error:
+        jobs.enforce_checks(spark, sf001, f"{reports}/checks")
+    stored = {name: spark.read.parquet(f"{reports}/checks/{name}") for name in ("staging_gates", "fact_gates", "check_report")}
+    assert len(error.value.failed) == sum(report.where("not passed").count() for report in stored.values())
+    with pytest.raises(MonthNotPublished, match="2024-04"):
+        jobs.require_months(spark, sf001, f"{reports}/months")
+    assert spark.read.parquet(f"{reports}/months").count() == 7

@@ -130,6 +130,17 @@ def test_tsv_round_trip_and_bulk_load(spark):
     assert loaded.count() == 5
 
 
+@pytest.mark.parametrize("line", ["", "3.5f\t1\t2024-01-01 00:00:00\t1", "1\t1\t2024-01-01 00:00:00\t1d", "1\t1", "1\t1\t2024-01-01 00:00:00\t1\t"])
+def test_one_bad_line_fails_the_bulk_load(spark, line):
+    # Made-up lines, of which only the second is wrong.
+    work, good = new_work_dir(spark, "t-lines"), "1.5\t-2e1\t2024-01-01 00:00:00\t.5"
+    spark.createDataFrame([(good,), (line,), (good,)], "value string").coalesce(1).write.text(f"{work}/in")
+    with pytest.raises(BulkLoadError):
+        bulk_load_tsv(spark, f"{work}/in", f"{work}/target")
+    spark.createDataFrame([(good,)], "value string").write.text(f"{work}/good")
+    assert bulk_load_tsv(spark, f"{work}/good", f"{work}/target").count() == 1
+
+
 def test_bulk_load_is_all_or_nothing(spark):
     work = new_work_dir(spark, "t-bad")
     spark.createDataFrame([("1.0\t2.0\t2024-01-01 00:00:00\t3.0",), ("1.0\t2.0\tnot-a-time\t3.0",)], "line string") \
