@@ -77,10 +77,10 @@ def test_marker_triggers_each_month_once(spark):
     spark.createDataFrame(listing[:1] + listing[2:], ARCHIVE_OBJECTS_SCHEMA).coalesce(1).write.parquet(f"{work}/in/a")
     started = []
     stream = spark.readStream.schema(ARCHIVE_OBJECTS_SCHEMA).parquet(f"{work}/in/*")
-    start_marker_trigger(stream, f"{work}/state", f"{work}/ckpt", lambda y, m: started.append((y, m))).awaitTermination()
+    start_marker_trigger(stream, f"{work}/state", f"{work}/ckpt", started.extend).awaitTermination()
     spark.createDataFrame(listing[1:2], ARCHIVE_OBJECTS_SCHEMA).coalesce(1).write.parquet(f"{work}/in/b")
     stream = spark.readStream.schema(ARCHIVE_OBJECTS_SCHEMA).parquet(f"{work}/in/*")
-    start_marker_trigger(stream, f"{work}/state", f"{work}/ckpt", lambda y, m: started.append((y, m))).awaitTermination()
+    start_marker_trigger(stream, f"{work}/state", f"{work}/ckpt", started.extend).awaitTermination()
     assert started == [(2024, 1)]
     got = [tuple(r) for r in triggered_months(spark, f"{work}/state").collect()]
     assert got == [(2024, 1, "2024/01/main.nc", datetime(2024, 2, 5))]
