@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, time
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +20,8 @@ from gridmart.functions.columns import in_box, in_month
 from gridmart.operators import assembly, audits, layout, merge, quality, repair, staging
 from gridmart.operators.layout import FactTable
 from gridmart.operators.versions import current_version
-from gridmart.plans import climate, forecast, load, modes, pressure, storms, tiles, warming, weibull, wind
-from gridmart.session import new_work_dir
+from gridmart.plans import analogues, climate, daily, forecast, load, modes, pressure, regions, storms, tiles, warming, weibull, wind
+from gridmart.session import new_work_dir, stored
 from gridmart.settings import ARCHIVE_VARIABLES, DEFAULT_BOX, FACT_VARIABLES, Box
 from gridmart.sources import archive, frames, tsv
 from gridmart.sources.tables import (
@@ -352,6 +352,27 @@ def tsv_export(
     return tsv.read_tsv(spark, path)
 
 
+# --- regions, analogues and typical years -----------------------------------------------
+
+
+def wind_storms(spark: SparkSession, data_dir: str, threshold: float = 15.0, step_hours: int = 3) -> DataFrame:
+    """Every wind storm; the cells that it hit are written to the work folder."""
+    cells = stored(regions.storm_cells(weather_facts(spark, data_dir), threshold, step_hours), "storm-cells")
+    return regions.storm_summary(cells, step_hours)
+
+
+def prospect_areas(spark: SparkSession, data_dir: str, least_density: float = 400.0) -> DataFrame:
+    return regions.prospect_areas(weather_facts(spark, data_dir), cell_values(spark, data_dir), least_density)
+
+
+def weather_analogues(spark: SparkSession, data_dir: str, count: int = 5, least_age_hours: int = 24) -> DataFrame:
+    return analogues.weather_analogues(weather_facts(spark, data_dir), count, least_age_hours)
+
+
+def typical_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warming.typical_months(temperature_history(spark, data_dir))
+
+
 # --- grid blocks --------------------------------------------------------------------
 
 
@@ -501,3 +522,11 @@ def backfill_months(spark: SparkSession, data_dir: str, first=(2023, 11), last=(
         first,
         last,
     )
+
+
+def daily_update(spark: SparkSession, data_dir: str, at: time = daily.RUN_TIME) -> DataFrame:
+    """Outcome of every daily run that found newly published files, one row per run and month."""
+    cells = cell_values(spark, data_dir)
+    runs = daily.due_runs(cells, at)
+    wh = warehouse_with_facts(spark, data_dir, "daily", sorted({(run.year, run.month) for run in runs}))
+    return daily.daily_updates(spark, cells, wh, runs)

@@ -8,7 +8,9 @@ append into those months' partitions. Key columns compare numerically
 
 from __future__ import annotations
 
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -114,14 +116,21 @@ def insert_if_absent(table: FactTable, rows: DataFrame, batch_path: str, resume:
     return MergeResult(batch, count, months)
 
 
-def upsert_latest(table: FactTable, rows: DataFrame, work_path: str) -> MergeResult:
+def upsert_latest(table: FactTable, rows: DataFrame, work_path: str, resume: bool = False) -> MergeResult:
     """Replace stored rows by new rows with the same key and add new keys.
 
     Only the partitions of the touched months are rewritten: their merged
     content is materialised under ``work_path`` and then swapped in with a
     dynamic partition overwrite.
+
+    With ``resume``, an earlier run that stopped after it had merged the months is taken up
+    again: what it merged is swapped in, whatever state the stop left the partitions in.
     """
     spark = rows.sparkSession
+    if resume and path_exists(spark, f"{work_path}/merged/_SUCCESS"):
+        table.overwrite_partitions(spark.read.schema(FACT_SCHEMA).parquet(f"{work_path}/merged"))
+        unique = spark.read.schema(FACT_SCHEMA).parquet(f"{work_path}/rows")
+        return MergeResult(unique, unique.count(), keys_and_months(unique))
     unique = _materialize_unique(rows, f"{work_path}/rows")
     months = keys_and_months(unique)
     table.ensure_own(months)
@@ -133,6 +142,16 @@ def upsert_latest(table: FactTable, rows: DataFrame, work_path: str) -> MergeRes
     return MergeResult(unique, unique.count(), months)
 
 
+def revision_counts(stored: DataFrame, rows: DataFrame) -> tuple[int, int]:
+    """How many of the rows have a new key, and how many differ in a measure from the stored row."""
+    old = stored.select(*FACT_KEY, *[F.col(m).alias(f"old_{m}") for m in FACT_MEASURES], F.lit(True).alias("known"))
+    differs = reduce(operator.or_, [~same_value(F.col(m), F.col(f"old_{m}")) for m in FACT_MEASURES])
+    found = rows.join(old, list(FACT_KEY), "left").agg(
+        F.count_if(F.col("known").isNull()), F.count_if(F.col("known") & differs)
+    )
+    return tuple(found.first())
+
+
 def skipped_conflicts(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """Keys a first-write-wins insert would skip although a measure differs.
 

@@ -75,6 +75,8 @@ LOG_SCHEMA = T.StructType(
 
 # What a missing value inside the box does to a load.
 MISSING_CHOICES = ("error", "null", "quarantine")
+# The check that fails where a variable has missing values.
+NO_MISSING = "no_missing_values"
 
 
 @dataclass(frozen=True)
@@ -262,6 +264,33 @@ def archive_load(
     return load_staged(spark, staged, wh, StartedLoad(year, month, load_id, files.newest), variables, box, eras, missing)
 
 
+def check_staged(
+    spark: SparkSession,
+    staged: DataFrame,
+    wh: Warehouse,
+    year: int,
+    month: int,
+    variables: Sequence[str] = FACT_VARIABLES,
+    box: Box = DEFAULT_BOX,
+    refuse_missing: bool = True,
+) -> tuple[DataFrame, DataFrame, list[dict]]:
+    """Replace a month's staging tables and run their checks: staged rows, stored report, failed checks.
+
+    With ``refuse_missing``, each variable with a NaN or NULL value is a failed check too.
+    """
+    write_staging(staged, wh.root, year, month)
+    staged = read_staging(spark, wh.root, year, month)
+    report = write_report(
+        staging_gate_report(staged, months_frame(spark, [(year, month)]), variables, box),
+        f"{wh.reports}/staging_gates/month={year:04d}-{month:02d}",
+    )
+    absent = staged.where(~is_number("value")).groupBy("variable").count().collect() if refuse_missing else []
+    return staged, report, failed_checks(report) + [
+        {"variable": r["variable"], "check_name": NO_MISSING, "observed": float(r["count"]), "expected": 0.0, "passed": False}
+        for r in absent
+    ]
+
+
 @dataclass(frozen=True)
 class StartedLoad:
     """A load whose start is in the log."""
@@ -295,27 +324,14 @@ def load_staged(
     elif missing == "quarantine":
         staged, quarantined = quarantine_split(staged)
         quarantined.write.mode("overwrite").parquet(quarantine_path(wh, year, month))
-    write_staging(staged, wh.root, year, month)
-    staged = read_staging(spark, wh.root, year, month)
-
+    staged, report, failures = check_staged(spark, staged, wh, year, month, variables, box, missing == "error")
     tag = f"{year:04d}-{month:02d}"
-    report = write_report(
-        staging_gate_report(staged, months_frame(spark, [(year, month)]), variables, box),
-        f"{wh.reports}/staging_gates/month={tag}",
-    )
-    absent = (
-        staged.where(~is_number("value")).groupBy("variable").count().collect()
-        if missing == "error"
-        else []
-    )
-    failed = failed_checks(report)
-    if failed or absent:
-        problems = [f"{r['variable']}: {r['check_name']} observed {r['observed']}" for r in failed]
-        problems += [f"{r['variable']}: {r['count']} NaN or NULL value(s)" for r in absent]
-        failures = failed + [
-            {"variable": r["variable"], "check_name": "no_missing_values", "observed": float(r["count"]),
-             "expected": 0.0, "passed": False}
-            for r in absent
+    if failures:
+        problems = [
+            f"{f['variable']}: {f['observed']:.0f} NaN or NULL value(s)"
+            if f["check_name"] == NO_MISSING
+            else f"{f['variable']}: {f['check_name']} observed {f['observed']}"
+            for f in failures
         ]
         write_log(spark, wh, year, month, load_id, "failed", as_of)
         raise LoadFailed(f"load of {tag} stopped before the fact table: " + "; ".join(problems), failures)
@@ -389,7 +405,7 @@ def pending_gates(
     )
     failed += [
         {"year": r["year"], "month": r["month"], "variable": r["variable"],
-         "check_name": "no_missing_values", "observed": float(r["count"]), "expected": 0.0, "passed": False}
+         "check_name": NO_MISSING, "observed": float(r["count"]), "expected": 0.0, "passed": False}
         for r in missing
     ]
     return failed

@@ -17,7 +17,7 @@ from gridmart.session import stored
 MSLP = "air_pressure_at_mean_sea_level"
 
 
-def _line_index(facts: DataFrame, column: str) -> DataFrame:
+def line_index(facts: DataFrame, column: str) -> DataFrame:
     """Each grid line's coordinate and its place in ascending order, from 0."""
     lines = facts.select(column).where(F.col(column).isNotNull()).distinct()
     # The window runs over one row per grid line, not over the facts.
@@ -32,8 +32,8 @@ def pressure_lows(facts: DataFrame, min_neighbours: int = 3) -> DataFrame:
     travel through the nine-way spread; the coordinates are looked up again
     from the line indexes after the aggregate.
     """
-    lat_idx = _line_index(facts, "lat")
-    lon_idx = _line_index(facts, "lon")
+    lat_idx = line_index(facts, "lat")
+    lon_idx = line_index(facts, "lon")
     rows = (
         facts.select("ts", "lat", "lon", F.col(MSLP).alias("p"))
         .join(lat_idx, "lat")

@@ -95,3 +95,49 @@ h AS (
 SELECT lat, lon, min(day) AS start_day, max(day) AS end_day, count(*) AS days, max(peak) AS peak_temperature
 FROM h GROUP BY lat, lon, run HAVING count(*) >= 3
 """
+
+
+def typical_months(history: DataFrame) -> DataFrame:
+    """A typical temperature series: for each cell and calendar month, the rows of its most typical year.
+
+    That is the year whose daily means are spread most like those of all years: the mean gap
+    between the two cumulative distributions, taken at the year's own days, is the smallest.
+    Ties go to the earliest year. Only years with a valid mean on every day of the month can
+    be chosen; a month without such a year has no rows.
+    """
+    month, year = F.month("day").alias("month"), F.year("day").alias("year")
+    daily = (
+        history.where(is_number(T2M))
+        .groupBy(*CELL, F.to_date("ts").alias("day"))
+        .agg(F.avg(F.col(T2M).cast("double")).alias("mean"))
+        .select(*CELL, "day", month, year, "mean")
+    )
+    # A window holds one cell's days of one calendar month.
+    over_all = F.cume_dist().over(Window.partitionBy(*CELL, "month").orderBy("mean"))
+    within_year = F.cume_dist().over(Window.partitionBy(*CELL, "month", "year").orderBy("mean"))
+    years = (
+        daily.withColumn("gap", F.abs(over_all - within_year))
+        .groupBy(*CELL, "month", "year")
+        .agg(F.round(F.avg("gap"), 9).alias("distance"), F.count("*").alias("days"), F.max(F.day(F.last_day("day"))).alias("length"))
+        .where("days = length")
+    )
+    chosen = years.groupBy(*CELL, "month").agg(F.min(F.struct("distance", "year"))["year"].alias("year"))
+    dated = history.withColumn("month", F.month("ts")).withColumn("year", F.year("ts"))
+    return dated.join(chosen, [*CELL, "month", "year"], "left_semi").select("ts", *CELL, T2M)
+
+
+# Rows of the year whose daily means are spread most like all years', per cell and calendar month.
+TYPICAL_MONTHS_SQL = """
+WITH d AS (
+  SELECT lat, lon, ts::DATE AS day, month(ts) AS m, year(ts) AS y, avg(air_temperature_at_2_metres::DOUBLE) AS t
+  FROM temperature_history WHERE NOT isnan(air_temperature_at_2_metres) GROUP BY ALL),
+g AS (
+  SELECT *, cume_dist() OVER (PARTITION BY lat, lon, m ORDER BY t) AS f, cume_dist() OVER (PARTITION BY lat, lon, m, y ORDER BY t) AS g
+  FROM d),
+c AS (
+  SELECT lat, lon, m, y, round(avg(abs(f - g)), 9) AS distance FROM g
+  GROUP BY lat, lon, m, y HAVING count(*) = max(day(last_day(day)))),
+k AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY lat, lon, m ORDER BY distance, y) = 1)
+SELECT h.ts, h.lat, h.lon, h.air_temperature_at_2_metres
+FROM temperature_history h JOIN k ON h.lat = k.lat AND h.lon = k.lon AND month(h.ts) = k.m AND year(h.ts) = k.y
+"""
