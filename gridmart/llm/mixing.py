@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from gridmart.session import new_work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
-WORD_WITH_SPACE = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"
 WEIGHTS = (3.0, 1.0, 2.0)
 BUDGET_SHARE = 1.5
 MAX_EPOCHS = 2.0
@@ -143,22 +142,17 @@ def mix(
 def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
     """The mix itself: the columns of ``documents``, a row per repetition.
 
-    A document taken in part keeps its first words, with the blanks between them
-    as they were. ``settings`` are those of :func:`mix`. If ``n_chars`` is a column,
-    it is set to the length of the text that the row holds.
+    Documents are only taken whole. The one that a source's target ends in is taken once
+    more if at least half of it is due, so a source's sum differs from its target by less
+    than a document. ``settings`` are those of :func:`mix`.
     """
     taken = (
         mix(documents, **settings)
         .where("taken > 0")
         .groupBy("doc_id", "source", "text_hash")
-        .agg(F.max("size").alias("_size"), F.sum("taken").alias("_taken"), F.count("*").alias("_rows"))
-        .select(
-            F.col("doc_id").alias("_id"),
-            F.col("source").alias("_source"),
-            F.col("text_hash").alias("_hash"),
-            "_size",
-            "_taken",
-        )
+        .agg(F.round(F.sum("taken") / F.max("size")).cast("int").alias("_copies"))
+        .where("_copies > 0")
+        .select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_hash").alias("_hash"), "_copies")
     )
     one_each = documents.withColumn("_text_hash", F.xxhash64("text")).dropDuplicates(
         ["doc_id", "source", "_text_hash"]
@@ -168,12 +162,5 @@ def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
         & F.col("source").eqNullSafe(F.col("_source"))
         & (F.col("_text_hash") == F.col("_hash"))
     )
-    copies = F.ceil(F.col("_taken") / F.col("_size")).cast("int")
-    repeated = one_each.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
-    left = (F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")).cast("int")
-    words = F.regexp_extract_all("text", F.lit(WORD_WITH_SPACE), F.lit(0))
-    text = F.when(left >= F.col("_size"), F.col("text")).otherwise(F.array_join(F.slice(words, 1, left), ""))
-    mixed = repeated.withColumn("text", text)
-    if "n_chars" in documents.columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return mixed.select(*documents.columns)
+    repeated = one_each.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    return repeated.select(*documents.columns)

@@ -5,13 +5,15 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import re
 
 import numpy as np
 import pytest
 import sentencepiece
+import xxhash
 
 from gridmart.llm import extraction, language, mixing, neighbours, pieces, quality, repeats, similar, syncmers, url_filter
-from gridmart.llm.components import connected_components
+from gridmart.operators.components import connected_components
 
 from . import brute
 
@@ -82,8 +84,20 @@ def test_water_filling_caps_sources_and_meets_targets(spark):
     )
     assert (abs(by_source["taken"] - by_source["target"]) <= 1).all()
     assert (by_source["target"] <= 2 * by_source["source_size"] + 1e-6).all()
-    mixed = mixing.mixed_documents(spark.createDataFrame(rows, DOCUMENTS))
-    assert mixed.selectExpr("sum(regexp_count(text, '[^ ]+'))").first()[0] == found["taken"].sum()
+
+
+def test_mixed_documents_are_whole(spark):
+    # Made-up texts; one source is a single long document.
+    rows = [(i, f"{i} " * (1 + i % 90), "abc"[i % 3], 0) for i in range(600)] + [(700, "long " * 5000, "d", 0), (701, None, "a", 0)]
+    table = spark.createDataFrame(rows, DOCUMENTS)
+    mixed = mixing.mixed_documents(table).toPandas()
+    given = {row[0]: row for row in rows}
+    assert all(given[row[0]] == tuple(row) for row in mixed.itertuples(index=False))
+    assert mixed.groupby("doc_id").size().max() <= 2
+    targets = mixing.mix(table).select("source", "target").distinct().toPandas().set_index("source")["target"]
+    sums = mixed["text"].str.split().str.len().groupby(mixed["source"]).sum()
+    assert (abs(sums.reindex(targets.index).fillna(0) - targets)[["a", "b", "c"]] <= 90).all()
+    assert abs(sums.get("d", 0) - targets["d"]) <= 5000
 
 
 def test_search_finds_nine_in_ten_and_ranks_exactly(spark):
@@ -148,6 +162,50 @@ def test_fingerprints_agree_on_equal_texts_only(spark):
     assert found[0] == found[3] == found[4] == 1 and found[1] == found[5] == 0 and 0.15 < found[2] < 0.55
 
 
+def plain_anchors(text: str | None, k: int) -> list[tuple[int, int]]:
+    """Positions of the closed syncmers, of the first and of the last run, and what the runs say."""
+    units = []
+    for word in re.findall(r"[^\x20\x09-\x0D]+", text or ""):
+        units += [word] if len(word) <= syncmers.LONGEST_WORD else list(word)
+    if len(units) < k:
+        return [(0, tuple(units))] if units else []
+    order = {u: xxhash.xxh64_intdigest(u.encode(), 42) for u in units}
+    rank = [v - 2**64 if v >= 2**63 else v for v in (order[u] for u in units)]
+    runs = range(len(units) - k + 1)
+    edge = lambda i: min(rank[i], rank[i + k - 1]) <= min(rank[i + 1 : i + k - 1])
+    return [(i, tuple(units[i : i + k])) for i in runs if edge(i) or i in (0, runs[-1])]
+
+
+def test_anchors_match_a_plain_version(spark):
+    rng = random.Random(8)
+    # Made-up texts, with overlong words among short ones.
+    texts = [" ".join(rng.choice(["a", "bc", "é", "x" * 32, "y" * 33, "词语" * 20]) for _ in range(n)) for n in (1, 4, 5, 6, 40, 200)]
+    texts += [None, "", " \t\n", "漢字" * 50, "\x0b a\rb c\fd  e "]
+    table = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    for row in syncmers.with_anchors(table, "text", "found").collect():
+        plain = plain_anchors(row["text"], syncmers.RUN_WORDS)
+        assert [a["position"] for a in row["found"]] == [p for p, _ in plain]
+        assert len({a["hash"] for a in row["found"]}) == len({run for _, run in plain})
+    assert syncmers.with_sketches(table.limit(0), {"text": "s"}).count() == 0
+
+
+def test_fingerprints_see_small_changes_and_texts_without_blanks(spark):
+    rng = random.Random(9)
+    chinese = ["".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(800)) for _ in range(2)]
+    words = [f"w{rng.randrange(5000)}" for _ in range(20_000)]
+    rows = [(chinese[0], chinese[0][:400] + chinese[1][400:]), (chinese[0], chinese[1])]
+    rows += [(" ".join(words), " ".join([*words[:i], "changed", *words[i + 1 :]])) for i in (0, 1, 777, 19_998, 19_999)]
+    rows += [(" ".join(words), "one more " + " ".join(words))]
+    table = spark.createDataFrame(rows, "left string, right string")
+    own, other = syncmers.F.col("l"), syncmers.F.col("r")
+    found = syncmers.with_sketches(table, {"left": "l", "right": "r"}).select(
+        syncmers.likeness(own, other), syncmers.fingerprint(own) == syncmers.fingerprint(other)
+    ).collect()
+    near = [r[0] for r in found]
+    assert 0.25 < near[0] < 0.4 and near[1] == 0 and all(0.99 < n < 1 for n in near[2:])
+    assert not any(r[1] for r in found)
+
+
 def test_article_without_its_surroundings():
     page = (
         "<html><head><title>T</title><script>var a='<p>no</p>'</script></head><nav><a href=x>Menu</a></nav>"
