@@ -14,8 +14,9 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
     A node may be of any type that can be ordered, structs included. Each round hangs the
     larger neighbours of a node, then the smaller ones, on the smallest of them, until every
     node hangs on its component's smallest node. No node's neighbours are ever gathered in
-    one place. Each round is written to the shared work folder, so a lost executor costs at
-    most one round. Edges with a null and edges from a node to itself are left out.
+    one place, and no table of nodes is broadcast. Each round is written to the shared work
+    folder, so a lost executor costs at most one round. Edges with a null and edges from a
+    node to itself are left out.
     """
     spark = edges.sparkSession
     folder = new_work_dir(spark, "components")
@@ -33,9 +34,9 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
         both = links.union(links.select("low", "high")).toDF("at", "to")
         smallest = both.groupBy("at").agg(F.min("to").alias("least"))
         smallest = smallest.select(F.col("at").alias("of"), F.least("at", "least").alias("least"))
-        larger = both.where("to > at").join(smallest, F.col("at") == F.col("of")).select("to", "least").toDF("high", "low")
+        larger = both.where("to > at").join(smallest.hint("merge"), F.col("at") == F.col("of")).select("to", "least").toDF("high", "low")
         roots = larger.groupBy(F.col("high").alias("of")).agg(F.min("low").alias("least"))
-        onward = larger.join(roots, F.col("high") == F.col("of")).select("low", "least").toDF("high", "low")
+        onward = larger.join(roots.hint("merge"), F.col("high") == F.col("of")).select("low", "least").toDF("high", "low")
         before = state
         links, state = stored(roots.toDF("high", "low").union(onward), step := step + 1)
     roots = links.select(F.col("low").alias("node")).distinct()

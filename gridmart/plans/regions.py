@@ -27,13 +27,13 @@ def touching(rows: DataFrame, node: str, offsets: tuple, same: tuple = ()) -> Da
         *same, (F.col("lat_idx") + F.col("move.i")).alias("lat_idx"), (F.col("lon_idx") + F.col("move.j")).alias("lon_idx"), "a"
     )
     there = rows.select(*same, "lat_idx", "lon_idx", F.col(node).alias("b"))
-    return moved.join(there, [*same, "lat_idx", "lon_idx"]).select("a", "b").distinct()
+    return moved.join(there.hint("merge"), [*same, "lat_idx", "lon_idx"]).select("a", "b").distinct()
 
 
 def with_region(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add ``region``, the smallest node connected to the row's own, which may be itself."""
     found = connected_components(links).withColumnRenamed("node", node)
-    return rows.join(found, node, "left").withColumn("region", F.coalesce("component", node)).drop("component")
+    return rows.join(found.hint("merge"), node, "left").withColumn("region", F.coalesce("component", node)).drop("component")
 
 
 def seconds(ts: str | Column) -> Column:

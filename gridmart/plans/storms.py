@@ -38,6 +38,9 @@ def low_links(lows: DataFrame, step_hours: float = 3, reach_km: float = 300) ->
     A low chooses the nearest low of the next step and of the one before; of equally near
     ones, that with the lower pressure, then the smaller latitude, then longitude. Only
     pairs within reach count, so a low is compared with those in the cubes around it.
+
+    Tables of lows take up to a hundred times more memory than on disk, which Spark judges
+    them by. Here and below they are therefore joined by sorting, and never broadcast.
     """
     place = F.struct(*LOW).alias("low")
     side = reach_km + 0.001
@@ -46,12 +49,12 @@ def low_links(lows: DataFrame, step_hours: float = 3, reach_km: float = 300) ->
     earlier = earlier.withColumn("next_ts", F.col("low.ts") + step).toDF("before", "before_pressure", "cube", "next_ts")
     later = lows.select(place, "pressure", cube(F.col("lat"), F.col("lon"), side).alias("cube"), F.col("ts").alias("next_ts"))
     metres = F.round(1000 * great_circle_km(F.col("before.lat"), F.col("before.lon"), F.col("low.lat"), F.col("low.lon"), EARTH_KM))
-    pairs = later.join(earlier, ["next_ts", "cube"]).withColumn("metres", metres).where(F.col("metres") <= reach_km * 1000)
+    pairs = later.join(earlier.hint("merge"), ["next_ts", "cube"]).withColumn("metres", metres).where(F.col("metres") <= reach_km * 1000)
     by_successor = F.struct("metres", "pressure", "low.lat", "low.lon", "low")
     by_predecessor = F.struct("metres", "before_pressure", "before.lat", "before.lon", "before")
     successors = pairs.groupBy("before").agg(F.min(by_successor)["low"].alias("low"))
     predecessors = pairs.groupBy("low").agg(F.min(by_predecessor)["before"].alias("before"))
-    return successors.join(predecessors, ["low", "before"])
+    return successors.join(predecessors.hint("merge"), ["low", "before"])
 
 
 def first_of_chain(links: DataFrame) -> DataFrame:
@@ -63,7 +66,7 @@ def first_of_chain(links: DataFrame) -> DataFrame:
     known = stored(links.select("low", F.col("before").alias("first")), "chains")
     while True:
         further = known.select(F.col("low").alias("first"), F.col("first").alias("further"))
-        joined = stored(known.join(further, "first", "left"), "chains")
+        joined = stored(known.join(further.hint("merge"), "first", "left"), "chains")
         if not joined.where("further is not null").limit(1).count():
             return known
         known = joined.select("low", F.coalesce("further", "first").alias("first"))
@@ -76,7 +79,7 @@ def storm_tracks(facts: DataFrame, step_hours: float = 3, reach_km: float = 300)
     """
     lows = stored(pressure_lows(facts).select(*LOW, "pressure"), "lows")
     firsts = first_of_chain(low_links(lows, step_hours, reach_km))
-    whole = lows.withColumn("low", F.struct(*LOW)).join(firsts, "low", "left")
+    whole = lows.withColumn("low", F.struct(*LOW)).join(firsts.hint("merge"), "low", "left")
     end = F.max(F.col("low"))
     tracks = whole.groupBy(F.coalesce("first", "low").alias("start")).agg(
         end.alias("end"), F.count("*").alias("steps"), F.min("pressure").alias("min_pressure")

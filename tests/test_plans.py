@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from gridmart import jobs
+from gridmart.operators.components import connected_components
 from gridmart.operators.layout import FactTable
-from gridmart.session import new_work_dir
+from gridmart.plans import storms
+from gridmart.session import new_work_dir, stored
 from gridmart.sources.tables import weather_facts
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
@@ -56,3 +58,10 @@ def test_assembly_is_one_exchange_and_a_broadcast(spark, sf001):
     assert plan.count("Exchange hashpartitioning") == 1
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert "PushedFilters: [" in plan and "In(variable" in plan
+
+
+def test_lows_and_links_are_never_broadcast(spark):
+    lows = stored(spark.range(9).selectExpr("timestamp_ntz'2024-01-01 00:00:00' AS ts", "id * 1D AS lat", "0D AS lon", "1F AS pressure"))
+    links = storms.low_links(lows)
+    assert "SortMergeJoin" in _plan(links) and "BroadcastHashJoin" not in _plan(links)
+    assert "BroadcastHashJoin" not in _plan(connected_components(links, "low", "before"))
