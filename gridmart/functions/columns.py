@@ -151,3 +151,15 @@ def timestamp_text(ts: str | Column) -> Column:
     return F.when(ts.isNull(), F.lit(None)).when(us == 0, base).otherwise(
         F.concat(base, F.lit("."), F.lpad(us.cast("string"), 6, "0"))
     )
+
+
+def hour_marks(ts: str | Column) -> Column:
+    """An aggregate for the rows of one month: how many hours of the month they lie in.
+
+    Rows as many as their hours are all at different times. This needs a few numbers a
+    group, which can be gathered before any shuffle, where a distinct count needs every row.
+    """
+    hour = (F.dayofmonth(ts) - 1) * 24 + F.hour(ts)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hour % 64)
+    words = [F.bit_or(F.when(F.floor(hour / 64) == i, bit)) for i in range(12)]
+    return sum((F.coalesce(F.bit_count(w), F.lit(0)) for w in words[1:]), F.coalesce(F.bit_count(words[0]), F.lit(0)))

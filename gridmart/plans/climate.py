@@ -11,10 +11,10 @@ as the inputs; the tests compare the DataFrame plans against it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmart.functions.columns import in_box, is_number, is_valid, valid_or_null
+from gridmart.functions.columns import hour_marks, in_box, is_number, is_valid, valid_or_null
 from gridmart.operators.versions import current_version, distinct_rows
 from gridmart.session import stored
 from gridmart.settings import DEFAULT_BOX, FACT_KEY, FACT_MEASURES, WIND_COLUMNS, Box
@@ -22,6 +22,7 @@ from gridmart.settings import DEFAULT_BOX, FACT_KEY, FACT_MEASURES, WIND_COLUMNS
 T2M = "air_temperature_at_2_metres"
 DEW = "dew_point_temperature_at_2_metres"
 MSLP = "air_pressure_at_mean_sea_level"
+MONTH = ("variable", "year", "month")
 
 
 def _mean(c: str, fill_aware: bool = False):
@@ -287,24 +288,33 @@ def frost_steps(cells: DataFrame, variable: str = T2M, freezing_k: float = 273.1
     )
 
 
-def raw_monthly_means(cells: DataFrame) -> DataFrame:
-    """Per variable, month and cell: valid steps, mean, minimum and maximum."""
-    rows = _current_distinct(cells)
+def _monthly_means(rows: DataFrame, *more: Column) -> DataFrame:
     v = F.when(is_valid("value"), F.col("value"))
-    return rows.groupBy(
-        "variable",
-        F.year("time0").alias("year"),
-        F.month("time0").alias("month"),
-        "lat",
-        "lon",
-    ).agg(
+    return rows.groupBy(*MONTH, "lat", "lon").agg(
         F.count(v).alias("valid_steps"),
         F.avg(v.cast("double")).alias("mean_value"),
         F.min(v).alias("min_value"),
         F.max(v).alias("max_value"),
+        *more,
     )
 
 
+def raw_monthly_means(cells: DataFrame) -> DataFrame:
+    """Per variable, month and cell: valid steps, mean, minimum and maximum.
+
+    Only in the months of a variable where some cell has several rows within an hour are
+    rows compared, to leave out the repeated ones. All others are summed up where they are read.
+    """
+    month = [F.year("time0").alias("year"), F.month("time0").alias("month")]
+    rows = current_version(cells).select("variable", *month, "time0", "lat", "lon", "value")
+    means = stored(_monthly_means(rows, (F.count("*") > hour_marks("time0")).alias("unsure")), "monthly-means")
+    # One row per variable and month.
+    unsure = stored(means.where("unsure").select(*MONTH).distinct(), "unsure-months")
+    compared = distinct_rows(rows.join(F.broadcast(unsure), list(MONTH), "left_semi"))
+    certain = means.join(F.broadcast(unsure), list(MONTH), "left_anti").drop("unsure")
+    return certain.unionByName(_monthly_means(compared))
+
+
 RAW_MONTHLY_MEANS_SQL = """
 WITH latest AS (SELECT object_key, max(published_at) AS p FROM cell_values GROUP BY 1),
 cur AS (
