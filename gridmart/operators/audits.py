@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmart.functions.columns import (
+    hour_marks,
     is_fill,
     is_negative_zero,
     is_number,
@@ -21,6 +22,7 @@ from gridmart.functions.columns import (
     wind_speed,
 )
 from gridmart.operators.versions import current_version
+from gridmart.session import stored
 from gridmart.settings import FACT_KEY, FACT_VARIABLES, WIND_HEIGHTS
 
 VERSION = ("object_key", "published_at")
@@ -42,8 +44,29 @@ def missing_value_report(cells: DataFrame) -> DataFrame:
 def duplicate_row_report(cells: DataFrame) -> DataFrame:
     """Per file version: rows, distinct rows, repeats and keys with conflicting values.
 
-    Three aggregation levels: exact rows, then keys (counting distinct values,
-    NaN equal to NaN and NULL one value of its own), then versions.
+    Versions in which no cell has several rows within an hour have no repeats, which is
+    seen from a few numbers per cell and month. Only the rows of the others are compared.
+    """
+    by_cell = cells.groupBy(*VERSION, "variable", F.year("time0"), F.month("time0"), "lat", "lon").agg(
+        F.count("*").alias("rows"), hour_marks("time0").alias("hours")
+    )
+    # One row per file version.
+    versions = stored(
+        by_cell.groupBy(*VERSION).agg(F.sum("rows").alias("rows"), F.bool_or(F.col("rows") > F.col("hours")).alias("unsure")),
+        "versions",
+    )
+    unsure = F.broadcast(versions.where("unsure").select(*VERSION))
+    none = F.lit(0).cast("long")
+    certain = versions.where("NOT unsure").select(
+        *VERSION, "rows", F.col("rows").alias("distinct_rows"), none.alias("repeated_rows"), none.alias("conflicting_keys")
+    )
+    return certain.unionByName(_compared_rows(cells.join(unsure, list(VERSION), "left_semi")))
+
+
+def _compared_rows(cells: DataFrame) -> DataFrame:
+    """The report from three aggregation levels: exact rows, then keys, then versions.
+
+    Keys count their distinct values, NaN equal to NaN and NULL one value of its own.
     """
     exact = cells.groupBy(*VERSION, *CELL, "value").agg(F.count(F.lit(1)).alias("copies"))
     keys = exact.groupBy(*VERSION, *CELL).agg(

@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pytest
 
+from gridmart.operators import audits
 from gridmart.plans import climate
 from gridmart.sources.tables import CELL_VALUES_SCHEMA
 
@@ -34,3 +35,10 @@ def test_monthly_means_compare_only_doubtful_months(cells):
     assert "LeftAnti" in joins(found)
     means = {r["variable"]: (r["valid_steps"], r["mean_value"], r["min_value"], r["max_value"]) for r in found.collect()}
     assert means == {"plain": (2, 2, 1, 3), "repeated": (2, 2.5, 1, 4), "half_hours": (1, 2, 2, 2), "revised": (1, 5, 5, 5)}
+
+
+def test_duplicate_report_compares_only_doubtful_versions(cells):
+    report = audits.duplicate_row_report(cells)
+    assert "LeftSemi" in joins(report)
+    found = sorted((r["object_key"].split("/")[-1], r["rows"], r["distinct_rows"], r["repeated_rows"], r["conflicting_keys"]) for r in report.collect())
+    assert found == [("half_hours.nc", 2, 2, 0, 0), ("plain.nc", 2, 2, 0, 0), ("repeated.nc", 3, 2, 1, 0)] + [("revised.nc", 1, 1, 0, 0)] * 2
