@@ -90,8 +90,13 @@ def _compared_rows(cells: DataFrame) -> DataFrame:
 
 
 def publication_revisions(cells: DataFrame) -> DataFrame:
-    """Cells whose value in the earliest publication differs from the latest one."""
-    per_key = cells.groupBy("object_key", *CELL).agg(
+    """Cells whose value in the earliest publication differs from the latest one.
+
+    Only the rows of files that were published more than once are compared.
+    """
+    files = cells.groupBy("object_key").agg(F.min("published_at").alias("first"), F.max("published_at").alias("last"))
+    again = stored(files.where("first < last").select("object_key"), "published-again")
+    per_key = cells.join(again, "object_key", "left_semi").groupBy("object_key", *CELL).agg(
         F.min("published_at").alias("first_published"),
         F.max("published_at").alias("last_published"),
         F.min_by("value", "published_at").alias("first_value"),

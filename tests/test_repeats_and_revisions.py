@@ -42,3 +42,9 @@ def test_duplicate_report_compares_only_doubtful_versions(cells):
     assert "LeftSemi" in joins(report)
     found = sorted((r["object_key"].split("/")[-1], r["rows"], r["distinct_rows"], r["repeated_rows"], r["conflicting_keys"]) for r in report.collect())
     assert found == [("half_hours.nc", 2, 2, 0, 0), ("plain.nc", 2, 2, 0, 0), ("repeated.nc", 3, 2, 1, 0)] + [("revised.nc", 1, 1, 0, 0)] * 2
+
+
+def test_revisions_compare_only_files_published_again(cells):
+    found = audits.publication_revisions(cells)
+    assert "LeftSemi" in joins(found)
+    assert [(r["variable"], r["first_value"], r["last_value"]) for r in found.collect()] == [("revised", 1, 5)]
