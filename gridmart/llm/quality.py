@@ -3,22 +3,25 @@
 A Bradley-Terry model: every document has a strength, linear in its features, and
 a labelled good document is preferred to a bad one with the logistic of the
 difference of their strengths. Learning from pairs needs no balance between the
-labels. The cut-off is the quantile of the strengths that leaves as large a share
-below it as there are bad documents among the labelled ones.
+labels. All labelled documents are learned from: blocks of them are fitted in parallel,
+and the model is the mean of their fits. The cut-off is the quantile of all their
+strengths that leaves as large a share below it as there are bad documents among them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridmart.session import stored
+
 THRESHOLD = 0.3
-MAX_LABELLED_PER_CLASS = 4000
+BLOCK = 4000
 PAIRS_PER_STEP = 2048
 STEPS = 250
 LEARNING_RATE = 0.05
@@ -79,15 +82,26 @@ class QualityModel:
     cut: float
     threshold: float
 
+    def strengths(self, rows: np.ndarray) -> np.ndarray:
+        """How far each row lies above the cut-off."""
+        return (rows - self.mean) @ self.weights - self.cut
+
     def scores(self, rows: np.ndarray) -> np.ndarray:
-        strength = (rows - self.mean) @ self.weights - self.cut
+        strength = self.strengths(rows)
         odds = np.log(self.threshold / (1 - self.threshold))
         return 1 / (1 + np.exp(-np.clip(strength + odds, -500, 500)))
 
 
+def in_turn(count: int, rng: np.random.Generator) -> np.ndarray:
+    """Row numbers for every step, in random order, each again only after all others."""
+    rounds = -(-STEPS * PAIRS_PER_STEP // count)
+    return rng.permuted(np.tile(np.arange(count), (rounds, 1)), axis=1).ravel()[: STEPS * PAIRS_PER_STEP].reshape(STEPS, -1)
+
+
 def fit_pairs(good: np.ndarray, bad: np.ndarray, bad_share: float, threshold: float = THRESHOLD) -> QualityModel:
-    """Fit strengths to pairs drawn from ``good`` x ``bad`` by gradient steps (Adam).
+    """Fit strengths to pairs from ``good`` x ``bad`` by gradient steps (Adam).
 
+    The pairs go through all documents of both kinds again and again.
     ``bad_share`` is the share of bad documents among all labelled ones. Without a
     document of either kind there is no pair: all strengths are then equal, and all
     scores on the side of the kind that exists.
@@ -102,8 +116,8 @@ def fit_pairs(good: np.ndarray, bad: np.ndarray, bad_share: float, threshold: fl
     scale = 1 / (spread + 0.01)
     good, bad = (good - mean) * scale, (bad - mean) * scale
     weights, first, second = np.zeros(width), np.zeros(width), np.zeros(width)
-    for step in range(1, STEPS + 1):
-        gap = good[rng.integers(len(good), size=PAIRS_PER_STEP)] - bad[rng.integers(len(bad), size=PAIRS_PER_STEP)]
+    for step, (better, worse) in enumerate(zip(in_turn(len(good), rng), in_turn(len(bad), rng), strict=True), 1):
+        gap = good[better] - bad[worse]
         lost = 1 / (1 + np.exp(np.clip(gap @ weights, -50, 50)))
         slope = -(lost @ gap) / PAIRS_PER_STEP + PENALTY * weights
         first = 0.9 * first + 0.1 * slope
@@ -117,50 +131,68 @@ def fit_pairs(good: np.ndarray, bad: np.ndarray, bad_share: float, threshold: fl
     return QualityModel(mean, weights * scale, cut, threshold)
 
 
+def unpacked(rows: pd.Series) -> np.ndarray:
+    return np.array([np.frombuffer(x, dtype=np.float32) for x in rows]).reshape(-1, N_FEATURES)
+
+
 def train_quality(
     documents: DataFrame,
     labels: DataFrame,
     learn_from: Column,
-    max_per_class: int = MAX_LABELLED_PER_CLASS,
+    block: int = BLOCK,
     threshold: float = THRESHOLD,
 ) -> QualityModel:
-    """Learn from documents whose ``doc_id`` has a ``quality`` of 1 or 0 in ``labels``.
+    """Learn from all documents whose ``doc_id`` has a ``quality`` of 1 or 0 in ``labels``.
 
-    ``learn_from`` says, from ``doc_id``, which labels may be used. At most
-    ``max_per_class`` documents of each label are read, the first in an order by
-    hash; the share of bad ones comes from all usable labels. Null labels and ids
-    are left out; of an id labelled twice, the lower label holds.
+    ``learn_from`` says, from ``doc_id``, which labels may be used. The documents of each
+    label are dealt into blocks of about ``block``, and each fit pairs a block of good ones
+    with one of bad ones; the blocks of the rarer label take part in several fits. Null
+    labels and ids are left out; of an id labelled twice, the lower label holds.
     """
     usable = (
         labels.where(learn_from)
         .where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
         .groupBy("doc_id")
-        .agg(F.min("quality").alias("quality"))
+        .agg(F.min("quality").cast("int").alias("quality"))
     )
     counts = {r["quality"]: r["count"] for r in usable.groupBy("quality").count().collect()}
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    # At most 2 * max_per_class rows of two numbers.
-    chosen = F.broadcast(
-        usable.where("quality = 1").orderBy(*order).limit(max_per_class)
-        .union(usable.where("quality = 0").orderBy(*order).limit(max_per_class))
-    )
+    bad_share = counts.get(0, 0) / max(1, sum(counts.values()))
+    bad_blocks, good_blocks = (max(1, -(-counts.get(label, 0) // block)) for label in (0, 1))
 
     def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [features(t).tobytes() for t in batch["text"]]
-            yield pd.DataFrame({"quality": batch["quality"], "features": rows})
-
-    found = (
-        documents.select("doc_id", "text")
-        .join(chosen, "doc_id")
-        .select("quality", "text")
-        .mapInPandas(measured, "quality int, features binary")
+            yield pd.DataFrame({"quality": batch["quality"], "place": batch["place"], "features": rows})
+
+    def fitted(rows: pd.DataFrame) -> pd.DataFrame:
+        good, bad = (unpacked(sorted(rows["features"][rows["quality"] == label])) for label in (1, 0))
+        if not len(good) or not len(bad):
+            return pd.DataFrame({"feature": [], "mean": [], "weight": []})
+        model = fit_pairs(good, bad, bad_share, threshold)
+        return pd.DataFrame({"feature": range(N_FEATURES), "mean": model.mean, "weight": model.weights})
+
+    found = documents.select("doc_id", "text").join(usable, "doc_id").select("quality", F.xxhash64("doc_id").alias("place"), "text")
+    found = stored(found.mapInPandas(measured, "quality int, place long, features binary"), "labelled")
+    blocks = F.when(F.col("quality") == 1, good_blocks).otherwise(bad_blocks).cast("long")
+    fits = F.sequence(F.pmod("place", blocks), F.lit(max(good_blocks, bad_blocks) - 1).cast("long"), blocks)
+    means = (
+        found.select("quality", "features", F.explode(fits).alias("fit"))
+        .groupBy("fit")
+        .applyInPandas(fitted, "feature int, mean double, weight double")
+        .groupBy("feature")
+        .agg(F.avg("mean").alias("mean"), F.avg("weight").alias("weight"))
+        .orderBy("feature")
         .toPandas()
     )
-    rows = lambda label: np.array(
-        [np.frombuffer(x, dtype=np.float32) for x in sorted(found["features"][found["quality"] == label])]
-    ).reshape(-1, N_FEATURES)
-    return fit_pairs(rows(1), rows(0), counts.get(0, 0) / max(1, sum(counts.values())), threshold)
+    if means.empty:
+        some = {label: np.zeros((found.where(F.col("quality") == label).limit(1).count(), N_FEATURES)) for label in (1, 0)}
+        return fit_pairs(some[1], some[0], bad_share, threshold)
+    model = QualityModel(means["mean"].to_numpy(), means["weight"].to_numpy(), 0.0, threshold)
+    strength = F.pandas_udf(lambda rows: pd.Series(model.strengths(unpacked(rows))), "double")
+    strengths = stored(found.select(strength("features").alias("strength")), "strengths")
+    below = strengths.select(F.percentile_approx("strength", bad_share, 100_000)).first()[0]
+    above = strengths.where(F.col("strength") > below).select(F.min("strength")).first()[0]
+    return replace(model, cut=below if above is None else (below + above) / 2)
 
 
 def score_quality(documents: DataFrame, model: QualityModel, text: str = "text", score: str = "score") -> DataFrame:

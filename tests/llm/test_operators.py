@@ -283,6 +283,16 @@ def test_held_out_language_and_quality(spark, sf001):
     assert scored.where("(score >= 0.3) = (quality = 1)").count() >= 0.95 * scored.count()
 
 
+def test_quality_learns_from_all_labels(spark, sf001):
+    documents, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
+    model = quality.train_quality(documents, labels, syncmers.F.lit(True), 40)
+    scored = quality.score_quality(documents.join(labels, "doc_id"), model)
+    bad = labels.where("quality = 0").count()
+    # Copies of one text may lie at the cut-off.
+    assert bad <= scored.where("score < 0.3").count() <= bad + 3
+    assert scored.where("(score >= 0.3) = (quality = 1)").count() >= 0.95 * scored.count()
+
+
 def test_odd_and_empty_tables(spark):
     for rows in ([(i, t, None, None) for i, t in ODD_TEXTS * 2], []):
         table = spark.createDataFrame(rows, DOCUMENTS)
