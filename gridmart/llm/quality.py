@@ -10,7 +10,6 @@ strengths that leaves as large a share below it as there are bad documents among
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -135,6 +134,17 @@ def unpacked(rows: pd.Series) -> np.ndarray:
     return np.array([np.frombuffer(x, dtype=np.float32) for x in rows]).reshape(-1, N_FEATURES)
 
 
+def labelled_features(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``quality``, ``features`` and a pseudo-random ``place`` of every labelled document.
+
+    Texts are measured where they are read. Only their features, which are much smaller,
+    are shuffled to the labels, which are too many to broadcast for a large corpus.
+    """
+    measured = F.pandas_udf(lambda texts: pd.Series([features(t).tobytes() for t in texts], dtype=object), "binary")
+    rows = documents.where("doc_id IS NOT NULL").select("doc_id", measured("text").alias("features"))
+    return rows.join(labels.hint("merge"), "doc_id").select("quality", F.xxhash64("doc_id").alias("place"), "features")
+
+
 def train_quality(
     documents: DataFrame,
     labels: DataFrame,
@@ -159,11 +169,6 @@ def train_quality(
     bad_share = counts.get(0, 0) / max(1, sum(counts.values()))
     bad_blocks, good_blocks = (max(1, -(-counts.get(label, 0) // block)) for label in (0, 1))
 
-    def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [features(t).tobytes() for t in batch["text"]]
-            yield pd.DataFrame({"quality": batch["quality"], "place": batch["place"], "features": rows})
-
     def fitted(rows: pd.DataFrame) -> pd.DataFrame:
         good, bad = (unpacked(sorted(rows["features"][rows["quality"] == label])) for label in (1, 0))
         if not len(good) or not len(bad):
@@ -171,8 +176,7 @@ def train_quality(
         model = fit_pairs(good, bad, bad_share, threshold)
         return pd.DataFrame({"feature": range(N_FEATURES), "mean": model.mean, "weight": model.weights})
 
-    found = documents.select("doc_id", "text").join(usable, "doc_id").select("quality", F.xxhash64("doc_id").alias("place"), "text")
-    found = stored(found.mapInPandas(measured, "quality int, place long, features binary"), "labelled")
+    found = stored(labelled_features(documents.where(learn_from), usable), "labelled")
     blocks = F.when(F.col("quality") == 1, good_blocks).otherwise(bad_blocks).cast("long")
     fits = F.sequence(F.pmod("place", blocks), F.lit(max(good_blocks, bad_blocks) - 1).cast("long"), blocks)
     means = (

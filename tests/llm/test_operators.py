@@ -283,6 +283,16 @@ def test_held_out_language_and_quality(spark, sf001):
     assert scored.where("(score >= 0.3) = (quality = 1)").count() >= 0.95 * scored.count()
 
 
+def test_quality_shuffles_features_instead_of_texts(spark):
+    documents = spark.createDataFrame([(1, "Good text."), (2, None), (None, "x")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 1)], "doc_id long, quality int")
+    found = quality.labelled_features(documents, labels)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("SortMergeJoin") < plan.index("Exchange") < plan.index("ArrowEvalPython")
+    rows = {r["quality"]: r["features"] for r in found.collect()}
+    assert rows == {1: quality.features("Good text.").tobytes(), 0: quality.features(None).tobytes()}
+
+
 def test_quality_learns_from_all_labels(spark, sf001):
     documents, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     model = quality.train_quality(documents, labels, syncmers.F.lit(True), 40)
