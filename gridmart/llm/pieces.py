@@ -15,6 +15,8 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import repeat
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -25,7 +27,7 @@ SPACE = "▁"  # stands for a blank inside pieces
 LITERAL = "\U0010fffd"  # a private-use stand-in for the character SPACE in the text itself
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 # Bounds on a worker's memory: words remembered, and the longest of them.
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 300_000
 REMEMBERED_CHARS = 40
 REMEMBERED_PAIRS = 500_000
 NO_PIECE = (-1, -math.inf)
@@ -41,8 +43,9 @@ class Pieces:
     longest: int = 0
     units: re.Pattern | None = None
     spelled: dict[int, bytes] = field(default_factory=dict)
-    prefixes: dict[str, tuple[int, float]] = field(default_factory=dict)
-    apart: dict[tuple[str, str], bool] = field(default_factory=dict)
+    tree: dict[str, tuple[dict, str | None]] = field(default_factory=dict)
+    apart: dict[str, dict[str, bool]] = field(default_factory=dict)
+    n_apart: int = 0
     joined: set[str] = field(default_factory=set)
 
     def __post_init__(self):
@@ -57,8 +60,25 @@ class Pieces:
         self.spelled |= {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
         # Two characters that no piece has side by side always part there.
         self.joined = {p[i : i + 2] for p in self.scores for i in range(len(p) - 1)}
-        # Every beginning of a piece; those that are no pieces have a score that never wins.
-        self.prefixes = {p[:n]: (-1, -math.inf) for p in self.scores for n in range(1, len(p))} | self.scores
+        # By first character: what may follow it, and the piece that ends there, if one does.
+        for piece in sorted(self.scores, key=len):
+            branch = self.tree
+            for i, character in enumerate(piece, 1):
+                if character not in branch:
+                    branch[character] = ({}, piece if i == len(piece) else None)
+                elif i == len(piece):
+                    branch[character] = (branch[character][0], piece)
+                branch = branch[character][0]
+
+    def stay_apart(self, before: str, piece: str) -> bool:
+        """Whether the model keeps two pieces apart when they are merged on their own; the answer is remembered."""
+        if self.n_apart >= REMEMBERED_PAIRS:
+            for known in self.apart.values():
+                known.clear()
+            self.n_apart = 0
+        self.n_apart += 1
+        found = self.apart[before][piece] = not before or merged(before + piece, self) == [before, piece]
+        return found
 
     def spell(self, character: str) -> list[int]:
         """Ids of the bytes of a character that no piece has."""
@@ -102,56 +122,60 @@ def best_pieces(text: str, pieces: Pieces) -> list[int]:
     it when the two are merged on their own; there is one such piece for each position.
     A character that no piece has is spelled in bytes.
     """
-    look_up, longest, n, apart = pieces.prefixes.get, pieces.longest, len(text), pieces.apart
+    tree, longest, n, apart = pieces.tree, pieces.longest, len(text), pieces.apart
     ids: list[int] = []
     # From position ``settled`` on: start and text of the piece that the best path there ends with.
-    settled, window = 0, 4 * longest
+    settled, reached, window = 0, 0, 4 * longest
     start, piece = [0], [""]
-    for at in range(n):
-        here = at - settled
-        if here + longest >= len(piece):
-            more = min(window, n - at) + longest
-            start += [0] * more
-            piece += [None] * more
-        before = piece[here]
-        for end in range(at + 1, min(n, at + longest) + 1):
-            part = text[at:end]
-            found = look_up(part)
-            if found is None:
-                break  # no piece begins like this
-            to = end - settled
-            if found[0] < 0 or piece[to] is not None:
-                continue
-            fits = apart.get((before, part))
-            if fits is None:
-                fits = apart[before, part] = not before or merged(before + part, pieces) == [before, part]
-            if fits:
-                start[to], piece[to] = here, part
-        if piece[here + 1] is None:
-            start[here + 1], piece[here + 1] = here, ""
-        if here + 1 >= window or at == n - 1:
-            # Paths go on from the next position, or from a start of a piece that spans it.
-            going_on = {here + 1}
-            if at < n - 1:
-                going_on |= {start[q] for q in range(here + 2, here + longest + 1) if piece[q] is not None}
-            while len(going_on) > 1:
-                last = max(going_on)
-                going_on.remove(last)
-                going_on.add(start[last])
-            meet = q = going_on.pop()
-            final = []
-            while q:
-                known = piece[q]
-                final.append([pieces.scores[known][0]] if known else pieces.spell(text[settled + start[q] : settled + q]))
-                q = start[q]
-            ids += [i for some in reversed(final) for i in some]
-            if at == n - 1:
-                break
-            settled += meet
-            start, piece = [max(0, x - meet) for x in start[meet:]], piece[meet:]
-            window = max(4 * longest, 2 * (here + 1 - meet))
-    if len(apart) > REMEMBERED_PAIRS:
-        apart.clear()
+    while settled + reached < n:
+        stop = min(window, n - settled)
+        more = stop + longest + 1 - len(piece)
+        start += [0] * more
+        piece += [None] * more
+        for here in range(reached, stop):
+            before = piece[here]
+            known = apart.get(before)
+            if known is None:
+                known = apart[before] = {}
+            branch, to = tree, here
+            for character in text[settled + here : settled + here + longest]:
+                found = branch.get(character)
+                if found is None:
+                    break  # no piece begins like this
+                branch, part = found
+                to += 1
+                if part is None or piece[to] is not None:
+                    continue
+                fits = known.get(part)
+                if fits is None:
+                    fits = pieces.stay_apart(before, part)
+                if fits:
+                    start[to], piece[to] = here, part
+            if piece[here + 1] is None:
+                start[here + 1], piece[here + 1] = here, ""
+        reached = stop
+        # Paths go on from the next position, or from a start of a piece that spans it.
+        going_on = {reached}
+        if settled + reached < n:
+            going_on |= {start[q] for q in range(reached + 1, reached + longest) if piece[q] is not None}
+        while len(going_on) > 1:
+            last = max(going_on)
+            going_on.remove(last)
+            going_on.add(start[last])
+        meet = q = going_on.pop()
+        final = []
+        while q:
+            if piece[q]:
+                final.append(pieces.scores[piece[q]][0])
+            else:
+                final += reversed(pieces.spell(text[settled + start[q] : settled + q]))
+            q = start[q]
+        ids += reversed(final)
+        if settled + meet == n:
+            break
+        settled, reached = settled + meet, reached - meet
+        start, piece = [max(0, x - meet) for x in start[meet:]], piece[meet:]
+        window = max(4 * longest, 2 * reached)
     return ids
 
 
@@ -164,7 +188,9 @@ class Encoder:
 
     def _unit(self, unit: str) -> bytes:
         joined, get = self.pieces.joined, self.memory.get
-        cuts = [i for i in range(1, len(unit)) if unit[i - 1 : i + 1] not in joined]
+        cuts = []
+        if not joined.issuperset(map(add, unit, unit[1:])):
+            cuts = [i for i in range(1, len(unit)) if unit[i - 1 : i + 1] not in joined]
         ids = b""
         for start, end in zip([0, *cuts], [*cuts, len(unit)], strict=True):
             part = unit[start:end]
@@ -173,6 +199,8 @@ class Encoder:
                 found = array("i", best_pieces(part, self.pieces)).tobytes()
                 self._remember(part, found)
             ids += found
+        if cuts:
+            self._remember(unit, ids)
         return ids
 
     def _remember(self, part: str, ids: bytes) -> None:
@@ -194,7 +222,7 @@ class Encoder:
 def decode(ids: np.ndarray, pieces: Pieces) -> str:
     """The text that was encoded; ids that stand for no text are passed over."""
     spelled = pieces.spelled
-    text = b"".join([spelled.get(i, b"") for i in ids.tolist()]).decode("utf-8", "replace")
+    text = b"".join(map(spelled.get, ids.tolist(), repeat(b""))).decode("utf-8", "replace")
     return text[1:] if text.startswith(" ") else text
 
 

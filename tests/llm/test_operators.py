@@ -283,6 +283,19 @@ def test_held_out_language_and_quality(spark, sf001):
     assert scored.where("(score >= 0.3) = (quality = 1)").count() >= 0.95 * scored.count()
 
 
+def test_pieces_stay_the_same_when_a_worker_forgets(monkeypatch):
+    vocabulary = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    text = "whether another weather, " * 3 + "ab" * 200 + " \U0001f600 end"
+    expected = pieces.Encoder(vocabulary).encode(text).tolist()
+    monkeypatch.setattr(pieces, "REMEMBERED_PAIRS", 3)
+    monkeypatch.setattr(pieces, "REMEMBERED_WORDS", 2)
+    vocabulary.apart.clear()
+    vocabulary.n_apart = 0
+    encoder = pieces.Encoder(vocabulary)
+    assert encoder.encode(text).tolist() == expected
+    assert sum(map(len, vocabulary.apart.values())) <= 3 and len(encoder.memory) <= 2
+
+
 def test_quality_shuffles_features_instead_of_texts(spark):
     documents = spark.createDataFrame([(1, "Good text."), (2, None), (None, "x")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 1), (2, 0), (3, 1)], "doc_id long, quality int")
