@@ -24,6 +24,9 @@ from gridmart.sources.archive import markers
 
 CELL = ("variable", "time0", "lat", "lon")
 
+# New rows that go to one file of the sink, on average.
+ROWS_A_FILE = 500_000
+
 FIRST_WRITE_SCHEMA = T.StructType(
     [
         T.StructField("time0", T.TimestampNTZType()),
@@ -43,11 +46,9 @@ def _month_tag(ts):
 
 def first_rows(batch: DataFrame) -> DataFrame:
     """One row per cell key: the value of its earliest publication in the batch."""
-    earliest = F.min_by(F.struct("value", "published_at"), "published_at")
     return (
         batch.groupBy(*CELL)
-        .agg(earliest.alias("__r"))
-        .select(*CELL, "__r.value", "__r.published_at")
+        .agg(F.min_by("value", "published_at").alias("value"), F.min("published_at").alias("published_at"))
         .withColumn("month", _month_tag(F.col("time0")))
     )
 
@@ -59,21 +60,29 @@ def read_first_writes(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def append_first_writes(batch: DataFrame, sink: str) -> None:
-    """Append the batch's keys that the sink does not hold yet."""
+    """Append the batch's keys that the sink does not hold yet.
+
+    The new rows go to few files, which later batches and readers have to open.
+    """
     spark = batch.sparkSession
     rows = first_rows(batch).persist()
     try:
-        touched = [(r["variable"], r["month"]) for r in rows.select("variable", "month").distinct().collect()]
+        touched = (
+            rows.groupBy("variable", "month")
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .collect()
+        )
         if not touched:
             return
         if path_exists(spark, sink):
-            parts = F.struct("variable", "month").isin([F.struct(F.lit(v), F.lit(m)) for v, m in touched])
+            parts = F.struct("variable", "month").isin([F.struct(F.lit(r["variable"]), F.lit(r["month"])) for r in touched])
             stored = read_first_writes(spark, sink).where(parts).select(*CELL)
             new = rows.join(stored, list(CELL), "left_anti")
         else:
             new = rows
         new = new.select("time0", "lat", "lon", "value", "published_at", "variable", "month")
-        new.write.mode("append").partitionBy("variable", "month").parquet(sink)
+        tasks = 1 + sum(r["rows"] for r in touched) // ROWS_A_FILE
+        new.repartition(tasks, *CELL).write.mode("append").partitionBy("variable", "month").parquet(sink)
     finally:
         rows.unpersist()
 

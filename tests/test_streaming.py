@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from gridmart.session import new_work_dir
+from gridmart.session import list_files, new_work_dir
 from gridmart.sources.tables import ARCHIVE_OBJECTS_SCHEMA, CELL_VALUES_SCHEMA
 from gridmart.streaming.ingest import (
     append_first_writes,
@@ -48,6 +48,21 @@ def test_first_write_keeps_earliest_and_replays_are_harmless(spark):
     assert len(got) == 2
 
 
+def test_batches_leave_few_files(spark):
+    sink = new_work_dir(spark, "t-files") + "/sink"
+    # Made-up cells for the test: every batch brings a new day and repeats the one before.
+    cells = spark.range(4000).selectExpr(
+        "'snow_density' AS variable", "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(id div 1000) AS time0",
+        "-(id % 50) * 1D AS lat", "100D + id % 1000 div 50 AS lon", "CAST(id AS float) AS value",
+        "timestamp_ntz'2024-02-05 00:00:00' AS published_at",
+    )
+    for day in range(1, 5):
+        append_first_writes(cells.where(F.dayofmonth("time0").between(day - 1, day)), sink)
+        assert len(list_files(spark, sink)) == day
+    stored = first_writes(spark, sink)
+    assert stored.count() == 4000 and stored.exceptAll(cells.select(stored.columns)).count() == 0
+
+
 def test_stream_restart_from_checkpoint(spark):
     work = new_work_dir(spark, "t-stream")
     landing = f"{work}/landing"
