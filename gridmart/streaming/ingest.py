@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from gridmart.functions.columns import in_box, is_valid
+from gridmart.functions.columns import in_box, is_valid, ntz
 from gridmart.session import path_exists
 from gridmart.settings import DEFAULT_BOX, FACT_VARIABLES, Box
 from gridmart.sources.archive import markers
@@ -62,21 +62,23 @@ def read_first_writes(spark: SparkSession, sink: str) -> DataFrame:
 def append_first_writes(batch: DataFrame, sink: str) -> None:
     """Append the batch's keys that the sink does not hold yet.
 
-    The new rows go to few files, which later batches and readers have to open.
+    Only stored rows from the batch's span of time are read again, and the new rows go to
+    few files, which later batches and readers have to open.
     """
     spark = batch.sparkSession
     rows = first_rows(batch).persist()
     try:
         touched = (
             rows.groupBy("variable", "month")
-            .agg(F.count(F.lit(1)).alias("rows"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.min("time0").alias("first"), F.max("time0").alias("last"))
             .collect()
         )
         if not touched:
             return
         if path_exists(spark, sink):
             parts = F.struct("variable", "month").isin([F.struct(F.lit(r["variable"]), F.lit(r["month"])) for r in touched])
-            stored = read_first_writes(spark, sink).where(parts).select(*CELL)
+            span = F.col("time0").between(ntz(min(r["first"] for r in touched)), ntz(max(r["last"] for r in touched)))
+            stored = read_first_writes(spark, sink).where(parts & span).select(*CELL)
             new = rows.join(stored, list(CELL), "left_anti")
         else:
             new = rows
